@@ -121,3 +121,20 @@ def parse_record_lines(lines: DataFrame) -> Parsed:
         _field(2).try_cast("int").alias("kills"),
     )
     return Parsed(valid, parsed.where(~F.col("_ok")).select("line"))
+
+
+def line_validity(lines: DataFrame, kind: str) -> DataFrame:
+    """``line`` and ``ok``: whether each line passes the rule of ``kind``.
+
+    ``kind`` is one of ``rating``, ``catalog``, ``number`` or ``record``.
+    """
+    if kind == "number":
+        tokens = split_on_space(F.col("line"))
+        ok = F.coalesce((F.size(tokens) > 0) & F.forall(tokens, lambda t: is_int32_text(t)), F.lit(False))
+        return lines.select("line", ok.alias("ok"))
+    sep, rule = {
+        "rating": (RATING_SEPARATOR, rating_line_is_valid),
+        "catalog": (RATING_SEPARATOR, catalog_line_is_valid),
+        "record": (RECORD_SEPARATOR, record_line_is_valid),
+    }[kind]
+    return _split(lines, sep).select("line", F.coalesce(rule(), F.lit(False)).alias("ok"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_on_space
 from tessera.operators.counting import top_k
+from tessera.operators.sketches import approx_distinct
 from tessera.plans.sqlparts import java_split
 from tessera.sources.lines import read_table
 from tessera.sources.posts import flatten_posts, posted_day
@@ -257,3 +258,37 @@ INGEST_POSTS_COLUMNS = [
     "post_id", "verb", "posted_at", "actor_id", "display_name", "languages",
     "client", "body", "hashtags", "retweet_count",
 ]
+
+
+# Share of distinct posts a hashtag needs to count as heavy.
+HEAVY_SHARE = 0.01
+
+
+def approx_heavy_hashtags(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Hashtags on at least ``share`` of the distinct posts, with their post counts.
+
+    One pass over the posts feeds a partially aggregated count per
+    ``(tag, id)`` and then per tag, so the shuffle carries at most one row
+    per tag and post per task; the reported counts are exact, which is
+    within any error allowance.  The threshold uses the distinct post
+    count from the same scan's id aggregate.
+    """
+    posts = _posts(spark, tables_dir)
+    tags = post_tags(posts)
+    n_posts = posts.select("id").distinct().count()
+    per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts_est"))
+    return per_tag.where(F.col("n_posts_est") >= F.lit(share * n_posts))
+
+
+def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimates of distinct single-space tokens in the text file and in post bodies.
+
+    Redelivered posts repeat the same tokens, so no de-duplication pass is needed.
+    """
+    text = read_table(spark, tables_dir, "text_lines").select(
+        F.lit("text_lines").alias("source"), F.explode(split_on_space(F.col("line"))).alias("token")
+    )
+    bodies = _posts(spark, tables_dir).select(
+        F.lit("posts").alias("source"), F.explode(split_on_space(F.col("body"))).alias("token")
+    )
+    return text.unionByName(bodies).groupBy("source").agg(approx_distinct(F.col("token")).alias("tokens_est"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,13 +14,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system (HDFS, object store) so
     that intermediate tables and streaming checkpoints survive the loss of
     an executor.  Falls back to a folder set with
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``; only a local-mode session without
+    either gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -306,3 +306,69 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: fl
 def min_count(min_support: float, n_baskets: int) -> int:
     """The basket count an itemset needs: ``ceil(min_support * N)``."""
     return int(math.ceil(min_support * n_baskets))
+
+
+# Deepest itemset level the reference SQL enumerates.
+SQL_MAX_ITEMSET_SIZE = 16
+
+
+def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE) -> str:
+    """Level-wise frequent itemsets in DuckDB.
+
+    Level ``k`` extends each (basket, frequent (k-1)-set) pair by a
+    frequent code of the basket greater than the set's largest code; each
+    itemset has exactly one such prefix, so every basket containing it is
+    counted once.
+    """
+    ctes = [
+        f"""b AS (SELECT invoice_no, list(DISTINCT stock_code) AS items FROM {RETAIL_TABLE}
+              WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY invoice_no)""",
+        "m AS (SELECT ceil(0.02::DOUBLE * count(*)) AS minc FROM b)",
+        "p1 AS (SELECT invoice_no, unnest(items) AS code FROM b)",
+        "f1 AS (SELECT [code] AS items, count(*) AS freq FROM p1 GROUP BY code HAVING count(*) >= (SELECT minc FROM m))",
+        "e AS (SELECT invoice_no, code FROM p1 WHERE [code] IN (SELECT items FROM f1))",
+        "l1 AS (SELECT invoice_no, [code] AS items FROM e)",
+    ]
+    for k in range(2, max_k + 1):
+        ctes += [
+            f"""c{k} AS (SELECT l.invoice_no, list_append(l.items, e.code) AS items
+                 FROM l{k - 1} l JOIN e ON e.invoice_no = l.invoice_no AND e.code > l.items[-1])""",
+            f"f{k} AS (SELECT items, count(*) AS freq FROM c{k} GROUP BY items HAVING count(*) >= (SELECT minc FROM m))",
+            f"l{k} AS (SELECT invoice_no, items FROM c{k} WHERE items IN (SELECT items FROM f{k}))",
+        ]
+    union = " UNION ALL ".join(f"SELECT items, freq::BIGINT AS freq FROM f{k}" for k in range(1, max_k + 1))
+    return "WITH " + ",\n".join(ctes) + f",\nfi AS ({union})\n"
+
+
+RETAIL_FREQUENT_ITEMSETS_SQL = _itemsets_sql() + "SELECT items, freq FROM fi"
+
+_RULES_SQL = _itemsets_sql() + f""",
+r AS (
+  SELECT list_filter(s.items, lambda x: x <> y.code) AS antecedent, y.code AS consequent,
+         s.freq::DOUBLE / a.freq AS confidence
+  FROM (SELECT items, freq FROM fi WHERE len(items) >= 2) s,
+       LATERAL (SELECT unnest(s.items) AS code) y
+  JOIN fi a ON a.items = list_filter(s.items, lambda x: x <> y.code)),
+lab AS (SELECT stock_code, max(description) AS label FROM {RETAIL_TABLE}
+        WHERE stock_code IS NOT NULL AND description IS NOT NULL GROUP BY stock_code),
+al AS (
+  SELECT antecedent, consequent, list(coalesce(lab.label, t.code) ORDER BY t.pos) AS antecedent_labels
+  FROM (SELECT antecedent, consequent, unnest(antecedent) AS code,
+               unnest(range(1, len(antecedent) + 1)) AS pos FROM r) t
+  LEFT JOIN lab ON lab.stock_code = t.code
+  GROUP BY antecedent, consequent),
+rules AS (
+  SELECT r.antecedent, r.consequent, r.confidence, al.antecedent_labels,
+         coalesce(cl.label, r.consequent) AS consequent_label
+  FROM r JOIN al USING (antecedent, consequent) LEFT JOIN lab cl ON cl.stock_code = r.consequent
+  WHERE r.confidence >= 0.01)
+"""
+
+RETAIL_BASKET_RULES_SQL = _RULES_SQL + "SELECT * FROM rules"
+
+LABELLED_ASSOCIATION_RULES_TOP_SQL = _RULES_SQL + f"""
+SELECT row_number() OVER (ORDER BY confidence DESC, antecedent ASC, consequent ASC)::INTEGER AS rule_rank,
+       '[' || array_to_string(antecedent_labels, ',') || ']' AS antecedent_text,
+       '[' || consequent_label || ']' AS consequent_text, confidence
+FROM rules ORDER BY confidence DESC, antecedent ASC, consequent ASC LIMIT {TOP_RULES}
+"""

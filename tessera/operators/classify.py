@@ -45,12 +45,13 @@ def label_index_table(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_indexed_label(df: DataFrame, label: str, index: DataFrame, out: str = "label") -> DataFrame:
-    """Replace raw label values by their frequency index (``out`` column).
+    """Add the frequency index of each row's label value as ``out``.
 
-    The index table holds one row per distinct label value, a size bound
-    that makes broadcasting it safe.
+    The index table has one row per distinct label value; adaptive query
+    execution sees its actual size at run time and broadcasts it when it is
+    small, without a hint that would hold for any size.
     """
-    mapping = F.broadcast(index.select(label, F.col("label_index").alias(out)))
+    mapping = index.select(label, F.col("label_index").alias(out))
     return df.join(mapping, label, "left")
 
 

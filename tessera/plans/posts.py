@@ -21,7 +21,7 @@ from tessera.sources.posts import flatten_posts, posted_day
 POSTS_TABLE = "posts"
 TOP_CLIENTS = 25
 # Author whose posts ``posts_by_author`` counts unless another id is given.
-DEFAULT_AUTHOR = "id:chirp.example:992966"
+DEFAULT_AUTHOR = "id:chirp.example:2000000000"
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:

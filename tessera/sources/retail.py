@@ -13,7 +13,7 @@ RETAIL_SCHEMA = (
 RETAIL_COLUMNS = [c.strip().split(" ")[0] for c in RETAIL_SCHEMA.split(",")]
 
 # Invoice dates look like '12/1/2021 8:04': month/day/year hour:minute.
-INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
 
 
 def read_retail(spark: SparkSession, path: str, fmt: str = "csv", mode: str = "PERMISSIVE") -> DataFrame:
@@ -40,19 +40,16 @@ def _columns_and_types():
 
 
 def invoice_time(date_text: Column) -> Column:
-    """Parse ``M/D/YYYY H:MM`` into a TIMESTAMP_NTZ; NULL if it does not match.
+    """Parse ``M/D/YYYY H:MM`` into a TIMESTAMP_NTZ; NULL if it does not parse.
 
-    The fields are extracted with a pattern and assembled without any time
-    zone, so the result does not depend on the session time zone.
+    The zone-free ``to_timestamp_ntz`` gives the wall-clock value without
+    any time-zone shift; it raises on bad input, so it only runs where the
+    lenient ``try_to_timestamp`` has accepted the text (which it does for
+    every valid date-time, also inside a daylight-saving gap).  Both are
+    built-in and code-generated.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(date_text, INVOICE_DATE_PATTERN, i).try_cast("int")
-
-    matches = date_text.rlike(INVOICE_DATE_PATTERN)
-    return F.when(
-        matches,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    fmt = F.lit(INVOICE_DATE_FORMAT)
+    return F.when(F.try_to_timestamp(date_text, fmt).isNotNull(), F.to_timestamp_ntz(date_text, fmt))
 
 
 def with_invoice_time(df: DataFrame) -> DataFrame:

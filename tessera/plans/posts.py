@@ -249,9 +249,18 @@ def client_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_posts(posts: DataFrame) -> DataFrame:
-    """One flattened row per distinct post id, with ``posted_date`` for partitioning."""
-    flat = flatten_posts(posts.dropDuplicates(["id"]))
-    return flat.withColumn("posted_date", F.to_date(F.substring(F.col("posted_at").cast("string"), 1, 10)))
+    """One flattened row per distinct post id, with ``posted_date`` (UTC) for partitioning.
+
+    Redelivered copies are identical, so they share a posting date and
+    de-duplicating on ``(posted_date, id)`` equals de-duplicating on ``id``.
+    Range-partitioning on that pair first satisfies the de-duplication's
+    clustering, so it adds no second shuffle, and leaves each task a
+    contiguous range of dates: a task writes files for few dates, a very
+    busy date is spread over several tasks.
+    """
+    dated = posts.withColumn("posted_date", posted_day())
+    unique = dated.repartitionByRange("posted_date", "id").dropDuplicates(["posted_date", "id"])
+    return flatten_posts(unique, "posted_date")
 
 
 INGEST_POSTS_COLUMNS = [

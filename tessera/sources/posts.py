@@ -35,8 +35,11 @@ def posted_day(col_name: str = "postedTime"):
     return F.try_to_date(F.substring(F.col(col_name), 1, 10), "yyyy-MM-dd")
 
 
-def flatten_posts(posts: DataFrame) -> DataFrame:
-    """Flatten the fields the analytics use; NULL parents give NULL leaves."""
+def flatten_posts(posts: DataFrame, *keep: str) -> DataFrame:
+    """Flatten the fields the analytics use; NULL parents give NULL leaves.
+
+    Columns named in ``keep`` are passed through unchanged after them.
+    """
     return posts.select(
         F.col("id").alias("post_id"),
         "verb",
@@ -48,4 +51,5 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
         "body",
         F.col("entities.hashtags").alias("hashtags"),
         F.col("retweetCount").alias("retweet_count"),
+        *keep,
     )

@@ -60,12 +60,11 @@ def code_labels(lines: DataFrame, code: str = "stock_code", text: str = "descrip
 
     ``n_descriptions`` counts its distinct descriptions.  Choosing one
     label per key before any lookup keeps joins from multiplying rows.
+    Lines are first reduced to distinct (code, description) pairs by a hash
+    aggregate, so the string maximum only runs over those pairs.
     """
-    return (
-        lines.where(F.col(code).isNotNull() & F.col(text).isNotNull())
-        .groupBy(code)
-        .agg(F.max(text).alias("label"), F.count_distinct(text).alias("n_descriptions"))
-    )
+    pairs = lines.where(F.col(code).isNotNull() & F.col(text).isNotNull()).select(code, text).distinct()
+    return pairs.groupBy(code).agg(F.max(text).alias("label"), F.count(F.lit(1)).alias("n_descriptions"))
 
 
 def label_rules(rules: DataFrame, labels: DataFrame, code: str = "stock_code") -> DataFrame:

@@ -37,10 +37,18 @@ def merge_latest(table: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 
 
 def _reduce(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(F.struct("ts", "rating")).alias("_l"), F.sum("n_seen").alias("n_seen"))
-        .select(*keys, F.col("_l.rating").alias("rating"), F.col("_l.ts").alias("ts"), "n_seen")
+    """Newest ``(ts, rating)`` and summed ``n_seen`` per key, in two hash aggregates.
+
+    First the greatest rating per ``(key, ts)``, then the value at the
+    greatest ``ts`` per key; both buffers are fixed-width, so both steps
+    are hash aggregates with map-side partial results (a key holding many
+    rows is combined before the shuffle).
+    """
+    per_ts = df.groupBy(*keys, "ts").agg(F.max("rating").alias("rating"), F.sum("n_seen").alias("n_seen"))
+    return per_ts.groupBy(*keys).agg(
+        F.max_by("rating", "ts").alias("rating"),
+        F.max("ts").alias("ts"),
+        F.sum("n_seen").cast("bigint").alias("n_seen"),
     )
 
 

@@ -247,14 +247,23 @@ FROM {_RATINGS} GROUP BY user_id, movie_id HAVING count(*) >= 2
 
 
 def repeated_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User-movie pairs on two or more valid lines: lines, distinct values, latest rating."""
+    """User-movie pairs on two or more valid lines: lines, distinct values, latest rating.
+
+    Lines are counted per distinct ``(pair, ts, rating)``, then per
+    ``(pair, ts)`` and per pair; every step is a hash aggregate over
+    already reduced rows.
+    """
+    keys = ["user_id", "movie_id"]
+    per_value = main_ratings(spark, tables_dir).groupBy(*keys, "ts", "rating").agg(F.count(F.lit(1)).alias("c"))
+    per_ts = per_value.groupBy(*keys, "ts").agg(
+        F.max("rating").alias("rating"), F.sum("c").alias("c"), F.count(F.lit(1)).alias("d")
+    )
     return (
-        main_ratings(spark, tables_dir)
-        .groupBy("user_id", "movie_id")
+        per_ts.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct("rating", "ts").alias("n_distinct"),
-            F.max(F.struct("ts", "rating")).getField("rating").alias("latest_rating"),
+            F.sum("c").cast("bigint").alias("n_lines"),
+            F.sum("d").cast("bigint").alias("n_distinct"),
+            F.max_by("rating", "ts").alias("latest_rating"),
         )
         .where(F.col("n_lines") >= 2)
     )

@@ -98,19 +98,19 @@ FROM {POSTS_TABLE} WHERE actor.id IS NOT NULL GROUP BY 1
 def author_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct posts and latest display name per author.
 
-    Rows are first reduced per ``(author, id)`` (redeliveries are
-    identical), so the distinct count needs no second expansion and a
-    prolific author's rows are pre-aggregated before the final shuffle.
+    Rows are first reduced per post with a hash aggregate keyed on the
+    post's own fields (redeliveries are identical), so a prolific author's
+    rows are pre-aggregated before the shuffle and the latest-name step only
+    sees one row per post.
     """
     posts = _posts(spark, tables_dir).where(F.col("actor.id").isNotNull())
-    per_post = posts.groupBy(F.col("actor.id").alias("actor_id"), "id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(F.struct("postedTime", F.col("actor.displayName").alias("name"))).alias("latest"),
-    )
+    per_post = posts.groupBy(
+        F.col("actor.id").alias("actor_id"), "id", "postedTime", F.col("actor.displayName").alias("name")
+    ).agg(F.count(F.lit(1)).alias("copies"))
     return per_post.groupBy("actor_id").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_posts"),
-        F.max("latest").getField("name").alias("display_name"),
+        F.max(F.struct("postedTime", "name")).getField("name").alias("display_name"),
     )
 
 
@@ -152,7 +152,7 @@ def post_tags(posts: DataFrame) -> DataFrame:
     return (
         posts.select("id", F.col("actor.id").alias("actor_id"), F.explode(tags).alias("tag"))
         .where(F.col("tag").isNotNull())
-        .dropDuplicates(["tag", "id"])
+        .distinct()
     )
 
 
@@ -173,8 +173,13 @@ GROUP BY word
 
 
 def distinct_posts(posts: DataFrame, *cols: str) -> DataFrame:
-    """One row per post id (redeliveries are identical copies)."""
-    return posts.select("id", *cols).dropDuplicates(["id"])
+    """One row per post id (redeliveries are identical copies).
+
+    ``distinct`` over the id and the wanted columns is a hash aggregate on
+    keys only, which avoids the sort that keeping arbitrary string values
+    per id would need.
+    """
+    return posts.select("id", *cols).distinct()
 
 
 def post_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,11 +208,9 @@ def daily_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     own day whatever their position in the feed.
     """
     posts = _posts(spark, tables_dir)
-    per_post = posts.groupBy(posted_day().alias("day"), "id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max("verb").alias("verb"),
-        F.max("actor.id").alias("actor_id"),
-    )
+    per_post = posts.groupBy(
+        posted_day().alias("day"), "id", "verb", F.col("actor.id").alias("actor_id")
+    ).agg(F.count(F.lit(1)).alias("copies"))
     return per_post.groupBy("day").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_posts"),

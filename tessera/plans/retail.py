@@ -115,17 +115,19 @@ FROM c ORDER BY n_lines DESC, stock_code ASC LIMIT {TOP_CODES}
 def top_stock_codes(spark: SparkSession, tables_dir: str, k: int = TOP_CODES) -> DataFrame:
     """The ``k`` codes on the most lines, with invoices and label.
 
-    Lines, invoices and the label come from one aggregate per code; the
-    ``max`` of descriptions ignores NULLs, so it is the code's label.
+    Line and invoice counts are hash aggregates per code; the ``k`` kept
+    codes then look up their label from the one-label-per-code table.
     """
-    lines = _lines(spark, tables_dir).where(F.col("stock_code").isNotNull())
-    per_code = lines.groupBy("stock_code").agg(
+    lines = _lines(spark, tables_dir)
+    per_code = lines.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("invoice_no").alias("n_invoices"),
-        F.max("description").alias("label"),
     )
     ranked = top_k(per_code, k, [F.col("n_lines").desc(), F.col("stock_code").asc()], "code_rank")
-    return ranked.select("stock_code", "label", "n_lines", "n_invoices", "code_rank")
+    labels = B.code_labels(lines).select("stock_code", "label")
+    return ranked.join(labels, "stock_code", "left").select(
+        "stock_code", "label", "n_lines", "n_invoices", "code_rank"
+    )
 
 
 COUNTRY_INVOICE_COUNTS_SQL = f"""

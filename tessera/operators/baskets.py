@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Mining parameters of the basket program: minimum support and confidence.
+# Default mining parameters: minimum support and minimum rule confidence.
 MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.01
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_hash
 
-# Settings of the two classifier programs.
+# Settings of the two classifiers: split seed and weight, penalty, iterations, tolerance.
 SPLIT_SEED = 11
 TRAIN_WEIGHT = 0.6
 ELASTIC_NET_REG = 0.1

@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Settings of the recommender program; a fixed seed makes fits repeatable.
+# Recommender settings (rank, iterations, penalty, seeds, split weight); a fixed seed makes fits repeatable.
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01

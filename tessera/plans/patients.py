@@ -189,7 +189,7 @@ def patient_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elastic_net_report(spark: SparkSession, tables_dir: str, num_bins: int = 0) -> dict:
-    """Figures of the whole elastic-net program as a dict (one Spark job per figure)."""
+    """Hold-out figures of the elastic-net classifier as a dict (one Spark job per figure)."""
     patients = _patients(spark, tables_dir)
     n_excluded = split_complete_patients(patients).rejected.count()
     model, data = elastic_net_fit(spark, tables_dir)

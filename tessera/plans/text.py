@@ -1,6 +1,6 @@
 """Word frequency over the product text file and its derived reports.
 
-Tokens follow the single-space rule of the word-count program: cut at
+Tokens follow a single-space rule: cut at
 each U+0020, keep leading and inner empty pieces, drop trailing ones; an
 empty line is one empty token and a line of spaces has none.  Case,
 punctuation, tabs and Unicode are kept as they are.

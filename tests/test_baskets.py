@@ -28,6 +28,8 @@ def _brute_itemsets(baskets, min_support):
     return out
 
 
+# Made-up invoice lines: repeated codes, two descriptions for one code, a code
+# without any, NULL keys, a cancellation and a lower-case code.
 ROWS = [
     ("1", "A", "APPLE"), ("1", "B", "BAG"), ("1", "B", "BAG"), ("1", "C", None),
     ("2", "A", "apple"), ("2", "B", "BAG "), ("3", "A", "APPLE"), ("3", "C", None),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.operators import merge
 
 
+# Made-up ratings: repeats, a tie on time and a re-rating.
 RATINGS = [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (1, 10, 2.0, 200), (1, 10, 4.0, 200),
            (2, 10, 5.0, 50), (2, 11, 1.0, 70), (2, 11, 0.0, 60)]
 

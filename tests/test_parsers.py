@@ -14,6 +14,7 @@ def _lines(spark, xs):
 
 
 def test_number_lines_validity_and_statistics(spark):
+    # Made-up integer lines, some deliberately malformed.
     lines = ["5 6 7 4", "2 1 3", "5 5 4", "9 0", "3 7 ", " 3 7", "3  7", "", "x7 2", "4.5", "1e3 1",
              "2147483647 2147483647", "-10 -3 5", "2147483648", "+5 007"]
     parsed = parse_number_lines(_lines(spark, lines))
@@ -30,6 +31,7 @@ def test_number_lines_validity_and_statistics(spark):
 
 
 def test_record_lines(spark):
+    # Made-up records, some deliberately malformed.
     lines = ["1;night lark;25", "2;night lark ;5", "3;Night Lark;-4", "4;x;", "5;x", "6;x;abc",
              "7;x;5;extra", "8;;3", "9;x;99999999999", "a;b;c;d"]
     parsed = parse_record_lines(_lines(spark, lines))
@@ -40,7 +42,7 @@ def test_record_lines(spark):
 
 
 def test_rating_lines(spark):
-    # Invented rating lines, including malformed ones.
+    # Made-up rating lines, some deliberately malformed.
     lines = ["1::10::5::1600000000", "1::10::5::1600000000", "0::7::0::1700000000::Film: Part (1999)",
              "2::3::4.5::1600000001::", "", "1::2", "NA", "1::2::::1600000000", "1::2::four::1",
              "1;2;3;4", "1::2::3::x", "99999999999::2::3::4", "-1::2::3::-4"]
@@ -52,6 +54,7 @@ def test_rating_lines(spark):
 
 
 def test_catalog_keeps_one_row_per_id_and_exact_titles(spark):
+    # Made-up catalog lines, two of them malformed.
     lines = ["1::Quiva: The Return (2001)::Drama|Comedy", "2::Élan, The (1950)::(no genres listed)",
              "3::No Genres (1999)", "x::Bad::Drama", "4", "1::Another (2002)::Drama"]
     parsed = parse_catalog_lines(_lines(spark, lines))

@@ -31,7 +31,7 @@ def test_word_counts_survive_a_restart(spark, sf_small, scratch_dir):
 
 
 def test_rating_ingest_puts_every_line_in_one_sink_once(spark, scratch_dir):
-    # Invented rating lines, some malformed.
+    # Made-up rating lines, some deliberately malformed.
     lines = ["1::2::3::4", "1::2::3::4", "bad", "5::6::7.5::8::title", "", "1::x::3::4"]
     src = f"{scratch_dir}/src"
     for i, chunk in enumerate([lines[:3], lines[3:]]):

@@ -63,7 +63,7 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, catalog: DataFrame, k:
     need = users.join(rated_known, "user_id", "left").select(
         "user_id", (F.lit(k + x) + F.coalesce("r", F.lit(0))).alias("need")
     )
-    need = need.withColumn("tier", F.ceil(F.log2(F.col("need"))).cast("int"))
+    need = need.withColumn("tier", F.ceil(F.log2(F.col("need"))).cast("int")).checkpoint()
     tiers = [r["tier"] for r in need.select("tier").distinct().collect()]
     parts = []
     for t in sorted(tiers):

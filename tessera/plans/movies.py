@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tessera.operators import recommend as R
 from tessera.operators.classify import with_test_flag
@@ -347,8 +346,12 @@ def line_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, tables_dir: str):
-    """Fit ALS on the training half; returns ``(model, split)`` with ``split`` persisted."""
-    split = split_ratings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit ALS on the training half; returns ``(model, split)``.
+
+    ALS caches its own rating blocks and checkpoints its factors in the
+    session's checkpoint folder, so the split itself is not cached.
+    """
+    split = split_ratings(spark, tables_dir)
     model = R.fit_als(split.where(~F.col("is_test")))
     return model, split
 
@@ -373,7 +376,6 @@ def movie_recommender_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, split = train_model(spark, tables_dir)
     test = split.where(F.col("is_test")).select("user_id", "movie_id", "rating")
     row = rmse_with_drops(R.predict(model, test)).first()
-    split.unpersist()
     return spark.createDataFrame([tuple(row)], "rmse double, n_scored bigint, n_dropped bigint")
 
 
@@ -390,6 +392,6 @@ def top_movie_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP
     """Each user's ``k`` best-predicted catalog movies they have not rated."""
     model, split = train_model(spark, tables_dir)
     rated = split.select("user_id", "movie_id")
-    cat = catalog(spark, tables_dir).select("movie_id", "title").persist(StorageLevel.MEMORY_AND_DISK)
+    cat = catalog(spark, tables_dir).select("movie_id", "title").checkpoint()
     recs = R.recommend_unrated(model, rated, cat, k)
     return recs.join(cat, "movie_id", "left").select("user_id", "movie_id", "title", "prediction", "rec_rank")

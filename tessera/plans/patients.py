@@ -174,7 +174,9 @@ def lbfgs_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def elastic_net_fit(spark: SparkSession, tables_dir: str):
     """Fit the elastic-net model on the training rows; returns ``(model, data)``.
 
-    ``data`` is the persisted model frame with ``is_test``; callers unpersist it.
+    ``data`` is the model frame with ``is_test``, cached because both the
+    fit and the scoring of test rows read it; callers that finish with it
+    unpersist it.
     """
     data = model_frame(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = C.fit_elastic_net(data.where(~F.col("is_test")))

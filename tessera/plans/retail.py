@@ -243,17 +243,19 @@ def itemsets_by_country(spark: SparkSession, tables_dir: str,
                         min_baskets: int = MIN_COUNTRY_BASKETS) -> DataFrame:
     """Frequent itemsets mined separately within each large-enough country.
 
-    Baskets are keyed by ``(country, invoice)``.  The list of countries
-    with enough baskets is a small aggregate; each is mined with the
-    distributed FP-growth over its own baskets, so the support threshold is
-    that country's own 2%.
+    Baskets are keyed by ``(country, invoice)`` and written once to the
+    session's checkpoint folder, which cuts their lineage before the
+    repeated fits.  The list of countries with enough baskets is a small
+    aggregate (at most one row per ``min_baskets`` baskets); each is mined
+    with the distributed FP-growth over its own baskets, so the support
+    threshold is that country's own 2%.
     """
     lines = _lines(spark, tables_dir)
     baskets = (
         lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
         .groupBy("country", "invoice_no")
         .agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
-    ).persist()
+    ).checkpoint()
     sizes = baskets.groupBy("country").agg(F.count(F.lit(1)).alias("n_baskets")).where(
         F.col("n_baskets") >= min_baskets
     )
@@ -295,7 +297,7 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: fl
     """
     lines = _lines(spark, tables_dir).where(unit_hash(seed, F.col("invoice_no")) < F.lit(fraction))
     baskets = B.invoice_baskets(lines)
-    sets = B.frequent_itemsets(B.fit_itemsets(baskets)).persist()
+    sets = B.frequent_itemsets(B.fit_itemsets(baskets))
     n = baskets.count()
     return sets.select(
         "items",

@@ -316,34 +316,49 @@ def min_count(min_support: float, n_baskets: int) -> int:
 SQL_MAX_ITEMSET_SIZE = 16
 
 
-def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE) -> str:
+def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False) -> str:
     """Level-wise frequent itemsets in DuckDB.
 
     Level ``k`` extends each (basket, frequent (k-1)-set) pair by a
     frequent code of the basket greater than the set's largest code; each
     itemset has exactly one such prefix, so every basket containing it is
-    counted once.
+    counted once.  With ``by_country`` baskets are per (country, invoice)
+    and each country with enough baskets has its own threshold.
     """
+    g = "country, " if by_country else ""
+    eq = "l.country = e.country AND " if by_country else ""
+    if by_country:
+        m = (f"m AS (SELECT country, ceil(0.02::DOUBLE * count(*)) AS minc, count(*) AS nb FROM b "
+             f"GROUP BY country HAVING count(*) >= {MIN_COUNTRY_BASKETS})")
+        keep = "JOIN m USING (country) GROUP BY country, {cols}, m.minc, m.nb HAVING count(*) >= m.minc"
+    else:
+        m = "m AS (SELECT ceil(0.02::DOUBLE * count(*)) AS minc, count(*) AS nb FROM b)"
+        keep = "CROSS JOIN m GROUP BY {cols}, m.minc, m.nb HAVING count(*) >= m.minc"
     ctes = [
-        f"""b AS (SELECT invoice_no, list(DISTINCT stock_code) AS items FROM {RETAIL_TABLE}
-              WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY invoice_no)""",
-        "m AS (SELECT ceil(0.02::DOUBLE * count(*)) AS minc FROM b)",
-        "p1 AS (SELECT invoice_no, unnest(items) AS code FROM b)",
-        "f1 AS (SELECT [code] AS items, count(*) AS freq FROM p1 GROUP BY code HAVING count(*) >= (SELECT minc FROM m))",
-        "e AS (SELECT invoice_no, code FROM p1 WHERE [code] IN (SELECT items FROM f1))",
-        "l1 AS (SELECT invoice_no, [code] AS items FROM e)",
+        f"""b AS (SELECT {g}invoice_no, list(DISTINCT stock_code) AS items FROM {RETAIL_TABLE}
+              WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY {g}invoice_no)""",
+        m,
+        f"p1 AS (SELECT {g}invoice_no, unnest(items) AS code FROM b)",
+        f"f1 AS (SELECT {g}[code] AS items, count(*) AS freq, any_value(m.nb) AS nb FROM p1 "
+        + keep.format(cols="code") + ")",
+        f"e AS (SELECT {g}invoice_no, code FROM p1 WHERE ({g}[code]) IN (SELECT ({g}items) FROM f1))",
+        f"l1 AS (SELECT {g}invoice_no, [code] AS items FROM e)",
     ]
     for k in range(2, max_k + 1):
+        sel = "l.country, " if by_country else ""
         ctes += [
-            f"""c{k} AS (SELECT l.invoice_no, list_append(l.items, e.code) AS items
-                 FROM l{k - 1} l JOIN e ON e.invoice_no = l.invoice_no AND e.code > l.items[-1])""",
-            f"f{k} AS (SELECT items, count(*) AS freq FROM c{k} GROUP BY items HAVING count(*) >= (SELECT minc FROM m))",
-            f"l{k} AS (SELECT invoice_no, items FROM c{k} WHERE items IN (SELECT items FROM f{k}))",
+            f"""c{k} AS (SELECT {sel}l.invoice_no, list_append(l.items, e.code) AS items
+                 FROM l{k - 1} l JOIN e ON {eq}e.invoice_no = l.invoice_no AND e.code > l.items[-1])""",
+            f"f{k} AS (SELECT {g}items, count(*) AS freq, any_value(m.nb) AS nb FROM c{k} "
+            + keep.format(cols="items") + ")",
+            f"l{k} AS (SELECT {g}invoice_no, items FROM c{k} WHERE ({g}items) IN (SELECT ({g}items) FROM f{k}))",
         ]
-    union = " UNION ALL ".join(f"SELECT items, freq::BIGINT AS freq FROM f{k}" for k in range(1, max_k + 1))
+    union = " UNION ALL ".join(f"SELECT {g}items, freq::BIGINT AS freq, nb FROM f{k}" for k in range(1, max_k + 1))
     return "WITH " + ",\n".join(ctes) + f",\nfi AS ({union})\n"
 
 
+ITEMSETS_BY_COUNTRY_SQL = _itemsets_sql(by_country=True) + "SELECT country, items, freq, freq / nb AS support FROM fi"
+
 RETAIL_FREQUENT_ITEMSETS_SQL = _itemsets_sql() + "SELECT items, freq FROM fi"
 
 _RULES_SQL = _itemsets_sql() + f""",

@@ -138,3 +138,27 @@ def line_validity(lines: DataFrame, kind: str) -> DataFrame:
         "record": (RECORD_SEPARATOR, record_line_is_valid),
     }[kind]
     return _split(lines, sep).select("line", F.coalesce(rule(), F.lit(False)).alias("ok"))
+
+
+def parse_labeled_points(lines: DataFrame, n_features: int = 8, sep: str = ",", header: bool = True) -> Parsed:
+    """Parse comma-separated numeric lines into ``label`` and ``features`` (array of doubles).
+
+    Fields ``0 .. n_features-1`` are the features and the next field is the
+    label.  With ``header`` a header line (one in which no field is a
+    number, such as the column-name line of each file) is dropped rather
+    than quarantined.  Other lines with too few fields or a non-numeric
+    field are quarantined.
+    """
+    parts = F.split(F.col("line"), sep, -1)
+    fields = F.slice(parts, 1, n_features + 1)
+    numeric = F.forall(fields, lambda x: F.trim(x).try_cast("double").isNotNull())
+    ok = F.coalesce((F.size(parts) >= n_features + 1) & numeric, F.lit(False))
+    parsed = lines.select("line", parts.alias("_p"), ok.alias("_ok"))
+    if header:
+        any_number = F.exists("_p", lambda x: F.trim(x).try_cast("double").isNotNull())
+        parsed = parsed.where(F.coalesce(any_number, F.lit(True)))
+    valid = parsed.where("_ok").select(
+        F.trim(F.get(F.col("_p"), n_features)).try_cast("double").alias("label"),
+        F.transform(F.slice("_p", 1, n_features), lambda x: F.trim(x).try_cast("double")).alias("features"),
+    )
+    return Parsed(valid, parsed.where(~F.col("_ok")).select("line"))

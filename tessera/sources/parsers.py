@@ -156,7 +156,7 @@ def parse_labeled_points(lines: DataFrame, n_features: int = 8, sep: str = ",",
     parsed = lines.select("line", parts.alias("_p"), ok.alias("_ok"))
     if header:
         any_number = F.exists("_p", lambda x: F.trim(x).try_cast("double").isNotNull())
-        parsed = parsed.where(F.coalesce(any_number, F.lit(True)))
+        parsed = parsed.where(F.coalesce(any_number | (F.trim("line") == ""), F.lit(True)))
     valid = parsed.where("_ok").select(
         F.trim(F.get(F.col("_p"), n_features)).try_cast("double").alias("label"),
         F.transform(F.slice("_p", 1, n_features), lambda x: F.trim(x).try_cast("double")).alias("features"),

@@ -81,14 +81,23 @@ SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM
 
 
 def rating_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct ratings, distinct raters and valid catalog lines, as one row."""
+    """Distinct ratings, distinct raters and valid catalog lines, as one row.
+
+    Three single-row aggregates are stacked as ``(name, value)`` rows and
+    folded into one row by a final aggregate, so the whole summary is one
+    lazy plan (no cross join, nothing assembled on the driver).
+    """
     ratings = main_ratings(spark, tables_dir)
-    n_ratings = ratings.distinct().count()
-    n_users = ratings.select("user_id").distinct().count()
-    lines = read_table(spark, tables_dir, CATALOG_TABLE)
-    n_movies = parse_catalog_lines(lines).rejected.count()
-    n_movies = lines.count() - n_movies
-    return spark.createDataFrame([(n_ratings, n_users, n_movies)], "n_ratings bigint, n_users bigint, n_movies bigint")
+    n_ratings = ratings.distinct().agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_ratings").alias("k"), "v")
+    n_users = ratings.select("user_id").distinct().agg(F.count(F.lit(1)).alias("v")).select(
+        F.lit("n_users").alias("k"), "v")
+    flags = line_validity(read_table(spark, tables_dir, CATALOG_TABLE), "catalog")
+    n_movies = flags.agg(F.count_if("ok").alias("v")).select(F.lit("n_movies").alias("k"), "v")
+    stacked = n_ratings.unionByName(n_users).unionByName(n_movies)
+    return stacked.agg(*[
+        F.max(F.when(F.col("k") == name, F.col("v"))).cast("bigint").alias(name)
+        for name in ["n_ratings", "n_users", "n_movies"]
+    ])
 
 
 RATINGS_WITH_TITLES_SQL = f"""

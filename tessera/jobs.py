@@ -35,6 +35,7 @@ from tessera.sources.parsers import (
 from tessera.sources.patients import PATIENT_FEATURES, PATIENT_ID, PATIENT_LABEL, split_complete_patients
 from tessera.sources.posts import read_posts_json
 from tessera.sources.retail import read_retail
+from tessera.streaming import jobs as streaming
 from tessera.streaming.jobs import stream_retail_ingest
 
 PATIENT_SCHEMA = (
@@ -229,21 +230,31 @@ def movie_recommender(spark: SparkSession, ratings: str, own: str, catalog: str,
     return report
 
 
+# Streaming jobs: each processes what is available in --input and stops;
+# running it again with the same --checkpoint resumes where it stopped.
+STREAM_JOBS = [
+    "stream_word_counts", "stream_client_counts", "stream_hourly_post_counts",
+    "stream_hourly_post_counts_watermarked", "stream_post_dedup", "stream_rating_ingest",
+    "stream_invoice_baskets",
+]
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tessera.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=[
         "word_frequency", "row_number_statistics", "hero_count_and_kills", "ingest_rating_lines",
         "ingest_movie_catalog", "ingest_record_lines", "ingest_patient_records", "post_analytics",
         "ingest_posts_json", "retail_basket_rules", "ingest_retail_csv", "patient_elastic_net",
-        "patient_lbfgs", "movie_recommender",
+        "patient_lbfgs", "movie_recommender", *STREAM_JOBS,
     ])
     parser.add_argument("--input", required=True, help="input path (for movie_recommender: rating lines)")
     parser.add_argument("--output", required=True)
     parser.add_argument("--own", help="own rating lines (movie_recommender)")
     parser.add_argument("--catalog", help="catalog lines (movie_recommender)")
     parser.add_argument("--author", default="", help="author id (post_analytics)")
-    parser.add_argument("--checkpoint", help="checkpoint folder (ingest_retail_csv)")
-    parser.add_argument("--format", default="csv", help="csv or parquet (retail inputs)")
+    parser.add_argument("--checkpoint", help="checkpoint folder (ingest_retail_csv and streaming jobs)")
+    parser.add_argument("--format", default="csv",
+                        help="input format: csv or parquet for retail inputs; text, json or parquet for streams")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     job = args.job
@@ -255,6 +266,11 @@ def main(argv: list[str] | None = None) -> None:
         out = {"posts": ingest_posts_json(spark, args.input, args.output).count()}
     elif job == "retail_basket_rules":
         out = retail_basket_rules(spark, args.input, args.output, args.format)
+    elif job in STREAM_JOBS:
+        if not args.checkpoint:
+            parser.error(f"{job} needs --checkpoint")
+        getattr(streaming, job)(spark, args.input, args.output, args.checkpoint, fmt=args.format)
+        out = {"output": args.output}
     elif job == "ingest_retail_csv":
         out = ingest_retail_csv(spark, args.input, args.output, args.checkpoint or f"{args.output}_checkpoint",
                                 args.format)

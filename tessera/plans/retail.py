@@ -7,8 +7,6 @@ ordinary baskets.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,11 +305,6 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: fl
     )
 
 
-def min_count(min_support: float, n_baskets: int) -> int:
-    """The basket count an itemset needs: ``ceil(min_support * N)``."""
-    return int(math.ceil(min_support * n_baskets))
-
-
 # Deepest itemset level the reference SQL enumerates.
 SQL_MAX_ITEMSET_SIZE = 16
 

@@ -3,7 +3,6 @@
 import itertools
 import math
 
-from pyspark.sql import functions as F
 
 from tessera.operators import baskets as B
 

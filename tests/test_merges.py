@@ -1,6 +1,5 @@
 """Batch merges: latest rating per key and insert-if-absent posts."""
 
-from pyspark.sql import functions as F
 
 from tessera.operators import merge
 

@@ -1,6 +1,5 @@
 """ALS fits, predictions and top-k recommendations on planted low-rank ratings."""
 
-import random
 
 import numpy as np
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Readers round-trip text, CSV and JSON written from the Parquet tables."""
 
-from pyspark.sql import functions as F
 
 from tessera.jobs import ingest_posts_json
 from tessera.sources.lines import read_lines, read_table

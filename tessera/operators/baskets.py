@@ -70,15 +70,19 @@ def code_labels(lines: DataFrame, code: str = "stock_code", text: str = "descrip
 def label_rules(rules: DataFrame, labels: DataFrame, code: str = "stock_code") -> DataFrame:
     """Attach labels to both sides of each rule, keeping antecedent positions.
 
-    Antecedent codes are exploded with their positions, joined to the
-    label table and gathered back in position order.  A code without a
-    label is shown as itself.
+    Antecedent codes are exploded with their positions (a rule always has
+    at least one), joined to the label table and gathered back in position
+    order per rule; the consequent's label is one more lookup.  A code
+    without a label is shown as itself.  The label table has one row per
+    code, so no lookup multiplies rows.
     """
     lab = labels.select(F.col(code).alias("_code"), F.col("label").alias("_label"))
-    ante = (
-        rules.select("antecedent", "consequent", F.posexplode("antecedent").alias("_pos", "_code"))
-        .join(lab, "_code", "left")
-        .groupBy("antecedent", "consequent")
+    exploded = rules.select(
+        "antecedent", "consequent", "confidence", F.posexplode("antecedent").alias("_pos", "_code")
+    )
+    gathered = (
+        exploded.join(lab, "_code", "left")
+        .groupBy("antecedent", "consequent", "confidence")
         .agg(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_label", "_code").alias("_l")))),
@@ -87,16 +91,12 @@ def label_rules(rules: DataFrame, labels: DataFrame, code: str = "stock_code") -
         )
     )
     cons = lab.select(F.col("_code").alias("consequent"), F.col("_label").alias("_cl"))
-    return (
-        rules.join(ante, ["antecedent", "consequent"], "left")
-        .join(cons, "consequent", "left")
-        .select(
-            "antecedent",
-            "consequent",
-            "confidence",
-            "antecedent_labels",
-            F.coalesce("_cl", "consequent").alias("consequent_label"),
-        )
+    return gathered.join(cons, "consequent", "left").select(
+        "antecedent",
+        "consequent",
+        "confidence",
+        "antecedent_labels",
+        F.coalesce("_cl", "consequent").alias("consequent_label"),
     )
 
 

@@ -16,7 +16,7 @@ from tessera.sources.parsers import (
 from tessera.sources.retail import RETAIL_SCHEMA, read_retail, with_invoice_time
 from tessera.sources.posts import POST_SCHEMA, flatten_posts, read_posts_json
 from tessera.sources.patients import PATIENT_FEATURES, split_complete_patients
-from tessera.sources.tables import read_csv
+from tessera.sources.tables import read_csv, read_json
 
 __all__ = [
     "Parsed",
@@ -25,6 +25,7 @@ __all__ = [
     "parse_catalog_lines",
     "parse_labeled_points",
     "read_csv",
+    "read_json",
     "parse_number_lines",
     "parse_rating_lines",
     "parse_record_lines",

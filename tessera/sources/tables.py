@@ -18,3 +18,16 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
     if schema:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read JSON lines, one object per line.
+
+    With ``schema`` (a DDL string, possibly nested) no inference pass runs
+    and the leaf types are fixed; without it Spark infers a schema from one
+    pass over the input.  A missing field or parent object reads as NULL.
+    """
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -9,7 +9,7 @@ from tessera.plans.posts import posts_by_author
 from tessera.sources.lines import read_lines, read_table
 from tessera.sources.parsers import parse_labeled_points
 from tessera.sources.patients import PATIENT_FEATURES
-from tessera.sources.tables import read_csv
+from tessera.sources.tables import read_csv, read_json
 
 
 def test_csv_with_spaces_in_names_and_inferred_types(spark, sf_small, scratch_dir):
@@ -43,3 +43,13 @@ def test_sql_on_view_matches_the_dataframe_query(spark, sf_small):
     got = sql_on_view(posts, "posts_view", "SELECT count(*) AS cnt FROM posts_view WHERE actor.id = :author",
                       author=author).first()["cnt"]
     assert got == posts_by_author(spark, sf_small, author).first()["cnt"] > 0
+
+
+def test_json_with_inferred_schema_keeps_nested_nulls(spark, sf_small, scratch_dir):
+    posts = read_table(spark, sf_small, "posts")
+    posts.write.json(os.path.join(scratch_dir, "json"))
+    back = read_json(spark, os.path.join(scratch_dir, "json"))
+    assert back.count() == posts.count()
+    assert back.where(F.col("actor").isNull()).count() == posts.where(F.col("actor").isNull()).count()
+    langs = back.groupBy(F.col("actor.languages").alias("l")).count().count()
+    assert langs == posts.groupBy(F.col("actor.languages").alias("l")).count().count()

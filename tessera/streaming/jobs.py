@@ -118,8 +118,11 @@ def stream_hourly_post_counts_watermarked(spark: SparkSession, source: str, out_
     """Hourly row counts emitted once per window after the watermark passes it.
 
     Rows later than ``lateness`` behind the latest posting time seen are
-    dropped, which bounds the state to the open windows.  Append mode to a
-    file sink writes each window exactly once.
+    dropped, which bounds the state to the open windows.  Spark judges
+    lateness against the watermark of the previous micro-batch, so a late
+    row is dropped from the batch after the one that moved the watermark
+    past its window.  Append mode to a file sink writes each window exactly
+    once, when the watermark closes it.
     """
     posts = stream_source(spark, source, fmt, POST_SCHEMA, max_files_per_trigger)
     counts = (

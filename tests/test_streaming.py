@@ -56,3 +56,27 @@ def test_invoice_baskets_update_when_more_lines_arrive(spark, scratch_dir):
     S.stream_invoice_baskets(spark, src, out, ck)
     got = {r["invoice_no"]: r["items"] for r in S.read_keyed_updates(spark, out, ["invoice_no"]).collect()}
     assert got == {"1": ["A", "B"], "2": ["A"]}
+
+
+def test_watermarked_hours_drop_rows_beyond_the_lateness_bound(spark, scratch_dir):
+    """A row later than the bound is dropped; windows are emitted once, when closed.
+
+    Spark checks lateness against the watermark of the previous micro-batch,
+    so the late row arrives in a third file, after the watermark has moved.
+    """
+    # Made-up posts: the third file carries one post five hours late.
+    def post(pid, t):
+        return (pid, "post", t, None, None, "x", None, 0)
+
+    files = [
+        [post("1", "2022-01-01T08:10:00.000Z"), post("2", "2022-01-01T08:20:00.000Z"),
+         post("3", "2022-01-01T10:05:00.000Z")],
+        [post("5", "2022-01-01T13:00:00.000Z")],
+        [post("4", "2022-01-01T05:30:00.000Z"), post("6", "2022-01-01T08:50:00.000Z")],
+    ]
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for rows in files:
+        spark.createDataFrame(rows, S.POST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    S.stream_hourly_post_counts_watermarked(spark, src, out, ck, lateness="2 hours", max_files_per_trigger=1)
+    got = sorted((r["window_start"].hour, r["n_rows"]) for r in spark.read.parquet(out).collect())
+    assert got == [(8, 3), (10, 1)]

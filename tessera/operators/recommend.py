@@ -18,15 +18,19 @@ TRAIN_WEIGHT = 0.5
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
-            seed: int = ALS_SEED) -> ALSModel:
+            seed: int = ALS_SEED, num_blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS on ``user_id, movie_id, rating``.
 
     Predictions are unclamped dot products; ``NaN`` for a user or movie
-    that has no factors.
+    that has no factors.  User and movie factors are split into
+    ``num_blocks`` blocks each (default: the session's default
+    parallelism, at least 10), which sets how many tasks share each
+    half-iteration.
     """
+    blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="nan",
-              implicitPrefs=False, nonnegative=False)
+              implicitPrefs=False, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(train.select("user_id", "movie_id", "rating"))
 
 

@@ -24,14 +24,15 @@ def stream_source(spark: SparkSession, path: str, fmt: str, schema: str,
     """A streaming read of ``path`` with a declared schema.
 
     ``path`` is a folder that new files arrive in, or one file (such as a
-    ``table.parquet``): the file source needs a folder, so a file path is
-    read as its folder filtered to that file name.  ``fmt`` is ``parquet``,
+    ``table.parquet`` file): the file source needs a folder, so a file path
+    is read as its folder filtered to that file name.  A folder whose name
+    has a suffix (a ``table.parquet`` folder) is read as a folder.  ``fmt`` is ``parquet``,
     ``json``, ``csv`` (``;``-separated with a header) or ``text`` (one
     ``line`` per row).
     """
     reader = spark.readStream
     folder, name = posixpath.split(path.rstrip("/"))
-    if "." in name:
+    if "." in name and _is_single_file(spark, path, fmt, schema):
         reader = reader.option("pathGlobFilter", name)
         path = folder
     if max_files_per_trigger:
@@ -46,6 +47,18 @@ def stream_source(spark: SparkSession, path: str, fmt: str, schema: str,
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str, fmt: str, schema: str) -> bool:
+    """Whether ``path`` names one file rather than a folder of files.
+
+    Asks the batch reader for its input files (a listing only; the schema
+    is given, so nothing is read or inferred).
+    """
+    source = "text" if fmt == "text" else fmt
+    reader = spark.read if fmt == "text" else spark.read.schema(schema)
+    files = reader.format(source).load(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + posixpath.basename(path.rstrip("/")))
+
+
 def _run(query: StreamingQuery, await_end: bool) -> StreamingQuery:
     if await_end:
         query.awaitTermination()

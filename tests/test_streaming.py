@@ -80,3 +80,13 @@ def test_watermarked_hours_drop_rows_beyond_the_lateness_bound(spark, scratch_di
     S.stream_hourly_post_counts_watermarked(spark, src, out, ck, lateness="2 hours", max_files_per_trigger=1)
     got = sorted((r["window_start"].hour, r["n_rows"]) for r in spark.read.parquet(out).collect())
     assert got == [(8, 3), (10, 1)]
+
+
+def test_stream_source_reads_a_folder_named_like_a_file(spark, sf_small, scratch_dir):
+    lines = read_table(spark, sf_small, "text_lines")
+    folder = f"{scratch_dir}/text_lines.parquet"
+    lines.repartition(3).write.parquet(folder)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    S.stream_word_counts(spark, folder, out, ck)
+    got = {r["word"]: r["cnt"] for r in S.read_keyed_updates(spark, out, ["word"]).collect()}
+    assert got == {r["word"]: r["cnt"] for r in word_counts_of(lines).collect()}

@@ -2,9 +2,11 @@
 
 Two merge styles are provided:
 
-* ``latest_per_key`` keeps the newest value per key together with the
+* ``latest_ratings`` keeps the newest value per key together with the
   number of inputs seen.  The reduction is associative and commutative,
-  so the final table does not depend on batch boundaries or order.
+  so the final table does not depend on batch boundaries or order, and a
+  stored table can be kept as a base plus reduced per-batch deltas that
+  are folded together when read.
 * ``insert_if_absent`` appends only rows whose key is not stored yet,
   which makes re-delivering a batch a no-op by construction.
 """
@@ -70,43 +72,71 @@ def batch_fingerprint(batch: DataFrame) -> str:
 
 def merge_batch_into_table(batch: DataFrame, table_path: str, keys: Sequence[str] = RATING_KEYS,
                            batch_id: str | None = None) -> str:
-    """Merge ``batch`` into the stored latest-rating table at ``table_path``.
-
-    Each merge writes a new version folder ``v=<n>`` and then records the
-    batch identity in ``_merged``.  A batch already recorded is skipped, so
-    re-running a merge (also after a stop between the two writes, which
-    rewrites the same version) never counts lines twice.  Returns the path
-    of the current version.
+    """Merge ``batch`` into the latest-rating table stored at ``table_path``.
+
+    The batch is reduced to one row per key and written as its own delta
+    folder, named by the batch's content fingerprint (or ``batch_id``), so
+    a merge costs the size of the batch, not of the table.  Writing the
+    same batch again overwrites an identical delta, and a batch already
+    folded into a compacted base is skipped, so a repeated batch, or a
+    merge re-run after a stop, never counts lines twice.  Returns the delta
+    folder.
     """
     spark = batch.sparkSession
-    ident = batch_id or batch_fingerprint(batch)
-    log = _read_log(spark, table_path)
-    versions = {r["batch"]: r["version"] for r in log}
-    current = max(versions.values()) if versions else 0
-    if ident in versions:
-        return f"{table_path}/v={current}"
-    table = spark.read.parquet(f"{table_path}/v={current}") if current else None
-    merged = merge_latest(table, batch, keys)
-    new = current + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={new}")
-    spark.createDataFrame([(ident, new)], "batch string, version int").write.mode("append").parquet(
-        f"{table_path}/_merged"
-    )
-    return f"{table_path}/v={new}"
+    ident = "b" + (batch_id or batch_fingerprint(batch))
+    if ident in _folded(spark, table_path)[1]:
+        return f"{table_path}/deltas/batch={ident}"
+    latest_ratings(batch, keys).write.mode("overwrite").parquet(f"{table_path}/deltas/batch={ident}")
+    return f"{table_path}/deltas/batch={ident}"
+
+
+def read_merged_table(spark, table_path: str, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
+    """The current table: the compacted base plus every delta not folded into it, reduced per key."""
+    version, folded = _folded(spark, table_path)
+    parts = []
+    if version:
+        parts.append(spark.read.parquet(f"{table_path}/base/v={version}"))
+    try:
+        deltas = spark.read.parquet(f"{table_path}/deltas")
+        if folded:
+            deltas = deltas.where(~F.col("batch").isin(sorted(folded)))
+        parts.append(deltas.drop("batch"))
+    except AnalysisException:
+        pass
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return _reduce(merged, keys)
 
 
-def read_latest_version(spark, table_path: str) -> DataFrame:
-    """Read the current version of a table written by ``merge_batch_into_table``."""
-    log = _read_log(spark, table_path)
-    current = max(r["version"] for r in log)
-    return spark.read.parquet(f"{table_path}/v={current}")
+def compact_table(spark, table_path: str, keys: Sequence[str] = RATING_KEYS) -> int:
+    """Fold the base and all current deltas into a new base version.
+
+    The new base is written first and the log row naming it (with the
+    deltas it folds) is appended after, so a stop in between leaves the
+    old base and the deltas in force.  Merges and compactions of one table
+    are expected to run one at a time.  Returns the new version number.
+    """
+    version, folded = _folded(spark, table_path)
+    try:
+        present = [r["batch"] for r in spark.read.parquet(f"{table_path}/deltas").select("batch").distinct().collect()]
+    except AnalysisException:
+        present = []
+    merged = read_merged_table(spark, table_path, keys)
+    new = version + 1
+    merged.write.mode("overwrite").parquet(f"{table_path}/base/v={new}")
+    spark.createDataFrame([(new, sorted(set(present) | folded))], "version int, batches array<string>").write.mode(
+        "append").parquet(f"{table_path}/_compacted")
+    return new
 
 
-def _read_log(spark, table_path: str) -> list:
+def _folded(spark, table_path: str) -> tuple[int, set]:
+    """Latest compacted version and the delta names folded into it (0 and empty if none)."""
     try:
-        return spark.read.parquet(f"{table_path}/_merged").collect()
+        log = spark.read.parquet(f"{table_path}/_compacted").orderBy(F.col("version").desc()).first()
     except AnalysisException:
-        return []
+        return 0, set()
+    return (log["version"], set(log["batches"])) if log else (0, set())
 
 
 def insert_if_absent(batch: DataFrame, store_path: str, key: str = "id") -> int:

@@ -27,7 +27,20 @@ def test_merge_is_independent_of_batches_and_repeats_are_no_ops(spark, scratch_d
     table = f"{scratch_dir}/ratings"
     for part in [RATINGS[4:], RATINGS[:2], RATINGS[2:4], RATINGS[:2]]:
         merge.merge_batch_into_table(_ratings(spark, part), table)
-    assert _as_dict(merge.read_latest_version(spark, table)) == whole
+    assert _as_dict(merge.read_merged_table(spark, table)) == whole
+
+
+def test_compaction_keeps_the_table_and_folded_batches_stay_merged_once(spark, scratch_dir):
+    whole = _as_dict(merge.latest_ratings(_ratings(spark, RATINGS)))
+    table = f"{scratch_dir}/ratings"
+    merge.merge_batch_into_table(_ratings(spark, RATINGS[:3]), table)
+    assert merge.compact_table(spark, table) == 1
+    merge.merge_batch_into_table(_ratings(spark, RATINGS[:3]), table)
+    merge.merge_batch_into_table(_ratings(spark, RATINGS[3:]), table)
+    assert _as_dict(merge.read_merged_table(spark, table)) == whole
+    assert merge.compact_table(spark, table) == 2
+    merge.merge_batch_into_table(_ratings(spark, RATINGS[3:]), table)
+    assert _as_dict(merge.read_merged_table(spark, table)) == whole
 
 
 def test_insert_if_absent_keeps_one_row_per_id(spark, scratch_dir):

@@ -22,9 +22,11 @@ TOP_CODES = 20
 TOP_RULES = 100
 # Countries need this many baskets before their itemsets are mined.
 MIN_COUNTRY_BASKETS = 1000
-# Share of invoices kept by the sampled itemset miner, and its seed.
+# Share of invoices kept by the sampled itemset miner, its seed, and the
+# fewest baskets the sample may keep before the share is raised.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 7
+MIN_SAMPLE_BASKETS = 1000
 QUANTILE_PROBS = [0.5, 0.9, 0.99]
 
 
@@ -284,23 +286,38 @@ def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_quantiles(sizes, "n_items", QUANTILE_PROBS)
 
 
+def sample_fraction(n_baskets: int, fraction: float = SAMPLE_FRACTION,
+                    min_baskets: int = MIN_SAMPLE_BASKETS) -> float:
+    """Share of invoices to sample: ``fraction``, raised so the sample keeps about ``min_baskets`` baskets."""
+    if n_baskets <= 0:
+        return 1.0
+    return min(1.0, max(fraction, min_baskets / n_baskets))
+
+
 def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
-                              seed: int = SAMPLE_SEED) -> DataFrame:
+                              seed: int = SAMPLE_SEED, min_baskets: int = MIN_SAMPLE_BASKETS) -> DataFrame:
     """Frequent itemsets estimated from a hash sample of invoices.
 
-    Invoices are kept when their key hash falls below ``fraction``, so the
-    sample is repeatable and whole baskets are kept.  ``freq_est`` scales
-    the sample count back up by ``1 / fraction``; ``support`` is the
-    sample share.
+    Invoices are kept when their key hash falls below the sampling share,
+    so the sample is repeatable and whole baskets are kept.  The share is
+    ``fraction`` unless that would leave fewer than ``min_baskets``
+    baskets: on a tiny sample a 2% threshold is a count of two or three,
+    which makes nearly every subset of the larger baskets frequent, so the
+    share is raised (up to the whole input).  ``freq_est`` scales the
+    sample count back up by the share; ``support`` is the sample share of
+    baskets.
     """
-    lines = _lines(spark, tables_dir).where(unit_hash(seed, F.col("invoice_no")) < F.lit(fraction))
-    baskets = B.invoice_baskets(lines)
-    sets = B.frequent_itemsets(B.fit_itemsets(baskets))
+    lines = _lines(spark, tables_dir)
+    n_all = lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()).select(
+        "invoice_no").distinct().count()
+    share = sample_fraction(n_all, fraction, min_baskets)
+    baskets = B.invoice_baskets(lines.where(unit_hash(seed, F.col("invoice_no")) < F.lit(share)))
     n = baskets.count()
+    sets = B.frequent_itemsets(B.fit_itemsets(baskets))
     return sets.select(
         "items",
         F.col("freq").alias("sample_freq"),
-        F.round(F.col("freq") / F.lit(fraction)).cast("bigint").alias("freq_est"),
+        F.round(F.col("freq") / F.lit(share)).cast("bigint").alias("freq_est"),
         (F.col("freq") / F.lit(float(max(n, 1)))).alias("support"),
     )
 
@@ -309,14 +326,15 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: fl
 SQL_MAX_ITEMSET_SIZE = 16
 
 
-def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False) -> str:
+def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False, where: str = "TRUE") -> str:
     """Level-wise frequent itemsets in DuckDB.
 
     Level ``k`` extends each (basket, frequent (k-1)-set) pair by a
     frequent code of the basket greater than the set's largest code; each
     itemset has exactly one such prefix, so every basket containing it is
     counted once.  With ``by_country`` baskets are per (country, invoice)
-    and each country with enough baskets has its own threshold.
+    and each country with enough baskets has its own threshold.  ``where``
+    filters the invoice lines first (used for the invoice sample).
     """
     g = "country, " if by_country else ""
     eq = "l.country = e.country AND " if by_country else ""
@@ -329,7 +347,7 @@ def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False) -
         keep = "CROSS JOIN m GROUP BY {cols}, m.minc, m.nb HAVING count(*) >= m.minc"
     ctes = [
         f"""b AS (SELECT {g}invoice_no, list(DISTINCT stock_code) AS items FROM {RETAIL_TABLE}
-              WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL GROUP BY {g}invoice_no)""",
+              WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND ({where}) GROUP BY {g}invoice_no)""",
         m,
         f"p1 AS (SELECT {g}invoice_no, unnest(items) AS code FROM b)",
         f"f1 AS (SELECT {g}[code] AS items, count(*) AS freq, any_value(m.nb) AS nb FROM p1 "
@@ -352,6 +370,18 @@ def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False) -
 
 ITEMSETS_BY_COUNTRY_SQL = _itemsets_sql(by_country=True) + "SELECT country, items, freq, freq / nb AS support FROM fi"
 
+_SHARE_SQL = (
+    f"(SELECT least(1.0, greatest({SAMPLE_FRACTION}::DOUBLE, {MIN_SAMPLE_BASKETS}::DOUBLE / count(DISTINCT invoice_no)))"
+    f" FROM {RETAIL_TABLE} WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL)"
+)
+_SAMPLE_SQL = (
+    f"(('0x' || substr(md5('{SAMPLE_SEED}:' || invoice_no), 1, 8))::BIGINT / 4294967296.0) < {_SHARE_SQL}"
+)
+SAMPLED_FREQUENT_ITEMSETS_SQL = _itemsets_sql(where=_SAMPLE_SQL) + f"""
+SELECT items, freq AS sample_freq, round(freq / {_SHARE_SQL})::BIGINT AS freq_est, freq / nb::DOUBLE AS support
+FROM fi
+"""
+
 RETAIL_FREQUENT_ITEMSETS_SQL = _itemsets_sql() + "SELECT items, freq FROM fi"
 
 _RULES_SQL = _itemsets_sql() + f""",

@@ -37,6 +37,7 @@ PAIRS = [
     (retail.retail_basket_rules, retail.RETAIL_BASKET_RULES_SQL),
     (retail.labelled_association_rules_top, retail.LABELLED_ASSOCIATION_RULES_TOP_SQL),
     (retail.itemsets_by_country, retail.ITEMSETS_BY_COUNTRY_SQL),
+    (retail.sampled_frequent_itemsets, retail.SAMPLED_FREQUENT_ITEMSETS_SQL),
     (patients.patient_column_profile, patients.PATIENT_COLUMN_PROFILE_SQL),
     (patients.ingest_patient_records, patients.INGEST_PATIENT_RECORDS_SQL),
     (patients.patient_label_index, patients.PATIENT_LABEL_INDEX_SQL),

@@ -332,26 +332,34 @@ LINE_TABLES = [
 def line_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, valid and invalid lines and distinct invalid texts of every line input.
 
-    Each input is reduced per distinct ``(line, ok)`` first, so repeated
-    lines collapse before the shuffle and one aggregate gives all four
-    figures.
+    Line and valid counts are global aggregates (partial counts per task, no
+    shuffle of lines); only the invalid lines are shuffled, to count their
+    distinct texts.  The two figures per input are stacked and folded into
+    one row per input by a final aggregate.
     """
     parts = []
     for name, kind in LINE_TABLES:
         flags = line_validity(read_table(spark, tables_dir, name), kind)
-        per_line = flags.groupBy("line", "ok").agg(F.count(F.lit(1)).alias("c"))
-        parts.append(
-            per_line.agg(
-                F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_lines"),
-                F.coalesce(F.sum(F.when(F.col("ok"), F.col("c"))), F.lit(0)).cast("bigint").alias("n_valid"),
-                F.coalesce(F.sum(F.when(~F.col("ok"), F.col("c"))), F.lit(0)).cast("bigint").alias("n_invalid"),
-                F.count_if(~F.col("ok")).alias("n_distinct_invalid"),
-            ).select(F.lit(name).alias("table_name"), "*")
+        counts = flags.agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count_if("ok").alias("n_valid"),
+            F.lit(None).cast("bigint").alias("n_distinct_invalid"),
         )
-    out = parts[0]
+        distinct_bad = flags.where(~F.col("ok")).select("line").distinct().agg(
+            F.lit(None).cast("bigint").alias("n_lines"), F.lit(None).cast("bigint").alias("n_valid"),
+            F.count(F.lit(1)).alias("n_distinct_invalid"),
+        )
+        parts.append(counts.unionByName(distinct_bad).select(F.lit(name).alias("table_name"), "*"))
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stacked = stacked.unionByName(p)
+    folded = stacked.groupBy("table_name").agg(
+        F.max("n_lines").alias("n_lines"), F.max("n_valid").alias("n_valid"),
+        F.max("n_distinct_invalid").alias("n_distinct_invalid"),
+    )
+    return folded.select(
+        "table_name", "n_lines", "n_valid", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"),
+        "n_distinct_invalid",
+    )
 
 
 def train_model(spark: SparkSession, tables_dir: str):

@@ -82,3 +82,12 @@ def test_rule_order_is_confidence_then_antecedent_then_consequent(spark):
     )
     got = [(r["antecedent"], r["consequent"]) for r in df.orderBy(*B.rule_order()).collect()]
     assert got == [(["Z"], "A"), (["A"], "B"), (["A"], "C"), (["A", "C"], "B"), (["B"], "A")]
+
+
+def test_sample_share_keeps_enough_baskets():
+    from tessera.plans.retail import sample_fraction
+
+    assert sample_fraction(1_000_000) == 0.1
+    assert abs(sample_fraction(1500) - 1000 / 1500) < 1e-12
+    assert sample_fraction(800) == 1.0
+    assert sample_fraction(0) == 1.0

@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.plans import heroes, movies, numbers, posts, retail, text
+from tests.reference_sql import PAIRS
 
 
 def _plan(df):
@@ -29,3 +30,13 @@ def test_scans_prune_columns(spark, sf_small):
 def test_author_filter_is_pushed_to_the_scan(spark, sf_small):
     plan = _plan(posts.posts_by_author(spark, sf_small))
     assert "PushedFilters" in plan and "actor.id" in plan
+
+
+BATCH_PAIRS = [(f, s) for f, s in PAIRS if f.__module__ != "tessera.plans.streams"]
+
+
+@pytest.mark.parametrize("fn", [f for f, _ in BATCH_PAIRS], ids=[f.__name__ for f, _ in BATCH_PAIRS])
+def test_no_cross_joins_or_python_in_batch_plans(spark, sf_small, fn):
+    plan = _plan(fn(spark, sf_small))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, bad

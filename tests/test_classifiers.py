@@ -110,3 +110,31 @@ def test_rmse_drops_and_counts_missing_predictions(spark):
     r = rmse_with_drops(df).first()
     assert (r["n_scored"], r["n_dropped"]) == (2, 2)
     assert abs(r["rmse"] - math.sqrt(0.5)) < 1e-12
+
+
+def _planted_frame(spark, n=2000, seed=4):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 3))
+    margin = 1.5 * x[:, 0] - 2.0 * x[:, 1]
+    y = (rng.random(n) < 1 / (1 + np.exp(-margin))).astype(float)
+    rows = [(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label double")
+    return C.assemble(df, ["a", "b", "c"]), x, y
+
+
+def _log_loss(x, y, w, b=0.0):
+    p = 1 / (1 + np.exp(-(x @ w + b)))
+    return float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+
+
+def test_planted_signal_gets_the_right_signs_and_beats_the_zero_model(spark):
+    data, x, y = _planted_frame(spark)
+    plain = C.fit_unpenalised(data)
+    assert plain.intercept == 0.0
+    w = plain.coefficients.toArray()
+    assert w[0] > 0.5 and w[1] < -0.5 and abs(w[2]) < 0.3
+    assert _log_loss(x, y, w) < _log_loss(x, y, np.zeros(3))
+    net = C.fit_elastic_net(data)
+    v = net.coefficients.toArray()
+    assert v[0] > 0 and v[1] < 0
+    assert _log_loss(x, y, v, net.intercept) < _log_loss(x, y, np.zeros(3))

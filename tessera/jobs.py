@@ -111,11 +111,21 @@ def ingest_record_lines(spark: SparkSession, input: str, output: str) -> dict:
 
 
 def ingest_patient_records(spark: SparkSession, input: str, output: str) -> dict:
-    """One row per patient id with all measurements in ``clean``; others in ``quarantine``."""
-    parsed = split_complete_patients(read_patients(spark, input))
+    """One row per patient id with all measurements in ``clean``; others in ``quarantine``.
+
+    Checks that clean ids plus quarantined ids equal the input's distinct ids.
+    """
+    patients = read_patients(spark, input)
+    parsed = split_complete_patients(patients)
     _write(parsed.valid.dropDuplicates([PATIENT_ID]), f"{output}/clean")
     _write(parsed.rejected, f"{output}/quarantine")
-    return {"clean": spark.read.parquet(f"{output}/clean").count()}
+    clean = spark.read.parquet(f"{output}/clean").select(PATIENT_ID)
+    held = spark.read.parquet(f"{output}/quarantine").select(PATIENT_ID).distinct()
+    figures = {"clean": clean.count(), "quarantined_ids": held.count(),
+               "input_ids": patients.select(PATIENT_ID).distinct().count()}
+    if clean.unionByName(held).distinct().count() != figures["input_ids"]:
+        raise RuntimeError(f"clean and quarantined ids do not add up to the input ids: {figures}")
+    return figures
 
 
 def post_analytics(spark: SparkSession, input: str, output: str, author_id: str, k: int = 25) -> dict:

@@ -74,3 +74,9 @@ def test_retail_load_resumes_without_loss_or_duplicates(spark, sf_small, scratch
     halves[1].write.option("header", True).option("sep", ";").csv(src, mode="append")
     figures = jobs.ingest_retail_csv(spark, src, out, ck)
     assert figures["rows"] == lines.count()
+
+
+def test_patient_ingest_reconciles_ids(spark, odd_dir, scratch_dir):
+    figures = jobs.ingest_patient_records(spark, _table(odd_dir, "patients"), os.path.join(scratch_dir, "p"))
+    assert figures["clean"] + figures["quarantined_ids"] == figures["input_ids"]
+    assert figures["clean"] > 0 and figures["quarantined_ids"] > 0

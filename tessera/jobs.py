@@ -263,8 +263,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--catalog", help="catalog lines (movie_recommender)")
     parser.add_argument("--author", default="", help="author id (post_analytics)")
     parser.add_argument("--checkpoint", help="checkpoint folder (ingest_retail_csv and streaming jobs)")
-    parser.add_argument("--format", default="csv",
-                        help="input format: csv or parquet for retail inputs; text, json or parquet for streams")
+    parser.add_argument("--format", default=None,
+                        help="input format: csv (default) or parquet for retail inputs; "
+                             "parquet (default), text, json or csv for streams")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     job = args.job
@@ -275,15 +276,15 @@ def main(argv: list[str] | None = None) -> None:
     elif job == "ingest_posts_json":
         out = {"posts": ingest_posts_json(spark, args.input, args.output).count()}
     elif job == "retail_basket_rules":
-        out = retail_basket_rules(spark, args.input, args.output, args.format)
+        out = retail_basket_rules(spark, args.input, args.output, args.format or "csv")
     elif job in STREAM_JOBS:
         if not args.checkpoint:
             parser.error(f"{job} needs --checkpoint")
-        getattr(streaming, job)(spark, args.input, args.output, args.checkpoint, fmt=args.format)
+        getattr(streaming, job)(spark, args.input, args.output, args.checkpoint, fmt=args.format or "parquet")
         out = {"output": args.output}
     elif job == "ingest_retail_csv":
         out = ingest_retail_csv(spark, args.input, args.output, args.checkpoint or f"{args.output}_checkpoint",
-                                args.format)
+                                args.format or "csv")
     else:
         out = globals()[job](spark, args.input, args.output)
     print(json.dumps(out, default=str))

@@ -90,3 +90,20 @@ def test_stream_source_reads_a_folder_named_like_a_file(spark, sf_small, scratch
     S.stream_word_counts(spark, folder, out, ck)
     got = {r["word"]: r["cnt"] for r in S.read_keyed_updates(spark, out, ["word"]).collect()}
     assert got == {r["word"]: r["cnt"] for r in word_counts_of(lines).collect()}
+
+
+def test_post_dedup_writes_each_id_once_across_batches_and_restarts(spark, scratch_dir):
+    # Made-up posts: the later files redeliver ids already seen.
+    def post(pid):
+        return (pid, "post", "2022-01-01T08:10:00.000Z", None, None, f"body {pid}", None, 0)
+
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    files = [[post("1"), post("2"), post("2")], [post("2"), post("3")], [post("1"), post("3"), post("4")]]
+    for rows in files[:2]:
+        spark.createDataFrame(rows, S.POST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    S.stream_post_dedup(spark, src, out, ck, max_files_per_trigger=1)
+    S.stream_post_dedup(spark, src, out, ck, max_files_per_trigger=1)
+    spark.createDataFrame(files[2], S.POST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    S.stream_post_dedup(spark, src, out, ck, max_files_per_trigger=1)
+    ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert ids == ["1", "2", "3", "4"]

@@ -80,3 +80,21 @@ def test_patient_ingest_reconciles_ids(spark, odd_dir, scratch_dir):
     figures = jobs.ingest_patient_records(spark, _table(odd_dir, "patients"), os.path.join(scratch_dir, "p"))
     assert figures["clean"] + figures["quarantined_ids"] == figures["input_ids"]
     assert figures["clean"] > 0 and figures["quarantined_ids"] > 0
+
+
+def test_retail_load_reports_rows_whose_date_does_not_parse(spark, scratch_dir):
+    # Made-up invoice lines; the second has a deliberately impossible date.
+    rows = [("10000001", "12345", "RED CUP", 2, "12/1/2021 8:04", 1.5, 17001, "United Kingdom"),
+            ("10000002", "12346", "BLUE CUP", 1, "2/30/2022 9:00", 2.5, None, "France"),
+            ("10000003", "12347", None, 4, "7/14/2023 16:05", 0.0, 17002, "United Kingdom")]
+    schema = ("invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
+              "unit_price double, customer_id int, country string")
+    src = os.path.join(scratch_dir, "src")
+    spark.createDataFrame(rows, schema).coalesce(1).write.option("header", True).option("sep", ";").csv(src)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    figures = jobs.ingest_retail_csv(spark, src, out, ck)
+    assert figures == {"rows": 3, "bad_dates": 1}
+    bad = spark.read.parquet(out + "_bad_dates").first()
+    assert bad["invoice_no"] == "10000002" and bad["invoice_ts"] is None
+    months = sorted(str(r["invoice_month"]) for r in spark.read.parquet(out).where("invoice_month IS NOT NULL").collect())
+    assert months == ["2021-12-01", "2023-07-01"]

@@ -98,3 +98,17 @@ def test_retail_load_reports_rows_whose_date_does_not_parse(spark, scratch_dir):
     assert bad["invoice_no"] == "10000002" and bad["invoice_ts"] is None
     months = sorted(str(r["invoice_month"]) for r in spark.read.parquet(out).where("invoice_month IS NOT NULL").collect())
     assert months == ["2021-12-01", "2023-07-01"]
+
+
+def test_post_analytics_job_over_json_lines(spark, sf_small, scratch_dir):
+    from tessera.plans import posts as P
+
+    read_table(spark, sf_small, "posts").write.json(os.path.join(scratch_dir, "json"))
+    out = os.path.join(scratch_dir, "out")
+    figures = jobs.post_analytics(spark, os.path.join(scratch_dir, "json"), out, P.DEFAULT_AUTHOR)
+    assert figures["author_posts"] == P.posts_by_author(spark, sf_small).first()["cnt"]
+    langs = spark.read.parquet(os.path.join(out, "language_counts"))
+    assert langs.agg(F.sum("cnt")).first()[0] == read_table(spark, sf_small, "posts").count()
+    top = spark.read.parquet(os.path.join(out, "top_clients")).orderBy("client_rank").collect()
+    want = P.post_top_clients(spark, sf_small).orderBy("client_rank").collect()
+    assert [(r["displayName"], r["cnt"]) for r in top] == [(r["displayName"], r["cnt"]) for r in want]

@@ -112,3 +112,14 @@ def test_post_analytics_job_over_json_lines(spark, sf_small, scratch_dir):
     top = spark.read.parquet(os.path.join(out, "top_clients")).orderBy("client_rank").collect()
     want = P.post_top_clients(spark, sf_small).orderBy("client_rank").collect()
     assert [(r["displayName"], r["cnt"]) for r in top] == [(r["displayName"], r["cnt"]) for r in want]
+
+
+def test_unpenalised_classifier_and_catalog_jobs(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "lbfgs")
+    report = jobs.patient_lbfgs(spark, _table(sf_small, "patients"), out)
+    model = LogisticRegressionModel.load(os.path.join(out, "model"))
+    assert model.intercept == 0.0 and report["n_test"] > 0
+    assert abs(report["accuracy"] - report["n_correct"] / report["n_test"]) < 1e-12
+    figures = jobs.ingest_movie_catalog(spark, _table(sf_small, "movie_lines"), os.path.join(scratch_dir, "cat"))
+    catalog = spark.read.parquet(os.path.join(scratch_dir, "cat", "catalog"))
+    assert figures["valid"] == catalog.count() == catalog.select("movie_id").distinct().count()

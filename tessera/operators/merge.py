@@ -103,6 +103,8 @@ def read_merged_table(spark, table_path: str, keys: Sequence[str] = RATING_KEYS)
         parts.append(deltas.drop("batch"))
     except AnalysisException:
         pass
+    if not parts:
+        raise ValueError(f"no merged table at {table_path}")
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)

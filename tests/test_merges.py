@@ -52,3 +52,10 @@ def test_insert_if_absent_keeps_one_row_per_id(spark, scratch_dir):
     assert merge.insert_if_absent(df, store) == 0
     got = sorted(tuple(r) for r in spark.read.parquet(store).collect())
     assert got == [("a", "x"), ("b", "y"), ("c", "z")]
+
+
+def test_reading_a_table_that_was_never_written_is_an_error(spark, scratch_dir):
+    import pytest
+
+    with pytest.raises(ValueError):
+        merge.read_merged_table(spark, f"{scratch_dir}/missing")

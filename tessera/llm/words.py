@@ -36,12 +36,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in text order, and where each text's words start (one more entry at the end)."""
+def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in text order, and where each text's words start (one more entry at the end).
+
+    The third array has the hashes of the words' first ``stem`` bytes.
+    """
     lower = filled(pc.utf8_lower(texts.cast(pa.string())))
     ends = np.frombuffer(lower.buffers()[1], np.int32)[: len(lower) + 1].astype(np.int64)
     if not ends[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(lower) + 1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(lower) + 1, np.int64), np.zeros(0, np.uint64)
     data = np.frombuffer(lower.buffers()[2], np.uint8)[: ends[-1]]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _WORD_BYTE[data]
@@ -55,7 +58,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers(1 << max(22, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends)
+    stems = mix((sums[np.minimum(stops, starts + stem)] - sums[starts]) * down[starts]) if stem else starts[:0]
+    return mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends), stems
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import encoding, language, packing, toxicity
+from tessera.llm import encoding, language, packing, quality, toxicity
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +57,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"), "passages",
     )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    return quality.judge(_documents(spark, sf_dir))

@@ -17,19 +17,25 @@ WINDOW = 8
 #: Frequent lines are sent to all tasks up to this many; beyond it they are joined by host.
 MAX_BROADCAST_LINES = 100_000
 _SPACE = " \t\n\x0b\x0c\r"
-_GAP = r"[\x20\x09-\x0D]+"
 _NONE = F.lit(0).cast("long")
 
 
-def _words(text: Column) -> Column:
-    """Runs of characters other than ASCII white space."""
-    trimmed = F.btrim(text, F.lit(_SPACE))
-    return F.when(trimmed == "", F.expr("cast(array() as array<string>)")).otherwise(F.split(trimmed, _GAP))
+def _spaced(text: Column) -> Column:
+    """The text with single spaces for white space and none at its ends."""
+    for gap in _SPACE[1:]:
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return F.btrim(F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text), F.lit(" "))
 
 
 def _line_hash(line: Column) -> Column:
     """The hash of a line in lower case with single spaces."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(_SPACE)), _GAP, " ")))
+    return F.xxhash64(F.lower(_spaced(line)))
+
+
+def _words_in(spaced: Column) -> Column:
+    """Number of words of a text that ``_spaced`` returned."""
+    gaps = F.length(spaced) - F.length(F.replace(spaced, F.lit(" ")))
+    return F.when(spaced == "", 0).otherwise(gaps + 1).cast("long")
 
 
 def _same_window(windows: Column, x: Column, i: Column) -> Column:
@@ -48,35 +54,35 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     (hash and number of words of each distinct line with a word).
     """
     kept = [F.col(k) for k in keep]
-    w, lines, h, s, p = (F.col(c) for c in ("_w", "_lines", "_h", "_s", "_p"))
+    t, lines, h, s, p = (F.col(c) for c in ("_t", "_lines", "_h", "_s", "_p"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select(*kept, text.alias("_t"), _words(text).alias("_w"))
-    starts = F.sequence(F.lit(1), F.size(w) - (WINDOW - 1))
-    hashed = split.select(
+    spaced = docs.select(*kept, text.alias("_raw"), _spaced(text).alias("_t"))
+    hashed = spaced.select(
         *kept,
-        F.size(w).cast("long").alias("n_words"),
-        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("_t", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.filter(F.split("_t", "\n"), lambda x: F.btrim(x, F.lit(_SPACE)) != "").alias("_lines"),
-        F.when(F.size(w) >= WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))).alias("_h"),
-        F.xxhash64("_t").alias("_whole"),
+        _words_in(t).alias("n_words"),
+        F.length(F.replace(t, F.lit(" "))).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(t, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.filter(F.split("_raw", "\n"), lambda x: F.btrim(x, F.lit(_SPACE)) != "").alias("_lines"),
+        F.transform(F.split(t, " "), lambda x: F.xxhash64(x)).alias("_h"),
+        F.xxhash64(t).alias("_whole"),
     )
+    for size in (1, 2, 4):  # hashes of twice as many neighbouring words each time, up to WINDOW
+        hashed = hashed.withColumn("_h", F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + size))))
+    whole = F.size(h) - (WINDOW - 1)
+    hashed = hashed.withColumn("_h", F.when(whole > 0, F.slice(h, 1, whole)))
     # Only texts in which some window repeats go on to a sorted list of windows.
     windows = F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at")))
     found = hashed.withColumn("_s", F.when(F.size(F.array_distinct(h)) < F.size(h), F.sort_array(windows)))
     repeats = F.filter(s, lambda x, i: _same_window(s, x, i))
     found = found.withColumn("_p", F.sort_array(F.transform(repeats, lambda x: x["at"])))
     covered = F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW)), F.lit(WINDOW)))
-    distinct = F.array_distinct(F.transform(lines, lambda x: F.lower(F.regexp_replace(F.btrim(x, F.lit(_SPACE)), _GAP, " "))))
+    distinct = F.array_distinct(F.transform(lines, lambda x: F.lower(_spaced(x))))
     return found.select(
         *kept, "n_words", "word_chars", "n_symbols",
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, _NONE, lambda total, x: total + x), _NONE).alias("n_repeat_words"),
         F.coalesce(F.array_min(h), "_whole").alias("signature"),
-        F.transform(
-            distinct,
-            lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1).alias("words")),
-        ).alias("lines"),
+        F.transform(distinct, lambda x: F.struct(F.xxhash64(x).alias("hash"), _words_in(x).alias("words"))).alias("lines"),
     )
 
 

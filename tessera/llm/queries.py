@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import encoding, language, near_duplicates, neighbours, packing, quality, toxicity
+from tessera.llm import encoding, language, line_dedup, near_duplicates, neighbours, packing, quality, toxicity
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,3 +73,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
     return near_duplicates.duplicate_classes(_documents(spark, sf_dir))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The numbers of the lines that every document loses because an earlier line says the same."""
+    docs = _documents(spark, sf_dir)
+    found = docs.select("doc_id", F.size(F.split("text", "\n")).alias("n_lines")).join(
+        line_dedup.removed_lines(docs), "doc_id", "left")
+    return found.select("doc_id", "n_lines", F.coalesce("removed", F.expr("cast(array() as array<int>)")).alias("removed"))

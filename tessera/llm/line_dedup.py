@@ -2,8 +2,9 @@
 
 An exact set-similarity join over the lines' words.  Words are ordered from rare
 to frequent.  Two sets with a Jaccard similarity of the threshold or more must
-share one of their first words, so only such pairs are looked at, and of those
-only pairs whose sizes and positions still allow the threshold.
+share one of their first words, so only such pairs are looked at.  Sizes,
+positions and bitmaps of the words bound how much the sets can have in common,
+and pairs that may reach the threshold are compared word by word.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import filled, text_slices
@@ -22,6 +23,8 @@ from tessera.llm.tables import stored
 from tessera.llm.words import mix, word_hashes
 
 CELLS = 1 << 18
+#: A line meets at most so many possible partners in the lists of one word before some are compared in full.
+FIRST_PARTNERS = 3
 _HASH_BITS, _KEY_BITS = 32, 42
 
 
@@ -55,7 +58,7 @@ def line_sets(lines: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
-    """Each line with a word: ``line`` (document and number), ``content`` (a hash of its words), size and first words."""
+    """Each line with a word: ``line`` (document and number), ``content`` (a hash of its words), size, bitmap and first words."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,97 +77,126 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
                 length = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
                 ends = np.cumsum(length)
                 take = np.repeat(starts[full] - (ends - length), length) + np.arange(ends[-1])
+                place = mix(words.astype(np.uint64))
+                bit = np.uint64(1) << (place & np.uint64(63))
+                upper = place & np.uint64(64) > 0
+                bits = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts[full]) for half in (upper, ~upper)]
                 prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[take]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                     pa.array(mix(content).view(np.int64)), pa.array(sizes.astype(np.int32)), prefix],
-                    ["doc_id", "number", "content", "size", "prefix"],
+                     pa.array(mix(content).view(np.int64)), pa.array(sizes.astype(np.int32)),
+                     *(pa.array(b.view(np.int64)) for b in bits), prefix],
+                    ["doc_id", "number", "content", "size", "bits", "bits2", "prefix"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, number int, content long, size int, prefix array<long>"
+        run, "doc_id long, number int, content long, size int, bits long, bits2 long, prefix array<long>"
     )
 
 
 def _line_words(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``content`` and ``words`` of the ``wanted`` lines (``doc_id``, ``number``, ``content``)."""
+    """``line`` and ``words`` of the ``wanted`` lines (a struct of ``doc_id`` and ``number``)."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    numbers = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("number", "content")).alias("lines"))
+    numbers = wanted.groupBy("line.doc_id").agg(F.collect_list("line.number").alias("numbers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                texts, contents = [], []
-                for text, lines in zip(part.column("text").to_pylist(), part.column("lines").to_pylist()):
-                    split = text.split("\n")
-                    texts += [split[line["number"]] for line in lines]
-                    contents += [line["content"] for line in lines]
+                numbers = part.column("numbers")
+                texts = [
+                    split[n] for text, own in zip(part.column("text").to_pylist(), numbers.to_pylist())
+                    for split in [text.split("\n")] for n in own
+                ]
                 words, starts = line_sets(pa.array(texts, pa.string()), shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(contents, pa.int64()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))],
-                    ["content", "words"],
+                    [part.column("doc_id").take(pc.list_parent_indices(numbers)), pc.list_flatten(numbers),
+                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))],
+                    ["doc_id", "number", "words"],
                 )
 
-    return docs.select("doc_id", "text").join(numbers, "doc_id").select("text", "lines").mapInArrow(
-        run, "content long, words array<long>"
-    )
+    found = docs.select("doc_id", "text").join(numbers, "doc_id").select("doc_id", "text", "numbers").mapInArrow(
+        run, "doc_id long, number int, words array<long>")
+    return found.select(F.struct("doc_id", "number").alias("line"), "words")
+
+
+def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None) -> DataFrame:
+    """Pairs of lines (``later``, ``earlier``) that share a first word and may be similar.
+
+    Each task gets all ``entries`` of its words.  In a word's list, every line goes
+    back over the earlier lines, nearest first, until it has met ``partners``
+    possible ones, or all.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        word, doc, number, size, at, bits, bits2 = (table.column(c).to_numpy() for c in names)
+        order = np.lexsort((number, doc, word))
+        word, doc, number, size, at, bits, bits2 = (x[order] for x in (word, doc, number, size, at, bits, bits2))
+        new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]
+        earlier = np.arange(len(word)) - np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
+        met, back, active = np.zeros(len(word), np.int32), 0, np.arange(len(word))
+        while len(active):
+            back += 1
+            active = active[(earlier[active] >= back) & (met[active] < (partners or len(word)))]
+            other = active - back
+            total = size[active] + size[other]
+            least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
+            common = np.minimum(at[active], at[other]) + np.minimum(size[active] - at[active], size[other] - at[other])
+            differ = np.bitwise_count(bits[active] ^ bits[other]).astype(np.int64) + np.bitwise_count(bits2[active] ^ bits2[other])
+            hit = (np.minimum(common, np.minimum(size[active], size[other])) >= least) & (total - differ >= 2 * least)
+            met[active[hit]] += 1
+            if hit.any():
+                a, b = active[hit], other[hit]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[a], number[a], doc[b], number[b])], ["a", "an", "b", "bn"])
+
+    names = ["word", "doc_id", "number", "size", "at", "bits", "bits2"]
+    found = entries.select(*names).repartition("word").mapInArrow(run, "a long, an int, b long, bn int").distinct()
+    line = [F.struct(F.col(x).alias("doc_id"), F.col(f"{x}n").alias("number")) for x in "ab"]
+    return found.select(line[0].alias("later"), line[1].alias("earlier"))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``number`` (from 0) of every line that repeats an earlier one.
+    """``doc_id`` and ``number`` (from 0) of every line that is similar to an earlier one.
 
     Lines come in order of document and number; case, punctuation and the order
-    of words do not count, and lines without a word never repeat.  Every line
-    returned is similar to an earlier line, and no two other lines are
-    similar.  Lines with equal words are joined first.  Then each line meets its
-    neighbours and the first one among the lines that share a first word, which
-    settles large groups in time linear in their size; what stays is joined in full.
+    of words do not count, and lines without a word never repeat.  Lines with
+    equal words are joined first.  A line that is similar to one of the nearest
+    possible partners is settled, so large groups of copies take linear time;
+    the few that met enough partners, but no similar one, are compared with all.
 
     ``doc_id`` must be unique; rows without one are left out.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     ranks = word_ranks(docs)
     lines = stored(_prefixes(docs, ranks, threshold), "lines")
-    first = F.min(F.struct("doc_id", "number", "size", "prefix")).alias("line")
-    contents = stored(lines.groupBy("content").agg(first).select("content", "line.*"), "line-contents")
-    entries = contents.select("content", "doc_id", "number", "size", F.posexplode("prefix").alias("at", "word"))
-    own = F.struct("doc_id", "number", "content", "size", "at")
-    order = Window.partitionBy("word").orderBy("doc_id", "number")
-    entries = entries.select(
-        "word", own.alias("line"), F.lag(own).over(order).alias("before"), F.lead("at").over(order).alias("after"),
-        F.first(own).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
-    ).where("before is not null or after is not null")
-    entries = stored(entries, "shared-words")
-
-    def possible(a: str, b: str):
-        """Whether sizes and positions in order of rarity allow the threshold."""
-        size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-        rest = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
-        common = F.least(F.col(f"{a}.at"), F.col(f"{b}.at")) + rest
-        return (F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-6) & (
-            common * (1 + threshold) >= threshold * (size_a + size_b) - 1e-6)
+    first = F.min(F.struct("doc_id", "number", "size", "bits", "bits2", "prefix")).alias("line")
+    contents = lines.groupBy("content").agg(first).select("line.*")
+    entries = contents.select("doc_id", "number", "size", "bits", "bits2", F.posexplode("prefix").alias("at", "word"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """``content`` of the lines in ``later`` whose pair is similar."""
-        pairs = stored(pairs.select(F.col("later.content").alias("a"), F.col("earlier.content").alias("b")).distinct(), "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-        wanted = contents.select("doc_id", "number", "content").join(wanted, "content")
+        """The later line of each similar pair."""
+        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
         words = stored(_line_words(docs, wanted, ranks), "line-words")
-        both = pairs.join(words.toDF("a", "_a"), "a").join(words.toDF("b", "_b"), "b")
+        both = pairs.join(words.toDF("later", "_a"), "later").join(words.toDF("earlier", "_b"), "earlier")
         common = F.size(F.array_intersect("_a", "_b"))
-        return both.where(common >= threshold * (F.size("_a") + F.size("_b") - common) - 1e-6).select(F.col("a").alias("content")).distinct()
-
-    near = entries.where("before is not null")
-    near = near.select(F.col("line").alias("later"), F.col("before").alias("earlier")).union(near.select("line", "first"))
-    repeats = stored(similar(near.where(possible("later", "earlier"))), "repeats")
-    left = entries.select("word", "line", F.col("line.content").alias("content")).join(repeats, "content", "left_anti")
-    later, earlier = left.select("word", F.col("line").alias("later")), left.select("word", F.col("line").alias("earlier"))
-    pairs = later.join(earlier, "word").where(
-        (F.struct("earlier.doc_id", "earlier.number") < F.struct("later.doc_id", "later.number")) & possible("later", "earlier"))
-    repeats = repeats.union(similar(pairs))
-    again = lines.select("content", "doc_id", "number").join(contents.select("content", F.struct("doc_id", "number").alias("_first")), "content")
-    copies = again.where(F.struct("doc_id", "number") != F.col("_first")).select("doc_id", "number")
-    return copies.union(again.join(repeats, "content", "left_semi").select("doc_id", "number")).distinct()
+        return both.where(common >= threshold * (F.size("_a") + F.size("_b") - common) - 1e-6).select("later").distinct()
+
+    pairs = stored(_possible_pairs(entries, threshold, FIRST_PARTNERS), "line-pairs")
+    repeats = stored(similar(pairs), "repeats")
+    unsettled = pairs.groupBy("later").count().where(F.col("count") >= FIRST_PARTNERS).join(repeats, "later", "left_anti")
+    unsettled = stored(unsettled.select("later.*"), "unsettled")
+    if not unsettled.isEmpty():
+        words = entries.join(unsettled, ["doc_id", "number"], "left_semi").select("word").distinct()
+        more = _possible_pairs(entries.join(words, "word", "left_semi"), threshold, None)
+        more = more.join(unsettled.select(F.struct("doc_id", "number").alias("later")), "later", "left_semi")
+        repeats = repeats.union(similar(stored(more, "line-pairs")))
+    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("_first"))
+    copies = lines.select("content", F.struct("doc_id", "number").alias("later")).join(firsts, "content")
+    again = copies.join(repeats.select(F.col("later").alias("_first"), F.lit(True).alias("_again")), "_first", "left")
+    return again.where((F.col("later") != F.col("_first")) | F.col("_again")).select("later.doc_id", "later.number").distinct()
 
 
 def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

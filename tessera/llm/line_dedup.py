@@ -52,7 +52,8 @@ def line_sets(lines: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     words, offsets, _ = word_hashes(lines)
     order = ranks[(words >> np.uint64(46)).astype(np.int64)] << np.uint64(_HASH_BITS) | words & np.uint64((1 << _HASH_BITS) - 1)
     owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(offsets))
-    both = np.unique(owner << np.uint64(_KEY_BITS) | order)
+    both = np.sort(owner << np.uint64(_KEY_BITS) | order)
+    both = both[np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]]
     starts = np.searchsorted(both, np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(_KEY_BITS))
     return (both & np.uint64((1 << _KEY_BITS) - 1)).astype(np.int64), starts
 
@@ -133,6 +134,7 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
             return
         table = pa.Table.from_batches(parts)
         word, doc, number, size, at, bits, bits2 = (table.column(c).to_numpy() for c in names)
+        bits, bits2 = bits.view(np.uint64), bits2.view(np.uint64)
         order = np.lexsort((number, doc, word))
         word, doc, number, size, at, bits, bits2 = (x[order] for x in (word, doc, number, size, at, bits, bits2))
         new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]

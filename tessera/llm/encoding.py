@@ -11,6 +11,7 @@ import base64
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _FINE = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 
-KNOWN_WORDS = 400_000
+#: Words an encoder remembers before it starts afresh.
+KNOWN_WORDS = 700_000
 
 
 def parse_ranks(data: bytes) -> list[bytes]:
@@ -134,6 +136,12 @@ class ByteBpe:
         return ragged_take(self.token_bytes, self.token_starts[ids], sizes), offsets_of(sizes)[offsets]
 
 
+@lru_cache(maxsize=1)
+def byte_bpe(ranks: bytes) -> ByteBpe:
+    """The coder of a rank file's content; a Python worker keeps it for its next tasks."""
+    return ByteBpe(parse_ranks(ranks))
+
+
 def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, its token ``ids`` and the ``decoded`` bytes of those ids, one row per document.
 
@@ -144,7 +152,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(parse_ranks(shared.value))
+        coder = byte_bpe(shared.value)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, offsets = coder.encode(part.column("text"))

@@ -33,7 +33,7 @@ _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _FINE = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 
 #: Words an encoder remembers before it starts afresh.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 300_000
 
 
 def parse_ranks(data: bytes) -> list[bytes]:

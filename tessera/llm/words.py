@@ -55,7 +55,7 @@ def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray,
     if len(both):  # a text ends in a word and the next begins with one
         bounds = np.sort(np.concatenate([bounds, both, both]))
     starts, stops = bounds[::2], bounds[1::2]
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     stems = mix((sums[np.minimum(stops, starts + stem)] - sums[starts]) * down[starts]) if stem else starts[:0]

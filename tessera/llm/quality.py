@@ -17,7 +17,11 @@ WINDOW = 8
 #: Frequent lines are sent to all tasks up to this many; beyond it they are joined by host.
 MAX_BROADCAST_LINES = 100_000
 _SPACE = " \t\n\x0b\x0c\r"
-_NONE = F.lit(0).cast("long")
+
+
+def _total(values: Column) -> Column:
+    """Sum of an array; null for a null array."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
 def _spaced(text: Column) -> Column:
@@ -80,7 +84,7 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     return found.select(
         *kept, "n_words", "word_chars", "n_symbols",
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.aggregate(covered, _NONE, lambda total, x: total + x), _NONE).alias("n_repeat_words"),
+        F.coalesce(_total(covered), F.lit(0).cast("long")).alias("n_repeat_words"),
         F.coalesce(F.array_min(h), "_whole").alias("signature"),
         F.transform(distinct, lambda x: F.struct(F.xxhash64(x).alias("hash"), _words_in(x).alias("words"))).alias("lines"),
     )
@@ -118,7 +122,7 @@ def judge(
         by_host = F.broadcast(by_host)
     removed = F.filter("lines", lambda x: F.array_contains(F.col("_often"), x["hash"]))
     judged = counts.join(by_host, "_host", "left").withColumn("_removed", F.coalesce(removed, F.filter("lines", lambda x: F.lit(False))))
-    lost = F.aggregate("_removed", _NONE, lambda total, x: total + x["words"])
+    lost = _total(F.col("_removed.words"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

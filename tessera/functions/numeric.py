@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-10 integer: optional sign, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Decimal number: ASCII digits with an optional fractional part.
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
 def is_int32_text(col: Column) -> Column:

@@ -8,29 +8,31 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 # Recommender settings (rank, iterations, penalty, seeds, split weight); a fixed seed makes fits repeatable.
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 ALS_SEED = 11
+ALS_BLOCKS = 10
 SPLIT_SEED = 11
 TRAIN_WEIGHT = 0.5
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
-            seed: int = ALS_SEED, num_blocks: int | None = None) -> ALSModel:
+            seed: int = ALS_SEED, num_blocks: int = ALS_BLOCKS) -> ALSModel:
     """Explicit-feedback ALS on ``user_id, movie_id, rating``.
 
     Predictions are unclamped dot products; ``NaN`` for a user or movie
     that has no factors.  User and movie factors are split into
-    ``num_blocks`` blocks each (default: the session's default
-    parallelism, at least 10), which sets how many tasks share each
-    half-iteration.
+    ``num_blocks`` blocks each, which sets how many tasks share each
+    half-iteration.  Starting factors are drawn per block, so the number is
+    fixed: a model does not change with the cluster.  Factors are not negative.
     """
-    blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="nan",
-              implicitPrefs=False, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)
+              implicitPrefs=False, nonnegative=True, numUserBlocks=num_blocks, numItemBlocks=num_blocks)
     return als.fit(train.select("user_id", "movie_id", "rating"))
 
 
@@ -67,6 +69,7 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, catalog: DataFrame, k:
     need = users.join(rated_known, "user_id", "left").select(
         "user_id", (F.lit(k + x) + F.coalesce("r", F.lit(0))).alias("need")
     )
+    checkpoint_root(need.sparkSession)
     need = need.withColumn("tier", F.ceil(F.log2(F.col("need"))).cast("int")).checkpoint()
     tiers = [r["tier"] for r in need.select("tier").distinct().collect()]
     parts = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 from tessera.operators import recommend as R
 from tessera.operators.classify import with_test_flag
 from tessera.operators.counting import top_k
@@ -409,6 +410,7 @@ def top_movie_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP
     """Each user's ``k`` best-predicted catalog movies they have not rated."""
     model, split = train_model(spark, tables_dir)
     rated = split.select("user_id", "movie_id")
+    checkpoint_root(spark)
     cat = catalog(spark, tables_dir).select("movie_id", "title").checkpoint()
     recs = R.recommend_unrated(model, rated, cat, k)
     return recs.join(cat, "movie_id", "left").select("user_id", "movie_id", "title", "prediction", "rec_rank")

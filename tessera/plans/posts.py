@@ -147,8 +147,8 @@ WHERE tag IS NOT NULL GROUP BY tag
 
 
 def post_tags(posts: DataFrame) -> DataFrame:
-    """Distinct ``(tag, id, actor_id)`` rows; tags folded to lower case."""
-    tags = F.array_distinct(F.transform(F.col("entities.hashtags"), lambda t: F.lower(t)))
+    """Distinct ``(tag, id, actor_id)`` rows; tags folded to lower case character by character."""
+    tags = F.array_distinct(F.transform(F.col("entities.hashtags"), lambda t: F.lower(F.translate(t, "İΣ", "iσ"))))
     return (
         posts.select("id", F.col("actor.id").alias("actor_id"), F.explode(tags).alias("tag"))
         .where(F.col("tag").isNotNull())

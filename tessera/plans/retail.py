@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 from tessera.functions.hashing import unit_hash
 from tessera.operators import baskets as B
 from tessera.operators.counting import top_k
@@ -22,11 +23,9 @@ TOP_CODES = 20
 TOP_RULES = 100
 # Countries need this many baskets before their itemsets are mined.
 MIN_COUNTRY_BASKETS = 1000
-# Share of invoices kept by the sampled itemset miner, its seed, and the
-# fewest baskets the sample may keep before the share is raised.
-SAMPLE_FRACTION = 0.1
+# Share of invoices kept by the sampled itemset miner, and its seed.
+SAMPLE_FRACTION = 0.5
 SAMPLE_SEED = 7
-MIN_SAMPLE_BASKETS = 1000
 QUANTILE_PROBS = [0.5, 0.9, 0.99]
 
 
@@ -250,6 +249,7 @@ def itemsets_by_country(spark: SparkSession, tables_dir: str,
     with the distributed FP-growth over its own baskets, so the support
     threshold is that country's own 2%.
     """
+    checkpoint_root(spark)
     lines = _lines(spark, tables_dir)
     baskets = (
         lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
@@ -286,38 +286,23 @@ def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_quantiles(sizes, "n_items", QUANTILE_PROBS)
 
 
-def sample_fraction(n_baskets: int, fraction: float = SAMPLE_FRACTION,
-                    min_baskets: int = MIN_SAMPLE_BASKETS) -> float:
-    """Share of invoices to sample: ``fraction``, raised so the sample keeps about ``min_baskets`` baskets."""
-    if n_baskets <= 0:
-        return 1.0
-    return min(1.0, max(fraction, min_baskets / n_baskets))
-
-
 def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
-                              seed: int = SAMPLE_SEED, min_baskets: int = MIN_SAMPLE_BASKETS) -> DataFrame:
+                              seed: int = SAMPLE_SEED) -> DataFrame:
     """Frequent itemsets estimated from a hash sample of invoices.
 
-    Invoices are kept when their key hash falls below the sampling share,
-    so the sample is repeatable and whole baskets are kept.  The share is
-    ``fraction`` unless that would leave fewer than ``min_baskets``
-    baskets: on a tiny sample a 2% threshold is a count of two or three,
-    which makes nearly every subset of the larger baskets frequent, so the
-    share is raised (up to the whole input).  ``freq_est`` scales the
-    sample count back up by the share; ``support`` is the sample share of
-    baskets.
+    Invoices are kept when their key hash falls below ``fraction``, so the
+    sample is repeatable, whole baskets are kept and the share is the same
+    for every table size.  ``freq_est`` scales the sample count back up by the
+    share; ``support`` is the sample share of baskets.
     """
     lines = _lines(spark, tables_dir)
-    n_all = lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()).select(
-        "invoice_no").distinct().count()
-    share = sample_fraction(n_all, fraction, min_baskets)
-    baskets = B.invoice_baskets(lines.where(unit_hash(seed, F.col("invoice_no")) < F.lit(share)))
+    baskets = B.invoice_baskets(lines.where(unit_hash(seed, F.col("invoice_no")) < F.lit(fraction))).persist()
     n = baskets.count()
     sets = B.frequent_itemsets(B.fit_itemsets(baskets))
     return sets.select(
         "items",
         F.col("freq").alias("sample_freq"),
-        F.round(F.col("freq") / F.lit(share)).cast("bigint").alias("freq_est"),
+        F.round(F.col("freq") / F.lit(fraction)).cast("bigint").alias("freq_est"),
         (F.col("freq") / F.lit(float(max(n, 1)))).alias("support"),
     )
 
@@ -370,10 +355,7 @@ def _itemsets_sql(max_k: int = SQL_MAX_ITEMSET_SIZE, by_country: bool = False, w
 
 ITEMSETS_BY_COUNTRY_SQL = _itemsets_sql(by_country=True) + "SELECT country, items, freq, freq / nb AS support FROM fi"
 
-_SHARE_SQL = (
-    f"(SELECT least(1.0, greatest({SAMPLE_FRACTION}::DOUBLE, {MIN_SAMPLE_BASKETS}::DOUBLE / count(DISTINCT invoice_no)))"
-    f" FROM {RETAIL_TABLE} WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL)"
-)
+_SHARE_SQL = f"{SAMPLE_FRACTION}::DOUBLE"
 _SAMPLE_SQL = (
     f"(('0x' || substr(md5('{SAMPLE_SEED}:' || invoice_no), 1, 8))::BIGINT / 4294967296.0) < {_SHARE_SQL}"
 )

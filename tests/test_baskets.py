@@ -84,10 +84,9 @@ def test_rule_order_is_confidence_then_antecedent_then_consequent(spark):
     assert got == [(["Z"], "A"), (["A"], "B"), (["A"], "C"), (["A", "C"], "B"), (["B"], "A")]
 
 
-def test_sample_share_keeps_enough_baskets():
-    from tessera.plans.retail import sample_fraction
+def test_sample_share_is_the_same_at_every_size(spark, sf_small, sf_mid):
+    from tessera.plans.retail import SAMPLE_FRACTION, sampled_frequent_itemsets
 
-    assert sample_fraction(1_000_000) == 0.1
-    assert abs(sample_fraction(1500) - 1000 / 1500) < 1e-12
-    assert sample_fraction(800) == 1.0
-    assert sample_fraction(0) == 1.0
+    for tables in (sf_small, sf_mid):
+        row = sampled_frequent_itemsets(spark, tables).orderBy("items").first()
+        assert row["freq_est"] == round(row["sample_freq"] / SAMPLE_FRACTION)

@@ -15,15 +15,15 @@ def _lines(spark, xs):
 
 def test_number_lines_validity_and_statistics(spark):
     # Made-up integer lines, some deliberately malformed.
-    lines = ["5 6 7 4", "2 1 3", "5 5 4", "9 0", "3 7 ", " 3 7", "3  7", "", "x7 2", "4.5", "1e3 1",
-             "2147483647 2147483647", "-10 -3 5", "2147483648", "+5 007"]
+    lines = ["8 15 2 6", "4 11 6", "20 20 7", "14 0", "3 7 ", " 3 7", "3  7", "", "x7 2", "4.5", "1e3 1",
+             "2147483647 2147483647", "-10 -3 5", "2147483648", "+5 007", "6\r", "6\n"]
     parsed = parse_number_lines(_lines(spark, lines))
     rows = {r["line"]: r for r in row_statistics(parsed.valid).collect()}
-    assert set(rows) == {"5 6 7 4", "2 1 3", "5 5 4", "9 0", "3 7 ", "2147483647 2147483647", "-10 -3 5", "+5 007"}
-    assert rows["5 6 7 4"]["total"] == 22 and rows["5 6 7 4"]["sum_mult5"] == 5
-    assert rows["2 1 3"]["sum_mult5"] == 0
-    assert rows["9 0"]["min_num"] == 0 and rows["9 0"]["sum_mult5"] == 0
-    assert rows["5 5 4"]["distinct_nums"] == [5, 4] and rows["5 5 4"]["sum_mult5"] == 10
+    assert set(rows) == {"8 15 2 6", "4 11 6", "20 20 7", "14 0", "3 7 ", "2147483647 2147483647", "-10 -3 5", "+5 007"}
+    assert rows["8 15 2 6"]["total"] == 31 and rows["8 15 2 6"]["sum_mult5"] == 15
+    assert rows["4 11 6"]["sum_mult5"] == 0
+    assert rows["14 0"]["min_num"] == 0 and rows["14 0"]["sum_mult5"] == 0
+    assert rows["20 20 7"]["distinct_nums"] == [20, 7] and rows["20 20 7"]["sum_mult5"] == 40
     assert rows["2147483647 2147483647"]["total"] == 4294967294
     assert rows["-10 -3 5"]["sum_mult5"] == -5 and rows["-10 -3 5"]["max_num"] == 5
     assert rows["+5 007"]["nums"] == [5, 7]

@@ -25,15 +25,15 @@ def test_csv_with_spaces_in_names_and_inferred_types(spark, sf_small, scratch_di
 
 def test_labelled_points_with_header_and_bad_lines(spark, scratch_dir):
     # Made-up measurement lines: a header, a short line and a non-numeric field.
-    text = ["pregnancy,glucose,a,b,c,d,e,age,diabet", "6,148,72,35,0,33.6,0.627,50,1",
-            "1,85,66,29,0,26.6,0.351,31,0", "1,85", "x,1,2,3,4,5,6,7,1", ""]
+    text = ["pregnancy,glucose,a,b,c,d,e,age,diabet", "4,117,68,31,90,30.2,0.418,37,1",
+            "2,93,61,24,0,25.4,0.266,28,0", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", "x,1,2,3,4,5,6,7,1", ""]
     path = os.path.join(scratch_dir, "points.csv")
     spark.createDataFrame([(t,) for t in text], "line string").coalesce(1).write.text(path)
-    parsed = parse_labeled_points(read_lines(spark, path))
+    parsed = parse_labeled_points(read_lines(spark, path), header=text[0])
     rows = sorted((r["label"], r["features"]) for r in parsed.valid.collect())
-    assert rows == [(0.0, [1.0, 85.0, 66.0, 29.0, 0.0, 26.6, 0.351, 31.0]),
-                    (1.0, [6.0, 148.0, 72.0, 35.0, 0.0, 33.6, 0.627, 50.0])]
-    assert sorted(r["line"] for r in parsed.rejected.collect()) == ["", "1,85", "x,1,2,3,4,5,6,7,1"]
+    assert rows == [(0.0, [2.0, 93.0, 61.0, 24.0, 0.0, 25.4, 0.266, 28.0]),
+                    (1.0, [4.0, 117.0, 68.0, 31.0, 90.0, 30.2, 0.418, 37.0])]
+    assert sorted(r["line"] for r in parsed.rejected.collect()) == ["", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", "x,1,2,3,4,5,6,7,1"]
     assert len(PATIENT_FEATURES) == 8
 
 

@@ -48,13 +48,13 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, catalog: DataFrame, k:
     ``catalog`` the ``movie_id`` values of the catalog.  Ties are broken by
     the smaller movie id.
 
-    Exact without scoring every user-movie pair: a user's best ``k``
+    Spark scores users against movies in blocks and keeps only the best of
+    each user, so all pairs are scored but never stored.  A user's best ``k``
     candidates are among their best ``k + x + r`` scored movies, where
     ``x`` counts factored movies missing from the catalog and ``r`` the
     user's own rated, factored catalog movies.  Users are grouped into
     tiers of that size rounded up to a power of two, and each tier asks the
-    model for that many recommendations, so the work stays proportional to
-    the ratings plus ``k`` per user.
+    model for that many recommendations.
     """
     items = model.itemFactors.select(F.col("id").alias("movie_id"))
     in_catalog = catalog.select("movie_id").distinct()

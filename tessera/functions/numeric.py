@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Decimal number: ASCII digits with an optional fractional part.
 DECIMAL_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
+# Number with an optional sign, fraction and exponent.
+NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_int32_text(col: Column) -> Column:
@@ -30,6 +32,12 @@ def is_decimal_text(col: Column) -> Column:
     return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
+def is_finite_text(col: Column) -> Column:
+    """True when ``col`` is a number, with sign, fraction and exponent as needed, within the range of a double."""
+    finite = F.abs(col.try_cast("double")) < F.lit(float("inf"))
+    return F.coalesce(col.rlike(NUMBER_PATTERN) & finite, F.lit(False))
+
+
 def row_sum(nums: Column) -> Column:
     """Sum of an integer array as a 64-bit value; 0 for an empty array."""
     return F.aggregate(nums, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))

@@ -130,7 +130,7 @@ def ingest_patient_records(spark: SparkSession, input: str, output: str) -> dict
 
 def post_analytics(spark: SparkSession, input: str, output: str, author_id: str, k: int = 25) -> dict:
     """The three post queries over JSON-lines posts, written as three tables."""
-    posts = read_posts_json(spark, input).persist(StorageLevel.MEMORY_AND_DISK)
+    posts = read_posts_json(spark, input).select("actor", "generator").persist(StorageLevel.MEMORY_AND_DISK)
     langs = posts.groupBy(F.col("actor.languages").alias("languages")).agg(F.count(F.lit(1)).alias("cnt"))
     _write(langs, f"{output}/language_counts")
     clients = top_k(client_counts(posts), k, [F.col("cnt").desc(), F.col("displayName").asc()], "client_rank")
@@ -157,9 +157,11 @@ def retail_basket_rules(spark: SparkSession, input: str, output: str, fmt: str =
     """Baskets, frequent itemsets (side table) and labelled rules in rank order."""
     lines = read_retail(spark, input, fmt)
     baskets = B.invoice_baskets(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    model = B.fit_itemsets(baskets, min_support, min_confidence)
+    model = B.fit_itemsets(baskets, min_support)
     _write(B.frequent_itemsets(model), f"{output}/itemsets")
-    rules = B.label_rules(B.association_rules(model), B.code_labels(lines))
+    itemsets = spark.read.parquet(f"{output}/itemsets")
+    named = lines.join(B.single_codes(itemsets), "stock_code", "left_semi")
+    rules = B.label_rules(B.association_rules(itemsets, min_confidence), B.code_labels(named))
     rules.orderBy(*B.rule_order()).write.mode("overwrite").parquet(f"{output}/rules")
     baskets.unpersist()
     return {"itemsets": spark.read.parquet(f"{output}/itemsets").count(),

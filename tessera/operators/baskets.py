@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default mining parameters: minimum support and minimum rule confidence.
@@ -28,14 +28,14 @@ def invoice_baskets(lines: DataFrame, invoice: str = "invoice_no", item: str = "
 
 
 def fit_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
-                 min_confidence: float = MIN_CONFIDENCE, num_partitions: int | None = None) -> FPGrowthModel:
+                 num_partitions: int | None = None) -> FPGrowthModel:
     """Fit parallel FP-growth on an ``items`` column of duplicate-free baskets.
 
     An itemset is frequent when it is in at least ``ceil(min_support * N)``
     baskets.  ``num_partitions`` controls the parallelism of the
     conditional FP-trees.
     """
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+    fp = FPGrowth(itemsCol="items", minSupport=min_support)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     return fp.fit(baskets.select("items"))
@@ -46,13 +46,59 @@ def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
-def association_rules(model: FPGrowthModel) -> DataFrame:
-    """``antecedent`` (sorted), ``consequent`` (one code) and ``confidence``."""
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.col("confidence").cast("double").alias("confidence"),
+def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules from frequent itemsets: ``antecedent`` (sorted), ``consequent`` (one code), ``confidence``, ``freq``.
+
+    Each code of an itemset is once the consequent of the others; the
+    others are a frequent itemset too, whose ``freq`` gives the confidence.
+    ``itemsets`` is read twice, so it should be stored, not mined on read.
+    """
+    whole = itemsets.where(F.size("items") >= 2).select("items", "freq", F.explode("items").alias("consequent"))
+    split = whole.select(
+        F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "freq"
+    )
+    alone = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_antecedent_freq"))
+    rules = split.join(alone, "antecedent").withColumn("confidence", F.col("freq") / F.col("_antecedent_freq"))
+    return rules.where(F.col("confidence") >= min_confidence).select("antecedent", "consequent", "confidence", "freq")
+
+
+def single_codes(itemsets: DataFrame, code: str = "stock_code") -> DataFrame:
+    """The codes that are frequent by themselves, with their ``freq``."""
+    return itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias(code), "freq")
+
+
+def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: int,
+                invoice: str = "invoice_no") -> DataFrame:
+    """The ``k`` codes that each basket's contents suggest most: ``stock_code``, ``confidence``, ``rec_rank``.
+
+    A rule applies to a basket with all its antecedent codes and without
+    its consequent; a code counts with its strongest rule, ties go to the
+    smaller code.  Baskets and antecedents meet on the antecedent's rarest
+    code only, and baskets with the same frequent codes are looked up once.
+    """
+    freq = single_codes(itemsets, "_code")
+    reduced = (
+        baskets.select(invoice, F.explode("items").alias("_code")).join(freq.select("_code"), "_code", "left_semi")
+        .groupBy(invoice).agg(F.array_sort(F.collect_set("_code")).alias("_items"))
+    )
+    by_antecedent = rules.groupBy("antecedent").agg(F.collect_list(F.struct("consequent", "confidence")).alias("_then"))
+    rarest = (
+        by_antecedent.select("antecedent", F.explode("antecedent").alias("_code")).join(freq, "_code")
+        .groupBy("antecedent").agg(F.min(F.struct("freq", "_code")).alias("_rarest"))
+        .select("antecedent", F.col("_rarest._code").alias("_code"))
+    )
+    keyed = by_antecedent.join(rarest, "antecedent")
+    contents = reduced.select("_items").distinct()
+    applying = (
+        contents.select("_items", F.explode("_items").alias("_code")).join(keyed, "_code")
+        .where(F.size(F.array_except("antecedent", "_items")) == 0)
+        .select("_items", F.inline("_then"))
+        .where(~F.array_contains("_items", F.col("consequent")))
+        .groupBy("_items", F.col("consequent").alias("stock_code")).agg(F.max("confidence").alias("confidence"))
     )
+    order = Window.partitionBy("_items").orderBy(F.col("confidence").desc(), F.col("stock_code").asc())
+    best = applying.withColumn("rec_rank", F.row_number().over(order)).where(F.col("rec_rank") <= k)
+    return reduced.join(best, "_items").select(invoice, "stock_code", "confidence", "rec_rank")
 
 
 def code_labels(lines: DataFrame, code: str = "stock_code", text: str = "description") -> DataFrame:

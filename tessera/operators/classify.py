@@ -19,6 +19,7 @@ ELASTIC_NET_REG = 0.1
 ELASTIC_NET_L1_RATIO = 0.5
 MAX_ITER = 100
 TOLERANCE = 1e-6
+MAX_LABELS = 2
 
 
 def with_test_flag(df: DataFrame, keys: Sequence[str], seed: int = SPLIT_SEED,
@@ -45,14 +46,19 @@ def label_index_table(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_indexed_label(df: DataFrame, label: str, index: DataFrame, out: str = "label") -> DataFrame:
-    """Add the frequency index of each row's label value as ``out``.
+    """Add the frequency index of each row's label value as ``out``; NULL stays NULL.
 
-    The index table has one row per distinct label value; adaptive query
-    execution sees its actual size at run time and broadcasts it when it is
-    small, without a hint that would hold for any size.
+    The classifiers are binomial, so the index holds two values at most and
+    becomes an expression: no row is shuffled by its label.  More label
+    values are an error.
     """
-    mapping = index.select(label, F.col("label_index").alias(out))
-    return df.join(mapping, label, "left")
+    values = index.where(F.col(label).isNotNull()).select(label, "label_index").limit(MAX_LABELS + 1).collect()
+    if len(values) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} values")
+    mapped = F.lit(None).cast("double")
+    for value, number in values:
+        mapped = F.when(F.col(label) == F.lit(value), F.lit(number)).otherwise(mapped)
+    return df.withColumn(out, mapped)
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:

@@ -5,21 +5,25 @@ Two merge styles are provided:
 * ``latest_ratings`` keeps the newest value per key together with the
   number of inputs seen.  The reduction is associative and commutative,
   so the final table does not depend on batch boundaries or order, and a
-  stored table can be kept as a base plus reduced per-batch deltas that
-  are folded together when read.
+  stored table can be kept as reduced parts that are folded together when
+  read.
 * ``insert_if_absent`` appends only rows whose key is not stored yet,
   which makes re-delivering a batch a no-op by construction.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tessera.session import path_exists
 
 RATING_KEYS = ["user_id", "movie_id"]
+# One row per stored part: the compaction it follows, the batch it came from (NULL for a base) and its folder.
+PARTS_SCHEMA = "version int, batch string, folder string"
 
 
 def latest_ratings(batch: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
@@ -30,14 +34,6 @@ def latest_ratings(batch: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataF
     return _reduce(batch.withColumn("n_seen", F.lit(1).cast("bigint")), keys)
 
 
-def merge_latest(table: DataFrame | None, batch: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
-    """Merge a batch of rating rows into a ``latest_ratings`` table."""
-    reduced = latest_ratings(batch, keys)
-    if table is None:
-        return reduced
-    return _reduce(table.unionByName(reduced), keys)
-
-
 def _reduce(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Newest ``(ts, rating)`` and summed ``n_seen`` per key, in two hash aggregates.
 
@@ -54,109 +50,79 @@ def _reduce(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def batch_fingerprint(batch: DataFrame) -> str:
-    """An order-independent identity of a batch's contents.
+def merge_batch_into_table(batch: DataFrame, table_path: str, batch_id: str,
+                           keys: Sequence[str] = RATING_KEYS) -> bool:
+    """Merge ``batch`` into the latest-rating table stored at ``table_path``.
 
-    Row count plus the sum of two independent 64-bit row hashes (summed as
-    decimals so they never overflow).  Used to recognise a batch that is
-    merged again.
+    The batch is reduced to one row per key and written as a part of its
+    own, so a merge costs the size of the batch, not of the table.  The part
+    counts once its row is in the list of parts, which is written last: a
+    merge that stopped early leaves the table as it was and can be run
+    again.  A ``batch_id`` merged before is skipped; two batches with equal
+    rows and different ids both count.  Returns whether the batch was new.
     """
-    cols = [F.col(c) for c in batch.columns]
-    row = batch.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
-    ).first()
-    return f"{row['n']}-{row['h1'] or 0}-{row['h2'] or 0}"
+    parts = _parts(batch.sparkSession, table_path)
+    if not parts.where(F.col("batch") == F.lit(batch_id)).isEmpty():
+        return False
+    _add_part(latest_ratings(batch, keys), table_path, _version(parts), batch_id)
+    return True
+
+
+def read_merged_table(spark: SparkSession, table_path: str, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
+    """The current table: the latest base and the parts merged since, reduced per key."""
+    parts = _parts(spark, table_path)
+    current = parts.where(F.col("version") == _version(parts)).select("folder").collect()
+    if not current:
+        raise ValueError(f"no merged table at {table_path}")
+    return _reduce(spark.read.parquet(*[f"{table_path}/{p['folder']}" for p in current]), keys)
 
 
-def merge_batch_into_table(batch: DataFrame, table_path: str, keys: Sequence[str] = RATING_KEYS,
-                           batch_id: str | None = None) -> str:
-    """Merge ``batch`` into the latest-rating table stored at ``table_path``.
+def compact_table(spark: SparkSession, table_path: str, keys: Sequence[str] = RATING_KEYS) -> int:
+    """Fold all current parts into one new base, so that later reads open fewer files.
 
-    The batch is reduced to one row per key and written as its own delta
-    folder, named by the batch's content fingerprint (or ``batch_id``), so
-    a merge costs the size of the batch, not of the table.  Writing the
-    same batch again overwrites an identical delta, and a batch already
-    folded into a compacted base is skipped, so a repeated batch, or a
-    merge re-run after a stop, never counts lines twice.  Returns the delta
-    folder.
+    A stop before the end leaves the old parts in force.  Merges and
+    compactions of one table are expected to run one at a time.  Returns the
+    number of the compaction.
     """
-    spark = batch.sparkSession
-    ident = "b" + (batch_id or batch_fingerprint(batch))
-    if ident in _folded(spark, table_path)[1]:
-        return f"{table_path}/deltas/batch={ident}"
-    latest_ratings(batch, keys).write.mode("overwrite").parquet(f"{table_path}/deltas/batch={ident}")
-    return f"{table_path}/deltas/batch={ident}"
-
-
-def read_merged_table(spark, table_path: str, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
-    """The current table: the compacted base plus every delta not folded into it, reduced per key."""
-    version, folded = _folded(spark, table_path)
-    parts = []
-    if version:
-        parts.append(spark.read.parquet(f"{table_path}/base/v={version}"))
-    try:
-        deltas = spark.read.parquet(f"{table_path}/deltas")
-        if folded:
-            deltas = deltas.where(~F.col("batch").isin(sorted(folded)))
-        parts.append(deltas.drop("batch"))
-    except AnalysisException:
-        pass
-    if not parts:
-        raise ValueError(f"no merged table at {table_path}")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return _reduce(merged, keys)
+    version = _version(_parts(spark, table_path)) + 1
+    _add_part(read_merged_table(spark, table_path, keys), table_path, version, None)
+    return version
 
 
-def compact_table(spark, table_path: str, keys: Sequence[str] = RATING_KEYS) -> int:
-    """Fold the base and all current deltas into a new base version.
+def _parts(spark: SparkSession, table_path: str) -> DataFrame:
+    path = f"{table_path}/parts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PARTS_SCHEMA)
+    return spark.read.schema(PARTS_SCHEMA).parquet(path)
 
-    The new base is written first and the log row naming it (with the
-    deltas it folds) is appended after, so a stop in between leaves the
-    old base and the deltas in force.  Merges and compactions of one table
-    are expected to run one at a time.  Returns the new version number.
-    """
-    version, folded = _folded(spark, table_path)
-    try:
-        present = [r["batch"] for r in spark.read.parquet(f"{table_path}/deltas").select("batch").distinct().collect()]
-    except AnalysisException:
-        present = []
-    merged = read_merged_table(spark, table_path, keys)
-    new = version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/base/v={new}")
-    spark.createDataFrame([(new, sorted(set(present) | folded))], "version int, batches array<string>").write.mode(
-        "append").parquet(f"{table_path}/_compacted")
-    return new
-
-
-def _folded(spark, table_path: str) -> tuple[int, set]:
-    """Latest compacted version and the delta names folded into it (0 and empty if none)."""
-    try:
-        log = spark.read.parquet(f"{table_path}/_compacted").orderBy(F.col("version").desc()).first()
-    except AnalysisException:
-        return 0, set()
-    return (log["version"], set(log["batches"])) if log else (0, set())
+
+def _version(parts: DataFrame) -> int:
+    return parts.agg(F.max("version")).first()[0] or 0
+
+
+def _add_part(rows: DataFrame, table_path: str, version: int, batch_id: str | None) -> None:
+    folder = f"data/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table_path}/{folder}")
+    entry = rows.sparkSession.createDataFrame([(version, batch_id, folder)], PARTS_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/parts")
 
 
 def insert_if_absent(batch: DataFrame, store_path: str, key: str = "id") -> int:
     """Append the rows of ``batch`` whose ``key`` is not in the store yet.
 
     Redelivered rows are identical, so one row per key is kept from the
-    batch.  An append is committed atomically by Spark's file committer and
-    rows already stored are filtered out, so merging the same batch twice,
-    or again after a failed run, changes nothing.  Returns the number of
-    rows appended.
+    batch.  Rows already stored are filtered out, so merging the same batch
+    twice, or again after a failed run, changes nothing.  The store's keys
+    are first cut down to those in the batch: the batch is the small side,
+    which Spark can broadcast, so the store is not shuffled.  Returns the
+    number of rows appended.
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates([key])
-    try:
-        stored = spark.read.parquet(store_path).select(key)
-        new = new.join(stored, key, "left_anti")
-    except AnalysisException:
-        pass
+    if path_exists(spark, store_path):
+        stored = spark.read.schema(batch.schema).parquet(store_path).select(key)
+        seen = stored.join(batch.select(key), key, "left_semi").distinct()
+        new = new.join(seen, key, "left_anti")
     new = new.select(*batch.columns).persist()
     n = new.count()
     if n:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
-
 # Recommender settings (rank, iterations, penalty, seeds, split weight); a fixed seed makes fits repeatable.
 RANK = 10
 MAX_ITER = 10
@@ -18,6 +18,10 @@ ALS_SEED = 11
 ALS_BLOCKS = 10
 SPLIT_SEED = 11
 TRAIN_WEIGHT = 0.5
+# Sizes of the blocks that recommendations are scored in, and the users of one matrix product.
+USERS_PER_BLOCK = 16384
+MOVIES_PER_BLOCK = 8192
+USERS_AT_ONCE = 1024
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
@@ -48,50 +52,51 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, catalog: DataFrame, k:
     ``catalog`` the ``movie_id`` values of the catalog.  Ties are broken by
     the smaller movie id.
 
-    Spark scores users against movies in blocks and keeps only the best of
-    each user, so all pairs are scored but never stored.  A user's best ``k``
-    candidates are among their best ``k + x + r`` scored movies, where
-    ``x`` counts factored movies missing from the catalog and ``r`` the
-    user's own rated, factored catalog movies.  Users are grouped into
-    tiers of that size rounded up to a power of two, and each tier asks the
-    model for that many recommendations.
+    Users and catalog movies are cut into blocks of bounded size.  Each
+    pair of blocks is one matrix product, which leaves ``k`` movies a user;
+    the blocks' winners are then ranked together.  Predictions that do not
+    make a block's ``k`` are never stored.
     """
-    items = model.itemFactors.select(F.col("id").alias("movie_id"))
-    in_catalog = catalog.select("movie_id").distinct()
-    x = items.join(in_catalog, "movie_id", "left_anti").count()
-    users = model.userFactors.select(F.col("id").alias("user_id"))
-    rated_known = (
-        rated.select("user_id", "movie_id").distinct()
-        .join(items, "movie_id", "left_semi")
-        .join(in_catalog, "movie_id", "left_semi")
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    )
-    need = users.join(rated_known, "user_id", "left").select(
-        "user_id", (F.lit(k + x) + F.coalesce("r", F.lit(0))).alias("need")
-    )
-    checkpoint_root(need.sparkSession)
-    need = need.withColumn("tier", F.ceil(F.log2(F.col("need"))).cast("int")).checkpoint()
-    tiers = [r["tier"] for r in need.select("tier").distinct().collect()]
-    parts = []
-    for t in sorted(tiers):
-        subset = need.where(F.col("tier") == t).select("user_id")
-        parts.append(model.recommendForUserSubset(subset, int(math.pow(2, t))))
-    if not parts:
-        return _empty_recommendations(model)
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("prediction")
-    )
-    cand = (
-        flat.join(in_catalog, "movie_id", "left_semi")
-        .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    )
+    movies = model.itemFactors.select(F.col("id").alias("movie_id"), "features").join(
+        catalog.select("movie_id").distinct(), "movie_id", "left_semi")
+    users = model.userFactors.select(F.col("id").alias("user_id"), "features")
+    movie_blocks = math.ceil(movies.count() / MOVIES_PER_BLOCK) or 1
+    user_blocks = math.ceil(users.count() / USERS_PER_BLOCK) or 1
+    movie_block = F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).cast("int").alias("movie_block")
+    known = rated.join(movies, "movie_id", "left_semi").groupBy("user_id", movie_block).agg(
+        F.collect_set("movie_id").alias("rated"))
+    left = users.select(
+        "*", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int").alias("user_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1))).alias("movie_block"),
+    ).join(known, ["user_id", "movie_block"], "left")
+    right = movies.select(
+        "*", movie_block, F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("user_block"))
+    best = left.groupBy("user_block", "movie_block").cogroup(right.groupBy("user_block", "movie_block")).applyInPandas(
+        lambda some_users, some_movies: _best_of_block(some_users, some_movies, k),
+        "user_id int, movie_id int, prediction float")
     order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
-    return cand.withColumn("rec_rank", F.row_number().over(order).cast("int")).where(F.col("rec_rank") <= k)
-
-
-def _empty_recommendations(model: ALSModel) -> DataFrame:
-    spark = model.userFactors.sparkSession
-    return spark.createDataFrame([], "user_id int, movie_id int, prediction float, rec_rank int")
+    return best.withColumn("rec_rank", F.row_number().over(order)).where(F.col("rec_rank") <= k)
+
+
+def _best_of_block(users: pd.DataFrame, movies: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best unrated movies of one block for each user of one block."""
+    found = [pd.DataFrame({"user_id": [], "movie_id": [], "prediction": []})]
+    if len(movies):
+        movies = movies.sort_values("movie_id")
+        ids, factors = movies["movie_id"].to_numpy(), np.stack(movies["features"]).astype("float64")
+        for start in range(0, len(users), USERS_AT_ONCE):
+            some = users.iloc[start:start + USERS_AT_ONCE]
+            scores = (np.stack(some["features"]).astype("float64") @ factors.T).astype("float32")
+            for row, seen in enumerate(some["rated"]):
+                if seen is not None:
+                    scores[row, np.searchsorted(ids, seen)] = -np.inf
+            last = min(k, len(ids)) - 1
+            least = -np.partition(-scores, last, axis=1)[:, last:last + 1]
+            row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+            order = np.lexsort((column, -scores[row, column], row))
+            row, column = row[order], column[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, column = row[kept], column[kept]
+            found.append(pd.DataFrame({"user_id": some["user_id"].to_numpy()[row], "movie_id": ids[column],
+                                       "prediction": scores[row, column]}))
+    return pd.concat(found[1:] or found)

@@ -8,10 +8,12 @@ added to the main ratings as a bag before the recommender is trained.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import fresh_work_dir
 from tessera.operators import recommend as R
 from tessera.operators.classify import with_test_flag
 from tessera.operators.counting import top_k
@@ -27,6 +29,10 @@ OWN_TABLE = "own_rating_lines"
 CATALOG_TABLE = "movie_lines"
 FIRST_ROWS = 20
 TOP_RECOMMENDATIONS = 10
+# Penalties tried by the search, and the share and seed of the training ratings it fits them on.
+PENALTIES = [0.01, 0.03, 0.1, 0.3]
+FITTING_WEIGHT = 0.8
+VALIDATION_SEED = 12
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 _RATINGS = rating_fields(RATING_TABLE)
@@ -410,7 +416,32 @@ def top_movie_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP
     """Each user's ``k`` best-predicted catalog movies they have not rated."""
     model, split = train_model(spark, tables_dir)
     rated = split.select("user_id", "movie_id")
-    checkpoint_root(spark)
-    cat = catalog(spark, tables_dir).select("movie_id", "title").checkpoint()
+    cat = catalog(spark, tables_dir).select("movie_id", "title")
     recs = R.recommend_unrated(model, rated, cat, k)
     return recs.join(cat, "movie_id", "left").select("user_id", "movie_id", "title", "prediction", "rec_rank")
+
+
+def recommender_penalty_search(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Choose the recommender's penalty on validation ratings and report the chosen model's hold-out error.
+
+    Part of the training half is set aside for validation; test ratings
+    play no part in the choice.  The best penalty (on a tie the greater) is
+    fitted again on the whole training half and that model is saved at
+    ``model_path``, or below the session's checkpoint folder.
+    """
+    split = split_ratings(spark, tables_dir)
+    train, test = split.where(~F.col("is_test")).drop("is_test"), split.where(F.col("is_test"))
+    parts = with_test_flag(train, ["user_id", "movie_id"], VALIDATION_SEED, FITTING_WEIGHT).persist()
+    rows = []
+    for penalty in PENALTIES:
+        model = R.fit_als(parts.where(~F.col("is_test")), reg=penalty)
+        row = rmse_with_drops(R.predict(model, parts.where(F.col("is_test")))).first()
+        rows.append((penalty, row["rmse"], row["n_scored"]))
+    parts.unpersist()
+    best = min(rows, key=lambda r: (math.inf if r[1] is None else r[1], -r[0]))[0]
+    model = R.fit_als(train, reg=best)
+    model.save(model_path or fresh_work_dir(spark, "recommender-model"))
+    error = rmse_with_drops(R.predict(model, test)).first()["rmse"]
+    return spark.createDataFrame(
+        [(*r, r[0] == best, error if r[0] == best else None) for r in rows],
+        "penalty double, validation_rmse double, n_scored bigint, is_best boolean, test_rmse double")

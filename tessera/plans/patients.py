@@ -14,7 +14,10 @@ from pyspark.storagelevel import StorageLevel
 
 from tessera.operators import classify as C
 from tessera.operators.metrics import correct_counts, curve_area
-from tessera.sources.lines import read_table
+from tessera.session import fresh_work_dir
+from tessera.sources.lines import read_lines, read_table
+from tessera.sources.parsers import parse_labeled_points
+from tessera.sources.tables import read_csv
 from tessera.sources.patients import PATIENT_FEATURES, PATIENT_ID, PATIENT_LABEL, split_complete_patients
 
 PATIENT_TABLE = "patients"
@@ -155,11 +158,16 @@ def model_frame(spark: SparkSession, tables_dir: str, indexed: bool = True) -> D
     return C.assemble(rows, PATIENT_FEATURES).select(PATIENT_ID, "features", "label", "is_test")
 
 
-def elastic_net_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elastic-net coefficients (original scale) and intercept fitted on all complete rows."""
+def elastic_net_coefficients(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Elastic-net coefficients (original scale) and intercept fitted on all complete rows.
+
+    The fitted model is saved at ``model_path``, or below the session's
+    checkpoint folder.
+    """
     data = model_frame(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = C.fit_elastic_net(data)
     data.unpersist()
+    model.save(model_path or fresh_work_dir(spark, "elastic-net-model"))
     return spark.createDataFrame(C.coefficient_rows(model, PATIENT_FEATURES, True), "term string, coefficient double")
 
 
@@ -186,6 +194,7 @@ def elastic_net_fit(spark: SparkSession, tables_dir: str):
 def patient_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and class of each test row under the elastic-net model."""
     model, data = elastic_net_fit(spark, tables_dir)
+    data.unpersist()
     scored = C.scored(model, data.where(F.col("is_test")))
     return scored.select(PATIENT_ID, "label", "margin", "probability", "prediction")
 
@@ -234,6 +243,50 @@ def patient_lbfgs_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def patient_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both classifiers fitted on the same training rows and scored on the same test rows.
+
+    The positive class is the rarer label value.
+    """
+    data = model_frame(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+    rows = []
+    for name, fit in (("elastic_net", C.fit_elastic_net), ("unpenalised", C.fit_unpenalised)):
+        scored = C.scored(fit(train), test).select("label", "margin", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+        counts = correct_counts(scored, "label", "prediction").first()
+        rows.append((name, counts["n_total"], counts["accuracy"],
+                     curve_area(scored, "margin", "label", "areaUnderROC", 0),
+                     curve_area(scored, "margin", "label", "areaUnderPR", 0)))
+        scored.unpersist()
+    data.unpersist()
+    return spark.createDataFrame(rows, "model string, n_test bigint, accuracy double, auc_roc double, auc_pr double")
+
+
+def load_measurements(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load a comma-separated export by its header, write it as a table and report its columns.
+
+    Types follow from the values: ``int``, ``bigint``, ``double`` or, for
+    all else, ``string``.  The files are then read again with the types
+    found, so text is kept as written.  ``n_missing`` counts empty fields.
+    """
+    found = [(name, kind if kind in ("int", "bigint", "double") else "double" if kind.startswith("decimal") else "string")
+             for name, kind in read_csv(spark, path).dtypes]
+    read_csv(spark, path, ", ".join(f"`{name}` {kind}" for name, kind in found)).toDF(
+        *[f"c{i}" for i in range(len(found))]).write.parquet(output)
+    missing = spark.read.parquet(output).agg(*[F.count_if(F.col(f"c{i}").isNull()) for i in range(len(found))]).first()
+    return spark.createDataFrame(
+        [(i + 1, name, kind, missing[i]) for i, (name, kind) in enumerate(found)],
+        "position int, column_name string, data_type string, n_missing bigint")
+
+
+def load_labeled_points(spark: SparkSession, path: str, output: str, header: str) -> DataFrame:
+    """Parse measurement lines into labelled points; both they and the quarantined lines are written."""
+    parsed = parse_labeled_points(read_lines(spark, path), len(PATIENT_FEATURES), header=header)
+    parsed.rejected.write.parquet(f"{output}/quarantine")
+    parsed.valid.write.parquet(f"{output}/points")
+    return spark.read.parquet(f"{output}/points")
+
+
 def binned_roc_area(spark: SparkSession, tables_dir: str, num_bins: int = DEFAULT_BINS) -> DataFrame:
     """ROC area of the elastic-net test scores over at most ``num_bins`` bins, beside the exact area."""
     model, data = elastic_net_fit(spark, tables_dir)

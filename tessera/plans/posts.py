@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import split_on_space
 from tessera.operators.counting import top_k
 from tessera.operators.sketches import approx_distinct
+from tessera.operators.sql import sql_on_view
 from tessera.plans.sqlparts import java_split
 from tessera.sources.lines import read_table
 from tessera.sources.posts import flatten_posts, posted_day
@@ -67,8 +68,8 @@ SELECT count(*)::BIGINT AS cnt FROM {POSTS_TABLE} WHERE actor.id = '{DEFAULT_AUT
 
 def posts_by_author(spark: SparkSession, tables_dir: str, author_id: str = DEFAULT_AUTHOR) -> DataFrame:
     """Exactly one row: the number of rows whose ``actor.id`` equals ``author_id``."""
-    posts = _posts(spark, tables_dir)
-    return posts.where(F.col("actor.id") == F.lit(author_id)).agg(F.count(F.lit(1)).alias("cnt"))
+    statement = "SELECT count(*) AS cnt FROM posts_by_author WHERE actor.id = :author"
+    return sql_on_view(_posts(spark, tables_dir), "posts_by_author", statement, author=author_id)
 
 
 POST_NESTED_FIELDS_SQL = f"""

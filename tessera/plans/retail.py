@@ -7,22 +7,27 @@ ordinary baskets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, fresh_work_dir
 from tessera.functions.hashing import unit_hash
 from tessera.operators import baskets as B
 from tessera.operators.counting import top_k
 from tessera.operators.sketches import approx_quantiles
+from tessera.operators.sql import sql_on_view
 from tessera.sources.lines import read_table
-from tessera.sources.retail import with_invoice_time
+from tessera.sources.retail import read_retail, with_invoice_time
 
 RETAIL_TABLE = "retail_lines"
 TOP_CODES = 20
 TOP_RULES = 100
+TOP_SUGGESTIONS = 10
 # Countries need this many baskets before their itemsets are mined.
 MIN_COUNTRY_BASKETS = 1000
+FILES_PER_COUNTRY = 16
 # Share of invoices kept by the sampled itemset miner, and its seed.
 SAMPLE_FRACTION = 0.5
 SAMPLE_SEED = 7
@@ -114,8 +119,7 @@ FROM c ORDER BY n_lines DESC, stock_code ASC LIMIT {TOP_CODES}
 def top_stock_codes(spark: SparkSession, tables_dir: str, k: int = TOP_CODES) -> DataFrame:
     """The ``k`` codes on the most lines, with invoices and label.
 
-    Line and invoice counts are hash aggregates per code; the ``k`` kept
-    codes then look up their label from the one-label-per-code table.
+    The ``k`` codes are found first; only their lines are then read for labels.
     """
     lines = _lines(spark, tables_dir)
     per_code = lines.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
@@ -123,8 +127,9 @@ def top_stock_codes(spark: SparkSession, tables_dir: str, k: int = TOP_CODES) ->
         F.count_distinct("invoice_no").alias("n_invoices"),
     )
     ranked = top_k(per_code, k, [F.col("n_lines").desc(), F.col("stock_code").asc()], "code_rank")
-    labels = B.code_labels(lines).select("stock_code", "label")
-    return ranked.join(labels, "stock_code", "left").select(
+    top = ranked.collect()
+    labels = B.code_labels(lines.where(F.col("stock_code").isin([r["stock_code"] for r in top])))
+    return spark.createDataFrame(top, ranked.schema).join(labels, "stock_code", "left").select(
         "stock_code", "label", "n_lines", "n_invoices", "code_rank"
     )
 
@@ -205,31 +210,36 @@ def description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_code.where(F.size("descriptions") >= 2)
 
 
+def mined_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every itemset of codes in at least 2% of the invoice baskets, mined once and stored.
+
+    The itemsets go to the session's checkpoint folder, so that all that is
+    derived from them reads them instead of mining again.
+    """
+    checkpoint_root(spark)
+    return B.frequent_itemsets(B.fit_itemsets(B.invoice_baskets(_lines(spark, tables_dir)))).checkpoint()
+
+
 def retail_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every itemset of codes in at least 2% of the invoice baskets."""
-    baskets = B.invoice_baskets(_lines(spark, tables_dir))
-    return B.frequent_itemsets(B.fit_itemsets(baskets))
+    return B.frequent_itemsets(B.fit_itemsets(B.invoice_baskets(_lines(spark, tables_dir))))
 
 
-def labelled_rules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Frequent itemsets and association rules with code labels attached."""
-    lines = _lines(spark, tables_dir)
-    model = B.fit_itemsets(B.invoice_baskets(lines))
-    rules = B.association_rules(model)
-    labels = B.code_labels(lines)
-    return B.frequent_itemsets(model), B.label_rules(rules, labels)
+def labelled_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rules with code labels attached; only codes that rules can name are labelled."""
+    itemsets = mined_itemsets(spark, tables_dir)
+    lines = _lines(spark, tables_dir).join(B.single_codes(itemsets), "stock_code", "left_semi")
+    return B.label_rules(B.association_rules(itemsets), B.code_labels(lines))
 
 
 def retail_basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled association rules in rank order (confidence, antecedent, consequent)."""
-    _, rules = labelled_rules(spark, tables_dir)
-    return rules.orderBy(*B.rule_order())
+    return labelled_rules(spark, tables_dir).orderBy(*B.rule_order())
 
 
 def labelled_association_rules_top(spark: SparkSession, tables_dir: str, k: int = TOP_RULES) -> DataFrame:
     """The ``k`` strongest rules with labels rendered as ``[a,b]`` text."""
-    _, rules = labelled_rules(spark, tables_dir)
-    ranked = top_k(rules, k, B.rule_order(), "rule_rank")
+    ranked = top_k(labelled_rules(spark, tables_dir), k, B.rule_order(), "rule_rank")
     return ranked.select(
         "rule_rank",
         F.concat(F.lit("["), F.array_join("antecedent_labels", ","), F.lit("]")).alias("antecedent_text"),
@@ -238,31 +248,96 @@ def labelled_association_rules_top(spark: SparkSession, tables_dir: str, k: int
     )
 
 
+def rule_lift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rules with support and lift, highest lift first.
+
+    Lift is the confidence over the share of baskets that hold the
+    consequent anyway, so rules driven only by a very common code sink.
+    """
+    itemsets = mined_itemsets(spark, tables_dir)
+    n_baskets = _lines(spark, tables_dir).where(F.col("stock_code").isNotNull()).agg(
+        F.count_distinct("invoice_no")).first()[0]
+    alone = B.single_codes(itemsets, "consequent").withColumnRenamed("freq", "_alone")
+    return B.association_rules(itemsets).join(alone, "consequent").select(
+        "antecedent", "consequent", (F.col("freq") / F.lit(n_baskets)).alias("support"), "confidence",
+        (F.col("confidence") / (F.col("_alone") / F.lit(n_baskets))).alias("lift"),
+    ).orderBy(F.col("lift").desc(), F.col("antecedent").asc(), F.col("consequent").asc())
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_SUGGESTIONS) -> DataFrame:
+    """For every invoice, the ``k`` codes outside its basket that the mined rules suggest most strongly."""
+    itemsets = mined_itemsets(spark, tables_dir)
+    rules = B.association_rules(itemsets).checkpoint()
+    return B.suggestions(B.invoice_baskets(_lines(spark, tables_dir)), itemsets, rules, k)
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {_TS_SQL}) AS DATE) AS month FROM {RETAIL_TABLE}
+           WHERE customer_id IS NOT NULL AND quantity > 0 AND {_TS_SQL} IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM p),
+n AS (SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, count(*)::BIGINT AS n
+      FROM c GROUP BY ALL)
+SELECT n.cohort_month, n.months_since, n.n, z.n, n.n / z.n FROM n JOIN n z
+ON z.cohort_month = n.cohort_month AND z.months_since = 0
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months.
+
+    Purchases are first reduced to one row per customer and month, so the
+    window over a customer holds one row per month at most.
+    """
+    purchases = with_invoice_time(_lines(spark, tables_dir).where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0)))
+    months = purchases.where(F.col("invoice_month").isNotNull()).select("customer_id", "invoice_month").distinct()
+    first = F.min("invoice_month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("invoice_month", "cohort_month").cast("int")
+    counts = months.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_customers") / F.col("cohort_size"))
+
+
+# Sales and refunds by country and month, over a view of invoice lines with their month.
+REVENUE_STATEMENT = """
+SELECT country, invoice_month, count(DISTINCT invoice_no) AS n_invoices,
+       coalesce(sum(CASE WHEN quantity > 0 THEN quantity * unit_price END), 0D) AS sales,
+       coalesce(-sum(CASE WHEN quantity < 0 THEN quantity * unit_price END), 0D) AS refunds
+FROM invoice_lines GROUP BY country, invoice_month
+"""
+
+
+def revenue_report(spark: SparkSession, path: str, statement: str = REVENUE_STATEMENT) -> DataFrame:
+    """Run a report's SQL over the shop's ``;``-separated export, loaded as the view ``invoice_lines``."""
+    return sql_on_view(with_invoice_time(read_retail(spark, path)), "invoice_lines", statement)
+
+
 def itemsets_by_country(spark: SparkSession, tables_dir: str,
                         min_baskets: int = MIN_COUNTRY_BASKETS) -> DataFrame:
     """Frequent itemsets mined separately within each large-enough country.
 
-    Baskets are keyed by ``(country, invoice)`` and written once to the
-    session's checkpoint folder, which cuts their lineage before the
-    repeated fits.  The list of countries with enough baskets is a small
-    aggregate (at most one row per ``min_baskets`` baskets); each is mined
-    with the distributed FP-growth over its own baskets, so the support
-    threshold is that country's own 2%.
+    Baskets are keyed by ``(country, invoice)`` and written once, in a
+    folder per country, so each fit reads its own country only.  The list of
+    countries with enough baskets is a small aggregate (at most one row per
+    ``min_baskets`` baskets); each is mined with the distributed FP-growth,
+    so the support threshold is that country's own 2%.
     """
-    checkpoint_root(spark)
     lines = _lines(spark, tables_dir)
-    baskets = (
-        lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+    folder = fresh_work_dir(spark, "country-baskets")
+    salt = F.pmod(F.xxhash64("invoice_no"), F.lit(FILES_PER_COUNTRY))
+    (
+        lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull() & F.col("country").isNotNull())
         .groupBy("country", "invoice_no")
         .agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
-    ).checkpoint()
+        .repartition("country", salt).write.partitionBy("country").parquet(folder)
+    )
+    baskets = spark.read.schema("invoice_no string, items array<string>, country string").parquet(folder)
     sizes = baskets.groupBy("country").agg(F.count(F.lit(1)).alias("n_baskets")).where(
         F.col("n_baskets") >= min_baskets
     )
-    parts = []
+    parts = [spark.createDataFrame([], "country string, items array<string>, freq bigint, support double")]
     for row in sizes.collect():
-        mine = baskets.where(F.col("country") == F.lit(row["country"]))
-        sets = B.frequent_itemsets(B.fit_itemsets(mine))
+        sets = B.frequent_itemsets(B.fit_itemsets(baskets.where(F.col("country") == F.lit(row["country"]))))
         parts.append(
             sets.select(
                 F.lit(row["country"]).alias("country"),
@@ -271,12 +346,7 @@ def itemsets_by_country(spark: SparkSession, tables_dir: str,
                 (F.col("freq") / F.lit(float(row["n_baskets"]))).alias("support"),
             )
         )
-    if not parts:
-        return spark.createDataFrame([], "country string, items array<string>, freq bigint, support double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,6 +460,19 @@ rules AS (
 
 RETAIL_BASKET_RULES_SQL = _RULES_SQL + "SELECT * FROM rules"
 
+RULE_LIFT_REPORT_SQL = _RULES_SQL + """
+SELECT r.antecedent, r.consequent, r.confidence * a.freq / a.nb AS support, r.confidence,
+       r.confidence / (y.freq / y.nb) AS lift
+FROM rules r JOIN fi a ON a.items = r.antecedent JOIN fi y ON y.items = [r.consequent]
+"""
+
+BASKET_RECOMMENDATIONS_SQL = _RULES_SQL + f"""
+SELECT invoice_no, consequent, max(confidence) AS confidence,
+       (row_number() OVER (PARTITION BY invoice_no ORDER BY max(confidence) DESC, consequent ASC))::INTEGER AS rec_rank
+FROM b JOIN rules r ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent)
+GROUP BY invoice_no, consequent QUALIFY rec_rank <= {TOP_SUGGESTIONS}
+"""
+
 LABELLED_ASSOCIATION_RULES_TOP_SQL = _RULES_SQL + f"""
 SELECT row_number() OVER (ORDER BY confidence DESC, antecedent ASC, consequent ASC)::INTEGER AS rule_rank,
        '[' || array_to_string(antecedent_labels, ',') || ']' AS antecedent_text,

@@ -8,10 +8,9 @@ returned DataFrame reads the sink, which equals the batch result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tessera.operators.merge import read_merged_table
 from tessera.session import fresh_work_dir
-from tessera.sources.retail import RETAIL_COLUMNS
 from tessera.streaming import jobs as S
 
 STREAM_CLIENT_COUNTS_SQL = """
@@ -27,12 +26,6 @@ FROM posts GROUP BY 1
 
 STREAM_POST_DEDUP_SQL = "SELECT DISTINCT * FROM posts"
 
-INGEST_RETAIL_CSV_SQL = """
-SELECT *, try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts,
-       CAST(date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE) AS invoice_month
-FROM retail_lines
-"""
-
 
 def _table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -85,16 +78,15 @@ def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid").drop(S.BATCH_COLUMN)
 
 
+def stream_rating_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's latest rating per movie maintained by a streaming job."""
+    out, ck = _dirs(spark, "stream_rating_latest")
+    S.stream_rating_latest(spark, _table(tables_dir, "rating_lines"), out, ck)
+    return read_merged_table(spark, out)
+
+
 def stream_invoice_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice baskets maintained by a streaming job."""
     out, ck = _dirs(spark, "stream_invoice_baskets")
     S.stream_invoice_baskets(spark, _table(tables_dir, "retail_lines"), out, ck)
     return S.read_keyed_updates(spark, out, ["invoice_no"])
-
-
-def ingest_retail_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice lines loaded with the declared schema into a month-partitioned table."""
-    out, ck = _dirs(spark, "ingest_retail_csv")
-    S.stream_retail_ingest(spark, _table(tables_dir, "retail_lines"), out, ck, fmt="parquet")
-    loaded = spark.read.parquet(out)
-    return loaded.select(*RETAIL_COLUMNS, "invoice_ts", F.col("invoice_month").cast("date"))

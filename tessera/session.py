@@ -1,4 +1,4 @@
-"""Session settings the jobs read: where to put intermediate tables."""
+"""Where jobs put intermediate tables, and whether a path exists."""
 
 from __future__ import annotations
 
@@ -29,6 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system its path names."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
+
+
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex}"

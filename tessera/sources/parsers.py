@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import is_decimal_text, is_int32_text, is_int64_text
+from tessera.functions.numeric import is_decimal_text, is_finite_text, is_int32_text, is_int64_text
 from tessera.functions.text import split_like_java, split_on_space
 from tessera.sources.lines import Parsed
 
@@ -150,13 +150,13 @@ def parse_labeled_points(lines: DataFrame, n_features: int = 8, sep: str = ",",
     """
     parts = F.split(F.col("line"), sep, -1)
     fields = F.slice(parts, 1, n_features + 1)
-    numeric = F.forall(fields, lambda x: F.trim(x).try_cast("double").isNotNull())
+    numeric = F.forall(fields, is_finite_text)
     ok = F.coalesce((F.size(parts) >= n_features + 1) & numeric, F.lit(False))
     parsed = lines.select("line", parts.alias("_p"), ok.alias("_ok"))
     if header is not None:
         parsed = parsed.where(~F.col("line").eqNullSafe(F.lit(header)))
     valid = parsed.where("_ok").select(
-        F.trim(F.get(F.col("_p"), n_features)).try_cast("double").alias("label"),
-        F.transform(F.slice("_p", 1, n_features), lambda x: F.trim(x).try_cast("double")).alias("features"),
+        F.get(F.col("_p"), n_features).try_cast("double").alias("label"),
+        F.transform(F.slice("_p", 1, n_features), lambda x: x.try_cast("double")).alias("features"),
     )
     return Parsed(valid, parsed.where(~F.col("_ok")).select("line"))

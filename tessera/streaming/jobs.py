@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import split_on_space
 from tessera.operators.baskets import invoice_baskets
+from tessera.operators.merge import merge_batch_into_table
 from tessera.sources.parsers import parse_rating_lines
 from tessera.sources.posts import POST_SCHEMA, posted_at
 from tessera.sources.retail import RETAIL_SCHEMA, with_invoice_time
@@ -224,3 +225,23 @@ def stream_retail_ingest(spark: SparkSession, source: str, out_path: str, checkp
         .trigger(availableNow=True).start()
     )
     return _run(q, await_end)
+
+
+def stream_rating_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet",
+                         max_files_per_trigger: int | None = None, await_end: bool = True) -> StreamingQuery:
+    """Keep each user's latest rating per movie up to date while rating lines arrive.
+
+    Every micro-batch is merged into the keyed table under its own number,
+    so one that runs again after a stop counts no line twice.  Use one
+    checkpoint for the life of a table, as it numbers the batches.
+    """
+    lines = stream_source(spark, source, fmt, LINE_SCHEMA, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch_into_table(parse_rating_lines(batch).valid, table_path, str(batch_id))
+
+    q = (
+        lines.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write).trigger(availableNow=True).start()
+    )
+    return _run(q, await_end)

@@ -61,11 +61,13 @@ PAIRS = [
     (movies.repeated_rating_lines, movies.REPEATED_RATING_LINES_SQL),
     (movies.ratings_latest, movies.RATINGS_UPSERT_LATEST_SQL),
     (movies.line_validation_summary, movies.LINE_VALIDATION_SUMMARY_SQL),
-    (streams.ingest_retail_csv, streams.INGEST_RETAIL_CSV_SQL),
+    (retail.rule_lift_report, retail.RULE_LIFT_REPORT_SQL),
+    (retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL),
     (streams.stream_word_frequency, text.WORD_FREQUENCY_SQL),
     (streams.stream_client_counts, streams.STREAM_CLIENT_COUNTS_SQL),
     (streams.stream_hourly_post_counts, streams.STREAM_HOURLY_POST_COUNTS_SQL),
     (streams.stream_post_dedup, streams.STREAM_POST_DEDUP_SQL),
     (streams.stream_rating_ingest, movies.INGEST_RATING_LINES_SQL),
+    (streams.stream_rating_latest, movies.RATINGS_UPSERT_LATEST_SQL),
     (streams.stream_invoice_baskets, retail.INVOICE_BASKETS_SQL),
 ]

@@ -57,9 +57,9 @@ def test_itemsets_match_brute_force(spark):
 
 def test_rules_confidence_and_labels(spark):
     lines = _retail(spark, ROWS)
-    model = B.fit_itemsets(B.invoice_baskets(lines), min_support=0.2, min_confidence=0.01)
+    model = B.fit_itemsets(B.invoice_baskets(lines), min_support=0.2)
     sets = {tuple(r["items"]): r["freq"] for r in B.frequent_itemsets(model).collect()}
-    rules = B.label_rules(B.association_rules(model), B.code_labels(lines)).collect()
+    rules = B.label_rules(B.association_rules(B.frequent_itemsets(model)), B.code_labels(lines)).collect()
     assert rules
     for r in rules:
         whole = tuple(sorted(r["antecedent"] + [r["consequent"]]))
@@ -90,3 +90,20 @@ def test_sample_share_is_the_same_at_every_size(spark, sf_small, sf_mid):
     for tables in (sf_small, sf_mid):
         row = sampled_frequent_itemsets(spark, tables).orderBy("items").first()
         assert row["freq_est"] == round(row["sample_freq"] / SAMPLE_FRACTION)
+
+
+def test_suggestions_match_brute_force(spark):
+    baskets = B.invoice_baskets(_retail(spark, ROWS))
+    itemsets = B.frequent_itemsets(B.fit_itemsets(baskets, min_support=0.2))
+    rules = B.association_rules(itemsets)
+    want = {}
+    for basket in baskets.collect():
+        for r in rules.collect():
+            if set(r["antecedent"]) <= set(basket["items"]) and r["consequent"] not in basket["items"]:
+                key = basket["invoice_no"], r["consequent"]
+                want[key] = max(want.get(key, 0), r["confidence"])
+    got = B.suggestions(baskets, itemsets, rules, 10).collect()
+    assert {(r["invoice_no"], r["stock_code"]): r["confidence"] for r in got} == want and want
+    best = B.suggestions(baskets, itemsets, rules, 1).collect()
+    for r in best:
+        assert (-r["confidence"], r["stock_code"]) == min((-c, code) for (n, code), c in want.items() if n == r["invoice_no"])

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tessera.operators import classify as C
@@ -65,9 +66,14 @@ def test_unpenalised_fit_reaches_the_optimum(spark, sf_mid):
         assert abs(coef[name] - value) <= max(0.01 * abs(value), 1e-4), name
 
 
-def test_elastic_net_coefficients_match_a_longer_fit(spark, sf_mid):
-    got = {r["term"]: r["coefficient"] for r in P.elastic_net_coefficients(spark, sf_mid).collect()}
+def test_elastic_net_coefficients_match_a_tighter_fit_and_are_saved(spark, sf_mid, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/model"
+    got = {r["term"]: r["coefficient"] for r in P.elastic_net_coefficients(spark, sf_mid, path).collect()}
+    saved = LogisticRegressionModel.load(path)
+    assert got == dict(C.coefficient_rows(saved, P.PATIENT_FEATURES, True))
     data = P.model_frame(spark, sf_mid)
+    assert "Exchange" not in data._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(C, "TOLERANCE", 1e-13)
     longer = C.fit_elastic_net(data, max_iter=1000)
     ref = dict(C.coefficient_rows(longer, P.PATIENT_FEATURES, True))
     for term, value in ref.items():

@@ -1,11 +1,14 @@
 """ALS fits, predictions and top-k recommendations on planted low-rank ratings."""
 
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as R
 from tessera.operators.metrics import rmse_with_drops
+from tessera.plans.movies import movie_recommender_rmse, split_ratings
+from tests.conftest import data_root
 
 
 def _planted(spark, n_users=60, n_items=80, seed=5):
@@ -60,3 +63,24 @@ def test_recommendations_match_brute_force_and_skip_rated(spark):
         cands = [(-float(np.float32(f @ vf[m])), m) for m in vf if m in cat and (u, m) not in rated]
         want = [m for _, m in sorted(cands)[:5]]
         assert [m for _, m in sorted(got.get(u, []))] == want
+
+
+def test_equal_predictions_at_the_last_place_go_to_smaller_ids(spark, monkeypatch):
+    class Factors:
+        userFactors = spark.createDataFrame([(1, [1.0]), (2, [0.0])], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(i, [float(i == 30)]) for i in range(40)], "id int, features array<float>")
+
+    monkeypatch.setattr(R, "MOVIES_PER_BLOCK", 7)
+    monkeypatch.setattr(R, "USERS_PER_BLOCK", 1)
+    rated = spark.createDataFrame([(1, 0), (2, 3), (2, 99)], "user_id int, movie_id int")
+    catalog = spark.range(1, 50).selectExpr("int(id) AS movie_id")
+    recs = R.recommend_unrated(Factors, rated, catalog, k=4).orderBy("user_id", "rec_rank").collect()
+    assert [(r["user_id"], r["movie_id"]) for r in recs] == [(1, m) for m in (30, 1, 2, 3)] + [(2, m) for m in (1, 2, 4, 5)]
+
+
+def test_own_settings_beat_the_training_mean(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    split = split_ratings(spark, tables)
+    mean = split.where(~F.col("is_test")).agg(F.avg("rating")).first()[0]
+    baseline = split.where("is_test").agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
+    assert movie_recommender_rmse(spark, tables).first()["rmse"] < baseline

@@ -1,7 +1,9 @@
 """Streaming jobs resume after a stop without losing or double-counting input."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.merge import merge_batch_into_table, read_merged_table
 from tessera.plans.text import word_counts_of
 from tessera.sources.lines import read_table
 from tessera.streaming import jobs as S
@@ -107,3 +109,26 @@ def test_post_dedup_writes_each_id_once_across_batches_and_restarts(spark, scrat
     S.stream_post_dedup(spark, src, out, ck, max_files_per_trigger=1)
     ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
     assert ids == ["1", "2", "3", "4"]
+
+
+def test_latest_ratings_count_no_line_twice_after_a_failed_batch(spark, scratch_dir, monkeypatch):
+    # Made-up rating lines; the same line comes in two files.
+    files = [["1::2::3::4", "bad"], ["1::2::3::4", "5::6::7.5::8"], ["1::2::1::3"]]
+    src, table, ck = f"{scratch_dir}/src", f"{scratch_dir}/table", f"{scratch_dir}/ck"
+    for lines in files:
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(src)
+    merged = []
+
+    def stops_after_merging(batch, path, batch_id):
+        merge_batch_into_table(batch, path, batch_id)
+        merged.append(batch_id)
+        if len(merged) == 2:
+            raise RuntimeError("stopped inside a batch")
+
+    monkeypatch.setattr(S, "merge_batch_into_table", stops_after_merging)
+    with pytest.raises(Exception, match="stopped inside a batch"):
+        S.stream_rating_latest(spark, src, table, ck, max_files_per_trigger=1)
+    S.stream_rating_latest(spark, src, table, ck, max_files_per_trigger=1)
+    assert merged == ["0", "1", "1", "2"]
+    got = {(r["user_id"], r["movie_id"]): (r["rating"], r["n_seen"]) for r in read_merged_table(spark, table).collect()}
+    assert got == {(1, 2): (3.0, 3), (5, 6): (7.5, 1)}

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_on_space
 from tessera.operators.counting import top_k
+from tessera.operators.influence import influence
 from tessera.operators.sketches import approx_distinct
 from tessera.operators.sql import sql_on_view
 from tessera.plans.sqlparts import java_split
+from tessera.session import checkpoint_root
 from tessera.sources.lines import read_table
 from tessera.sources.posts import flatten_posts, posted_day
 
@@ -305,3 +307,22 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("posts").alias("source"), F.explode(split_on_space(F.col("body"))).alias("token")
     )
     return text.unionByName(bodies).groupBy("source").agg(approx_distinct(F.col("token")).alias("tokens_est"))
+
+
+def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every account that posts or is mentioned, and how often others mention it.
+
+    Each post counts once, and so does a name repeated in it; mentions of
+    oneself do not count.
+    """
+    checkpoint_root(spark)
+    posts = _posts(spark, tables_dir).select(
+        "id", F.col("actor.preferredUsername").alias("source"), F.col("entities.mentions").alias("mentions")
+    ).dropDuplicates(["id"])
+    named = posts.select("source", F.explode(F.array_distinct("mentions")).alias("target"))
+    edges = named.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(
+        F.count(F.lit(1)).alias("weight")).checkpoint()
+    accounts = posts.select(F.col("source").alias("node")).union(named.select("target")).where("node IS NOT NULL").distinct()
+    mentioned = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("n_mentions"))
+    return influence(accounts, edges).join(mentioned, "node", "left").select(
+        F.col("node").alias("account"), "influence", F.coalesce("n_mentions", F.lit(0)).cast("bigint").alias("n_mentions"))

@@ -9,6 +9,7 @@ added to the main ratings as a bag before the recommender is trained.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,34 +340,21 @@ LINE_TABLES = [
 def line_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, valid and invalid lines and distinct invalid texts of every line input.
 
-    Line and valid counts are global aggregates (partial counts per task, no
-    shuffle of lines); only the invalid lines are shuffled, to count their
-    distinct texts.  The two figures per input are stacked and folded into
-    one row per input by a final aggregate.
+    Lines are grouped once per input, all valid ones together and the
+    others by their text, so the shuffle carries invalid lines only.
     """
     parts = []
     for name, kind in LINE_TABLES:
         flags = line_validity(read_table(spark, tables_dir, name), kind)
-        counts = flags.agg(
-            F.count(F.lit(1)).alias("n_lines"), F.count_if("ok").alias("n_valid"),
-            F.lit(None).cast("bigint").alias("n_distinct_invalid"),
-        )
-        distinct_bad = flags.where(~F.col("ok")).select("line").distinct().agg(
-            F.lit(None).cast("bigint").alias("n_lines"), F.lit(None).cast("bigint").alias("n_valid"),
-            F.count(F.lit(1)).alias("n_distinct_invalid"),
-        )
-        parts.append(counts.unionByName(distinct_bad).select(F.lit(name).alias("table_name"), "*"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    folded = stacked.groupBy("table_name").agg(
-        F.max("n_lines").alias("n_lines"), F.max("n_valid").alias("n_valid"),
-        F.max("n_distinct_invalid").alias("n_distinct_invalid"),
-    )
-    return folded.select(
-        "table_name", "n_lines", "n_valid", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"),
-        "n_distinct_invalid",
-    )
+        texts = flags.groupBy("ok", F.when(~F.col("ok"), F.col("line")).alias("bad")).agg(F.count(F.lit(1)).alias("n"))
+        valid = F.when(F.col("ok"), F.col("n")).otherwise(0)
+        parts.append(texts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_lines"),
+            F.coalesce(F.sum(valid), F.lit(0)).alias("n_valid"),
+            F.coalesce(F.sum(F.col("n") - valid), F.lit(0)).alias("n_invalid"),
+            F.count("bad").alias("n_distinct_invalid"),
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def train_model(spark: SparkSession, tables_dir: str):

@@ -8,7 +8,7 @@ every delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_on_space
@@ -149,11 +149,15 @@ WHERE tag IS NOT NULL GROUP BY tag
 """
 
 
+def folded_tags() -> Column:
+    """A post's distinct hashtags in lower case, character by character."""
+    return F.array_distinct(F.transform(F.col("entities.hashtags"), lambda t: F.lower(F.translate(t, "İΣ", "iσ"))))
+
+
 def post_tags(posts: DataFrame) -> DataFrame:
-    """Distinct ``(tag, id, actor_id)`` rows; tags folded to lower case character by character."""
-    tags = F.array_distinct(F.transform(F.col("entities.hashtags"), lambda t: F.lower(F.translate(t, "İΣ", "iσ"))))
+    """Distinct ``(tag, id, actor_id)`` rows with folded tags."""
     return (
-        posts.select("id", F.col("actor.id").alias("actor_id"), F.explode(tags).alias("tag"))
+        posts.select("id", F.col("actor.id").alias("actor_id"), F.explode(folded_tags()).alias("tag"))
         .where(F.col("tag").isNotNull())
         .distinct()
     )
@@ -254,18 +258,22 @@ def client_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+# Tasks that share the posts of one date when they are written by date.
+TASKS_PER_DATE = 16
+
+
 def ingest_posts(posts: DataFrame) -> DataFrame:
     """One flattened row per distinct post id, with ``posted_date`` (UTC) for partitioning.
 
     Redelivered copies are identical, so they share a posting date and
     de-duplicating on ``(posted_date, id)`` equals de-duplicating on ``id``.
-    Range-partitioning on that pair first satisfies the de-duplication's
-    clustering, so it adds no second shuffle, and leaves each task a
-    contiguous range of dates: a task writes files for few dates, a very
-    busy date is spread over several tasks.
+    Posts are dealt by date and a part of the id.  That satisfies the
+    de-duplication's clustering, so it adds no second shuffle; a date is
+    written by ``TASKS_PER_DATE`` tasks at most, however busy it is.
     """
-    dated = posts.withColumn("posted_date", posted_day())
-    unique = dated.repartitionByRange("posted_date", "id").dropDuplicates(["posted_date", "id"])
+    dated = posts.withColumn("posted_date", posted_day()).withColumn(
+        "_part", F.pmod(F.xxhash64("id"), F.lit(TASKS_PER_DATE)))
+    unique = dated.repartition("posted_date", "_part").dropDuplicates(["posted_date", "_part", "id"])
     return flatten_posts(unique, "posted_date")
 
 
@@ -282,17 +290,18 @@ HEAVY_SHARE = 0.01
 def approx_heavy_hashtags(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Hashtags on at least ``share`` of the distinct posts, with their post counts.
 
-    One pass over the posts feeds a partially aggregated count per
-    ``(tag, id)`` and then per tag, so the shuffle carries at most one row
-    per tag and post per task; the reported counts are exact, which is
-    within any error allowance.  The threshold uses the distinct post
-    count from the same scan's id aggregate.
+    Each post adds one row per tag and one without a tag, so a single pass
+    counts both the posts of each tag and all posts.  The counts are exact,
+    which is within any error allowance; one row per tag is stored.
     """
-    posts = _posts(spark, tables_dir)
-    tags = post_tags(posts)
-    n_posts = posts.select("id").distinct().count()
-    per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts_est"))
-    return per_tag.where(F.col("n_posts_est") >= F.lit(share * n_posts))
+    checkpoint_root(spark)
+    tags = F.filter(F.coalesce(folded_tags(), F.array().cast("array<string>")), lambda t: t.isNotNull())
+    uses = _posts(spark, tables_dir).select(
+        "id", F.explode(F.concat(F.array(F.lit(None).cast("string")), tags)).alias("tag")).distinct()
+    per_tag = uses.groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts_est")).checkpoint()
+    every = per_tag.where(F.col("tag").isNull()).first()
+    least = share * every["n_posts_est"] if every else 0.0
+    return per_tag.where(F.col("tag").isNotNull() & (F.col("n_posts_est") >= F.lit(least)))
 
 
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,8 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``n_words``; ``word_chars`` (code points in words); ``n_symbols`` (characters
     of ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal an earlier line);
     ``n_repeat_words`` (words in 8-word windows found twice or more in the text);
-    ``signature`` (the least window hash, mostly shared by near copies); ``lines``
-    (hash and number of words of each distinct line with a word).
+    ``_content`` (a hash of the whole text); ``lines`` (hash and number of words of
+    each distinct line with a word).
     """
     kept = [F.col(k) for k in keep]
     t, lines, h, s, p = (F.col(c) for c in ("_t", "_lines", "_h", "_s", "_p"))
@@ -68,7 +68,7 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.length(F.regexp_replace(t, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.filter(F.split("_raw", "\n"), lambda x: F.btrim(x, F.lit(_SPACE)) != "").alias("_lines"),
         F.transform(F.split(t, " "), lambda x: F.xxhash64(x)).alias("_h"),
-        F.xxhash64(t).alias("_whole"),
+        F.xxhash64("_raw").alias("_content"),
     )
     for size in (1, 2, 4):  # hashes of twice as many neighbouring words each time, up to WINDOW
         hashed = hashed.withColumn("_h", F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + size))))
@@ -85,7 +85,7 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         *kept, "n_words", "word_chars", "n_symbols",
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.coalesce(_total(covered), F.lit(0).cast("long")).alias("n_repeat_words"),
-        F.coalesce(F.array_min(h), "_whole").alias("signature"),
+        "_content",
         F.transform(distinct, lambda x: F.struct(F.xxhash64(x).alias("hash"), _words_in(x).alias("words"))).alias("lines"),
     )
 
@@ -93,11 +93,12 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 def frequent_lines(counts: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """Lines (``_host``, ``hash``) that more than a share of a host's documents contain.
 
-    Documents with the same signature count once, so a group of copies does
-    not make its own lines frequent.  A line needs ``min_documents`` in any case.
+    Documents with exactly the same text count once, among those with the line and
+    among all, so repeated copies do not make their own lines frequent.  A line
+    needs ``min_documents`` in any case.
     """
-    hosts = counts.groupBy("_host").agg(F.count(F.lit(1)).alias("_all"))
-    uses = counts.select("_host", "signature", F.explode("lines.hash").alias("hash")).distinct()
+    hosts = counts.select("_host", "_content").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_all"))
+    uses = counts.select("_host", "_content", F.explode("lines.hash").alias("hash")).distinct()
     often = uses.groupBy("_host", "hash").count().where(F.col("count") >= min_documents)
     return often.join(hosts, "_host").where(F.col("count") > max_share * F.col("_all")).select("_host", "hash")
 

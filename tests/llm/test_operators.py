@@ -115,6 +115,14 @@ def test_quality_counts_and_frequent_lines(spark, odd):
     assert len(cleaned) == 31 and not any(notice in r["text"] for r in cleaned)
 
 
+def test_lines_of_a_shared_template_are_frequent_and_those_of_exact_copies_are_not(spark):
+    template = prose(100, 120)
+    pages = [f"{template}\n{prose(seed, 6)}" for seed in range(200, 240)]
+    docs = documents(spark, pages + [prose(101, 60)] * 40 + [prose(seed, 60) for seed in range(300, 320)])
+    kept = {r["doc_id"] for r in quality.judge(docs).where("kept").collect()}
+    assert kept == set(range(40, 100))
+
+
 def test_language_is_found_and_texts_without_letters_are_not(spark):
     tokens = encoding.parse_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     texts = ["the house and the garden with a tree", "das haus und der garten mit einem baum"] * 20

@@ -55,7 +55,7 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     of ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal an earlier line);
     ``n_repeat_words`` (words in 8-word windows found twice or more in the text);
     ``_content`` (a hash of the whole text); ``lines`` (hash and number of words of
-    each distinct line with a word).
+    each line with a word).
     """
     kept = [F.col(k) for k in keep]
     t, lines, h, s, p = (F.col(c) for c in ("_t", "_lines", "_h", "_s", "_p"))
@@ -80,13 +80,13 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     repeats = F.filter(s, lambda x, i: _same_window(s, x, i))
     found = found.withColumn("_p", F.sort_array(F.transform(repeats, lambda x: x["at"])))
     covered = F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW)), F.lit(WINDOW)))
-    distinct = F.array_distinct(F.transform(lines, lambda x: F.lower(_spaced(x))))
+    plain = F.transform(lines, lambda x: F.lower(_spaced(x)))
     return found.select(
         *kept, "n_words", "word_chars", "n_symbols",
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.coalesce(_total(covered), F.lit(0).cast("long")).alias("n_repeat_words"),
         "_content",
-        F.transform(distinct, lambda x: F.struct(F.xxhash64(x).alias("hash"), _words_in(x).alias("words"))).alias("lines"),
+        F.transform(plain, lambda x: F.struct(F.xxhash64(x).alias("hash"), _words_in(x).alias("words"))).alias("lines"),
     )
 
 
@@ -98,7 +98,7 @@ def frequent_lines(counts: DataFrame, max_share: float, min_documents: int) -> D
     needs ``min_documents`` in any case.
     """
     hosts = counts.select("_host", "_content").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_all"))
-    uses = counts.select("_host", "_content", F.explode("lines.hash").alias("hash")).distinct()
+    uses = counts.select("_host", "_content", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
     often = uses.groupBy("_host", "hash").count().where(F.col("count") >= min_documents)
     return often.join(hosts, "_host").where(F.col("count") > max_share * F.col("_all")).select("_host", "hash")
 
@@ -112,7 +112,7 @@ def judge(
     ``base_failed``: under 20 words, or over 30% of them in repeated windows.
     ``removed_lines`` has the hashes of the document's lines that are frequent on
     its host.  ``kept`` is false if the base rules fail or if more than
-    ``max_removed`` of the words are in such lines.  Null hosts form one host.
+    ``max_removed`` of the words are in such lines, each counted as often as it stands there.  Null hosts form one host.
     Each repeated row gets its own result; an empty table stays empty.
     """
     hosted = docs.withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
@@ -128,7 +128,7 @@ def judge(
     return judged.select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (lost <= max_removed * F.col("n_words"))).alias("kept"),
-        F.col("_removed.hash").alias("removed_lines"),
+        F.array_distinct("_removed.hash").alias("removed_lines"),
     )
 
 

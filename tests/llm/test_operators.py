@@ -123,6 +123,17 @@ def test_lines_of_a_shared_template_are_frequent_and_those_of_exact_copies_are_n
     assert kept == set(range(40, 100))
 
 
+def test_every_occurrence_of_a_frequent_line_counts_as_lost(spark):
+    short = [prose(seed, 5) for seed in range(400, 410)]
+    own = [prose(seed, 3) for seed in range(410, 420)]
+    # Each short line stands three times, always between other lines, so few windows repeat.
+    order = [short[(i * step) % 10] for step in (1, 3, 7) for i in range(10)]
+    mixed = "\n".join(f"{line}\n{own[i // 3]}" if i % 3 == 0 else line for i, line in enumerate(order))
+    docs = documents(spark, [mixed] + ["\n".join([*short, prose(seed, 60)]) for seed in range(500, 530)])
+    row = quality.judge(docs).where("doc_id = 0").first()
+    assert not row["base_failed"] and len(row["removed_lines"]) == 10 and not row["kept"]
+
+
 def test_language_is_found_and_texts_without_letters_are_not(spark):
     tokens = encoding.parse_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     texts = ["the house and the garden with a tree", "das haus und der garten mit einem baum"] * 20

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import filled, text_slices
 from tessera.llm.counts import count_table
+from tessera.llm.tables import stored
 
 MAX_PIECE = 8
 #: Longer words are scored in parts of this many bytes.
@@ -179,20 +180,24 @@ def fit(
 ) -> LanguageModel:
     """Learn piece probabilities from the ``text`` and ``lang`` of rows where both are known.
 
-    The fit uses a sample, picked by the text's hash, of about ``max_documents``
-    rows.  ``smoothing`` pieces are added to each language in the proportions
+    Each language is learned from about ``max_documents`` distinct texts, picked by
+    their hash, or from all it has if they are fewer; copies count once, and rare
+    languages are learned from a table of any size.  ``smoothing`` pieces are added to each language in the proportions
     of all languages together.  With no usable row every text gets ``und``.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    hashes = rows.select("lang", F.xxhash64("text").alias("_hash")).distinct()
+    sizes = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     languages, table = sorted(sizes), PieceTable(tokens)
-    share = min(1.0, max_documents / max(1, sum(sizes.values())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     shape = (len(table.keys), len(languages))
     lengths = np.array([0] + [len(p) for p in table.pieces])
     start = np.where(lengths, np.exp2(-2.0 * lengths), 0)
     probs = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
     spark = labelled.sparkSession
+    limits = [(lang, int(min(1.0, max_documents / n) * (1 << 30))) for lang, n in sizes.items()]
+    limits = F.broadcast(spark.createDataFrame(limits, "lang string, _limit long"))
+    picked = rows.join(limits, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("_limit"))
+    sample = stored(picked.select("text", "lang").distinct(), "language-sample")
     for _ in range(iterations if languages else 0):
         shared = spark.sparkContext.broadcast((table, probs))
 

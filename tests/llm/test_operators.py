@@ -144,6 +144,18 @@ def test_language_is_found_and_texts_without_letters_are_not(spark):
     assert (got[0], got[1], got[2], got[3]) == ("en", "de", "und", "und") and got[4] in ("en", "de")
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    tokens = encoding.parse_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    rare = ["das haus und der garten mit einem baum", "der baum steht im garten und das haus ist alt"]
+    common = [f"the house and the garden with a tree {prose(seed, 4)}" for seed in range(600)]
+    known = documents(spark, common + rare).withColumn("lang", F.when(F.col("text").isin(rare), "de").otherwise("en"))
+    model = language.fit(known, tokens, max_documents=30)
+    asked = documents(spark, ["der baum und das haus", "the tree and the house"])
+    assert [r["lang_pred"] for r in language.identify(asked, model).orderBy("doc_id").collect()] == ["de", "en"]
+    copied = language.fit(known.union(known.where("lang = 'de'")), tokens, max_documents=30)
+    assert np.allclose(copied.probs, model.probs)
+
+
 def test_forward_sums_all_segmentations():
     import pyarrow as pa
 

@@ -107,7 +107,7 @@ def evidence(model: ToxicityModel, runs: list[tuple[int, int, float]], n_words:
 def _scored(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[list[tuple[int, int, float]], int]]:
     words, stems, offsets = _slots(texts)
     scores = word_scores(model, words, stems)
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    again = np.setdiff1d(np.flatnonzero(words[1:] == words[:-1]) + 1, offsets[:-1])  # a text's first word is new
     scores[again] = np.minimum(scores[again], 0)  # saying a word many times in a row is no passage
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         yield maximal_passages(scores[a:b]), b - a

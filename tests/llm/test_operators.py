@@ -192,6 +192,14 @@ def test_toxic_documents_score_higher(spark):
     assert min(got[i] for i in range(300, 400, 4)) > max(got[i] for i in range(300, 402) if i % 4 or i == 400)
 
 
+def test_a_text_scores_the_same_after_any_other(spark):
+    model = toxicity.ToxicityModel(np.repeat([[1.0], [99.0]], 1 << 19, axis=1), np.zeros((3, 1 << 16)))
+    docs = documents(spark, ["vilwort", "vilwort", "vilwort vilwort"]).coalesce(1)
+    rows = toxicity.score(docs, model).orderBy("doc_id").collect()
+    assert rows[0]["score"] == rows[1]["score"] and [len(r["passages"]) for r in rows[:2]] == [1, 1]
+    assert [p["end"] for p in rows[2]["passages"]] == [1]
+
+
 def test_nearest_vectors_reach_the_stated_recall(spark):
     draw = np.random.default_rng(9)
     data = draw.normal(size=(3000, 16)).astype("f4")

@@ -83,6 +83,14 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 4, 5, 6]
 
 
+def test_near_copies_are_found_among_many_texts_that_are_almost_as_similar(spark):
+    template = prose(700, 269).replace("\n", " ")
+    texts = [f"{template} {prose(seed, 31)}" for seed in range(1000, 1600)]
+    docs = documents(spark, [*texts, *(f"{text} end" for text in texts)])
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == {i: i % 600 for i in range(1200)}
+
+
 def test_line_removal_equals_brute_force(spark):
     draw = random.Random(6)
     lines = [prose(seed, draw.choice([1, 3, 12])) for seed in range(60)]

@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import encoding, language, line_dedup, near_duplicates, neighbours, packing, quality, toxicity
+from tessera.llm import (
+    decontamination, encoding, filter_audit, infilling, language, line_dedup, near_duplicates, neighbours, packing, quality, toxicity,
+)
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,3 +83,28 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = docs.select("doc_id", F.size(F.split("text", "\n")).alias("n_lines")).join(
         line_dedup.removed_lines(docs), "doc_id", "left")
     return found.select("doc_id", "n_lines", F.coalesce("removed", F.expr("cast(array() as array<int>)")).alias("removed"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language."""
+    docs, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return filter_audit.interactions(docs, filter_audit.failing_ids(docs), labels)
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    found = infilling.fill_in_middle(_documents(spark, sf_dir))
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of every document that lie in ten-word passages of benchmark items, and those items."""
+    found = decontamination.find_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items",
+    )

@@ -6,6 +6,7 @@ lower case; everything else separates words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -36,12 +37,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, stem: int = 0, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in text order, and where each text's words start (one more entry at the end).
 
     The third array has the hashes of the words' first ``stem`` bytes.
     """
-    lower = filled(pc.utf8_lower(texts.cast(pa.string())))
+    lower = filled(lower(texts.cast(pa.string())))
     ends = np.frombuffer(lower.buffers()[1], np.int32)[: len(lower) + 1].astype(np.int64)
     if not ends[-1]:
         return np.zeros(0, np.uint64), np.zeros(len(lower) + 1, np.int64), np.zeros(0, np.uint64)

@@ -14,7 +14,7 @@ Two merge styles are provided:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,10 @@ def latest_ratings(batch: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataF
 
     Newest means greatest ``ts``; at equal ``ts`` the greater rating wins.
     """
-    return _reduce(batch.withColumn("n_seen", F.lit(1).cast("bigint")), keys)
+    return newest_ratings(batch.withColumn("n_seen", F.lit(1).cast("bigint")), keys)
 
 
-def _reduce(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest_ratings(df: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
     """Newest ``(ts, rating)`` and summed ``n_seen`` per key, in two hash aggregates.
 
     First the greatest rating per ``(key, ts)``, then the value at the
@@ -51,10 +51,10 @@ def _reduce(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_batch_into_table(batch: DataFrame, table_path: str, batch_id: str,
-                           keys: Sequence[str] = RATING_KEYS) -> bool:
-    """Merge ``batch`` into the latest-rating table stored at ``table_path``.
+                           reduce: Callable[[DataFrame], DataFrame] = latest_ratings) -> bool:
+    """Merge ``batch`` into the keyed table stored at ``table_path``, by default one of latest ratings.
 
-    The batch is reduced to one row per key and written as a part of its
+    The batch is reduced to one row per key by ``reduce`` and written as a part of its
     own, so a merge costs the size of the batch, not of the table.  The part
     counts once its row is in the list of parts, which is written last: a
     merge that stopped early leaves the table as it was and can be run
@@ -64,20 +64,22 @@ def merge_batch_into_table(batch: DataFrame, table_path: str, batch_id: str,
     parts = _parts(batch.sparkSession, table_path)
     if not parts.where(F.col("batch") == F.lit(batch_id)).isEmpty():
         return False
-    _add_part(latest_ratings(batch, keys), table_path, _version(parts), batch_id)
+    _add_part(reduce(batch), table_path, _version(parts), batch_id)
     return True
 
 
-def read_merged_table(spark: SparkSession, table_path: str, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
-    """The current table: the latest base and the parts merged since, reduced per key."""
+def read_merged_table(spark: SparkSession, table_path: str,
+                      reduce: Callable[[DataFrame], DataFrame] = newest_ratings) -> DataFrame:
+    """The current table: the latest base and the parts merged since, reduced together by ``reduce``."""
     parts = _parts(spark, table_path)
     current = parts.where(F.col("version") == _version(parts)).select("folder").collect()
     if not current:
         raise ValueError(f"no merged table at {table_path}")
-    return _reduce(spark.read.parquet(*[f"{table_path}/{p['folder']}" for p in current]), keys)
+    return reduce(spark.read.parquet(*[f"{table_path}/{p['folder']}" for p in current]))
 
 
-def compact_table(spark: SparkSession, table_path: str, keys: Sequence[str] = RATING_KEYS) -> int:
+def compact_table(spark: SparkSession, table_path: str,
+                  reduce: Callable[[DataFrame], DataFrame] = newest_ratings) -> int:
     """Fold all current parts into one new base, so that later reads open fewer files.
 
     A stop before the end leaves the old parts in force.  Merges and
@@ -85,7 +87,7 @@ def compact_table(spark: SparkSession, table_path: str, keys: Sequence[str] = RA
     number of the compaction.
     """
     version = _version(_parts(spark, table_path)) + 1
-    _add_part(read_merged_table(spark, table_path, keys), table_path, version, None)
+    _add_part(read_merged_table(spark, table_path, reduce), table_path, version, None)
     return version
 
 

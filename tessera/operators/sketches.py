@@ -32,3 +32,26 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
         F.col("_v").alias(f"{col}_q"),
     )
+
+
+# Daily sketches have 2 ** 12 registers, for a relative error of about 2%, and take up to a few KB each.
+SKETCH_BITS = 12
+
+
+def daily_sketches(rows: DataFrame, day: str, value: str) -> DataFrame:
+    """One mergeable ``sketch`` of the distinct non-null values of each ``day``."""
+    return rows.where(F.col(day).isNotNull()).groupBy(F.col(day).alias("day")).agg(
+        F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"))
+
+
+def distinct_in_periods(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """``distinct_est`` for each of the ``periods`` (``last_day``, ``n_days``), from daily sketches alone.
+
+    A value that occurs on several days of a period counts once; a period without any gives 0.
+    """
+    periods = periods.select("last_day", "n_days").distinct()
+    days = periods.select("*", F.explode(F.sequence(F.date_sub("last_day", F.col("n_days") - 1), "last_day")).alias("day"))
+    merged = days.join(sketches, "day").groupBy("last_day", "n_days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("_est"))
+    return periods.join(merged, ["last_day", "n_days"], "left").select(
+        "last_day", "n_days", F.coalesce("_est", F.lit(0)).cast("bigint").alias("distinct_est"))

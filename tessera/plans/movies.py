@@ -20,6 +20,7 @@ from tessera.operators.classify import with_test_flag
 from tessera.operators.counting import top_k
 from tessera.operators.merge import latest_ratings
 from tessera.operators.metrics import rmse_with_drops
+from tessera.operators.similarity import similar_items
 from tessera.operators.sketches import approx_distinct
 from tessera.plans.sqlparts import catalog_fields, is_decimal, is_int32, is_int64, java_split, rating_fields
 from tessera.sources.lines import read_table
@@ -433,3 +434,19 @@ def recommender_penalty_search(spark: SparkSession, tables_dir: str, model_path:
     return spark.createDataFrame(
         [(*r, r[0] == best, error if r[0] == best else None) for r in rows],
         "penalty double, validation_rmse double, n_scored bigint, is_best boolean, test_rmse double")
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS (SELECT user_id, movie_id, arg_max(rating, struct_pack(ts, rating))::DOUBLE AS rating FROM {_RATINGS} GROUP BY 1, 2),
+n AS (SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM r GROUP BY 1),
+p AS (SELECT a.movie_id, b.movie_id AS other, sum(a.rating * b.rating) AS dot, count(*)::BIGINT AS n_common
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT p.movie_id, other AS similar_movie_id, dot / (x.norm * y.norm) AS similarity, n_common
+FROM p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = other WHERE x.norm > 0 AND y.norm > 0
+QUALIFY row_number() OVER (PARTITION BY p.movie_id ORDER BY round(dot / (x.norm * y.norm), 12) DESC, other) <= 10
+"""
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each movie the ten whose ratings by the same users are most alike."""
+    return similar_items(latest_ratings(main_ratings(spark, tables_dir)))

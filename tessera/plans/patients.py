@@ -8,14 +8,17 @@ patient land together and the split ignores partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tessera.operators import classify as C
 from tessera.operators.metrics import correct_counts, curve_area
+from tessera.operators.resampling import roc_area_limits
 from tessera.session import fresh_work_dir
-from tessera.sources.lines import read_lines, read_table
+from tessera.sources.lines import read_lines_below_header, read_table
 from tessera.sources.parsers import parse_labeled_points
 from tessera.sources.tables import read_csv
 from tessera.sources.patients import PATIENT_FEATURES, PATIENT_ID, PATIENT_LABEL, split_complete_patients
@@ -262,6 +265,27 @@ def patient_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, n_test bigint, accuracy double, auc_roc double, auc_pr double")
 
 
+def auc_confidence(spark: SparkSession, tables_dir: str, samples: int = 2000) -> DataFrame:
+    """ROC areas of both classifiers on the same test rows, each with 95% confidence limits.
+
+    The limits come from resampled patients, who bring all of their rows.  They
+    are null, like the area, if the test rows lack a class.
+    """
+    data = model_frame(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+    scored = {
+        name: C.scored(fit(train), test).select(F.lit(name).alias("model"), F.col(PATIENT_ID).alias("unit"), "label", F.col("margin").alias("score"))
+        for name, fit in (("elastic_net", C.fit_elastic_net), ("unpenalised", C.fit_unpenalised))
+    }
+    both = test.select("label").distinct().count() == 2
+    areas = [(name, curve_area(rows, "score", "label", "areaUnderROC", 0) if both else None) for name, rows in scored.items()]
+    limits = {r["model"]: r for r in roc_area_limits(reduce(DataFrame.unionByName, scored.values()), samples).collect()} if both else {}
+    data.unpersist()
+    rows = [(name, area, *((min(limits[name]["low"], area), max(limits[name]["high"], area)) if both else (None, None)))
+            for name, area in areas]
+    return spark.createDataFrame(rows, "model string, auc_roc double, auc_low double, auc_high double")
+
+
 def load_measurements(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Load a comma-separated export by its header, write it as a table and report its columns.
 
@@ -279,9 +303,9 @@ def load_measurements(spark: SparkSession, path: str, output: str) -> DataFrame:
         "position int, column_name string, data_type string, n_missing bigint")
 
 
-def load_labeled_points(spark: SparkSession, path: str, output: str, header: str) -> DataFrame:
-    """Parse measurement lines into labelled points; both they and the quarantined lines are written."""
-    parsed = parse_labeled_points(read_lines(spark, path), len(PATIENT_FEATURES), header=header)
+def load_labeled_points(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Parse the lines below each file's header into labelled points; both they and the quarantined lines are written."""
+    parsed = parse_labeled_points(read_lines_below_header(spark, path), len(PATIENT_FEATURES))
     parsed.rejected.write.parquet(f"{output}/quarantine")
     parsed.valid.write.parquet(f"{output}/points")
     return spark.read.parquet(f"{output}/points")

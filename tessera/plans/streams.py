@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.merge import read_merged_table
 from tessera.session import fresh_work_dir
+from tessera.streaming import closing
 from tessera.streaming import jobs as S
 
 STREAM_CLIENT_COUNTS_SQL = """
@@ -90,3 +91,21 @@ def stream_invoice_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream_invoice_baskets")
     S.stream_invoice_baskets(spark, _table(tables_dir, "retail_lines"), out, ck)
     return S.read_keyed_updates(spark, out, ["invoice_no"])
+
+
+_TIME = "try_strptime(invoice_date, '%m/%d/%Y %H:%M')"
+STREAM_CLOSED_INVOICES_SQL = f"""
+WITH l AS (SELECT invoice_no, stock_code, {_TIME} AS t FROM retail_lines
+           WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND {_TIME} IS NOT NULL),
+n AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY invoice_no ORDER BY t) >= INTERVAL 1 DAY, true) AS opens FROM l),
+b AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY invoice_no ORDER BY t) AS nr FROM n)
+SELECT invoice_no, min(t) AS first_ts, list_sort(list(DISTINCT stock_code)) AS items, count(DISTINCT stock_code)::INTEGER AS n_items
+FROM b GROUP BY invoice_no, nr HAVING max(t) + INTERVAL 1 DAY <= (SELECT max(t) FROM l)
+"""
+
+
+def stream_closed_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice's basket, written once by a streaming job after a day without lines."""
+    out, ck = _dirs(spark, "stream_closed_invoices")
+    closing.stream_closed_invoices(spark, _table(tables_dir, "retail_lines"), out, ck)
+    return closing.read_closed_invoices(spark, out)

@@ -36,6 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(folder)]
+
+
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex}"

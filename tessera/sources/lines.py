@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_lines_below_header(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` but the first of each file, as one ``line`` column.
+
+    Rows are numbered in the order in which their file is read, so a file's
+    header is the row with the least number in the part that begins at byte 0.
+    """
+    rows = spark.read.text(path).select(
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_row"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+    headers = rows.groupBy("_file").agg(F.min(F.when(F.col("_start") == 0, F.col("_row"))).alias("_row"))
+    return rows.join(headers, "_row", "left_anti").select("line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a line-oriented input as one ``line`` string column.
 

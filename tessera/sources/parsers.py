@@ -140,21 +140,17 @@ def line_validity(lines: DataFrame, kind: str) -> DataFrame:
     return _split(lines, sep).select("line", F.coalesce(rule(), F.lit(False)).alias("ok"))
 
 
-def parse_labeled_points(lines: DataFrame, n_features: int = 8, sep: str = ",", header: str | None = None) -> Parsed:
+def parse_labeled_points(lines: DataFrame, n_features: int = 8, sep: str = ",") -> Parsed:
     """Parse comma-separated numeric lines into ``label`` and ``features`` (array of doubles).
 
     Fields ``0 .. n_features-1`` are the features and the next field is the
-    label.  Lines equal to ``header``, the column-name line of each file, are
-    dropped.  All other lines with too few fields or a non-numeric field
-    are quarantined.
+    label.  Lines with too few fields or a non-numeric field are quarantined.
     """
     parts = F.split(F.col("line"), sep, -1)
     fields = F.slice(parts, 1, n_features + 1)
     numeric = F.forall(fields, is_finite_text)
     ok = F.coalesce((F.size(parts) >= n_features + 1) & numeric, F.lit(False))
     parsed = lines.select("line", parts.alias("_p"), ok.alias("_ok"))
-    if header is not None:
-        parsed = parsed.where(~F.col("line").eqNullSafe(F.lit(header)))
     valid = parsed.where("_ok").select(
         F.get(F.col("_p"), n_features).try_cast("double").alias("label"),
         F.transform(F.slice("_p", 1, n_features), lambda x: x.try_cast("double")).alias("features"),

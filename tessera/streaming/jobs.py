@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import split_on_space
+from tessera.session import child_names, path_exists
 from tessera.operators.baskets import invoice_baskets
-from tessera.operators.merge import merge_batch_into_table
+from tessera.operators.merge import compact_table, merge_batch_into_table
 from tessera.sources.parsers import parse_rating_lines
 from tessera.sources.posts import POST_SCHEMA, posted_at
 from tessera.sources.retail import RETAIL_SCHEMA, with_invoice_time
 
 LINE_SCHEMA = "line string"
 BATCH_COLUMN = "batch_id"
+# A keyed sink folds its batches into one base after every so many; readers of the sink's folder skip names with an underscore.
+BATCHES_PER_BASE = 50
+BASES = "_bases"
+# Tasks that share the lines of one month when they are written by month.
+TASKS_PER_MONTH = 16
 
 
 def stream_source(spark: SparkSession, path: str, fmt: str, schema: str,
@@ -66,14 +72,18 @@ def _run(query: StreamingQuery, await_end: bool) -> StreamingQuery:
     return query
 
 
-def _keyed_updates(df: DataFrame, out_path: str, checkpoint: str, await_end: bool) -> StreamingQuery:
+def _keyed_updates(df: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str, await_end: bool) -> StreamingQuery:
     """Write changed keys of a streaming aggregate, one folder per micro-batch.
 
     Update mode emits only the keys whose value changed in the batch; each
     batch overwrites ``batch_id=<n>``, so a replayed batch is idempotent.
+    From time to time the latest rows of all keys are written as a new base,
+    so a read opens one base and a bounded number of batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
+        if (batch_id + 1) % BATCHES_PER_BASE == 0:
+            compact_keyed_updates(batch.sparkSession, out_path, keys, batch_id)
 
     q = (
         df.writeStream.outputMode("update")
@@ -85,9 +95,30 @@ def _keyed_updates(df: DataFrame, out_path: str, checkpoint: str, await_end: boo
     return _run(q, await_end)
 
 
-def read_keyed_updates(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a keyed-updates sink: each key's row from its latest batch."""
+def compact_keyed_updates(spark: SparkSession, out_path: str, keys: Sequence[str], through: int) -> None:
+    """Write the table after batch ``through`` as a base of its own; batches up to it are no longer read.
+
+    A base counts once Spark has marked it as complete, so a stop before that changes nothing.
+    """
+    latest = read_keyed_updates(spark, out_path, keys, through)
+    latest.write.mode("overwrite").parquet(f"{out_path}/{BASES}/{through}")
+
+
+def _last_base(spark: SparkSession, out_path: str, before: int | None) -> int | None:
+    """The number of the last complete base, below ``before`` if that is given."""
+    numbers = sorted((int(n) for n in child_names(spark, f"{out_path}/{BASES}") if before is None or int(n) < before), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{out_path}/{BASES}/{n}/_SUCCESS")), None)
+
+
+def read_keyed_updates(spark: SparkSession, out_path: str, keys: Sequence[str], through: int | None = None) -> DataFrame:
+    """The current table of a keyed-updates sink, or that after batch ``through``: each key's row from its latest batch."""
     deltas = spark.read.parquet(out_path)
+    base = _last_base(spark, out_path, through)
+    if through is not None:
+        deltas = deltas.where(F.col(BATCH_COLUMN) <= through)
+    if base is not None:
+        folded = spark.read.parquet(f"{out_path}/{BASES}/{base}").withColumn(BATCH_COLUMN, F.lit(base))
+        deltas = deltas.where(F.col(BATCH_COLUMN) > base).unionByName(folded)
     values = [c for c in deltas.columns if c not in keys and c != BATCH_COLUMN]
     latest = deltas.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
@@ -102,7 +133,7 @@ def stream_word_counts(spark: SparkSession, source: str, out_path: str, checkpoi
     counts = lines.select(F.explode(split_on_space(F.col("line"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    return _keyed_updates(counts, out_path, checkpoint, await_end)
+    return _keyed_updates(counts, ["word"], out_path, checkpoint, await_end)
 
 
 def stream_client_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, fmt: str = "parquet",
@@ -111,7 +142,7 @@ def stream_client_counts(spark: SparkSession, source: str, out_path: str, checkp
     posts = stream_source(spark, source, fmt, POST_SCHEMA, max_files_per_trigger)
     name = F.col("generator.displayName")
     counts = posts.where(name.isNotNull()).groupBy(name.alias("displayName")).agg(F.count(F.lit(1)).alias("cnt"))
-    return _keyed_updates(counts, out_path, checkpoint, await_end)
+    return _keyed_updates(counts, ["displayName"], out_path, checkpoint, await_end)
 
 
 def stream_hourly_post_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
@@ -122,7 +153,7 @@ def stream_hourly_post_counts(spark: SparkSession, source: str, out_path: str, c
     counts = posts.groupBy(F.window(posted_at(), "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    return _keyed_updates(counts, out_path, checkpoint, await_end)
+    return _keyed_updates(counts, ["window_start"], out_path, checkpoint, await_end)
 
 
 def stream_hourly_post_counts_watermarked(spark: SparkSession, source: str, out_path: str, checkpoint: str,
@@ -205,7 +236,7 @@ def stream_invoice_baskets(spark: SparkSession, source: str, out_path: str, chec
     emitted again, and the sink keeps the latest version per invoice.
     """
     lines = stream_source(spark, source, fmt, RETAIL_SCHEMA, max_files_per_trigger)
-    return _keyed_updates(invoice_baskets(lines), out_path, checkpoint, await_end)
+    return _keyed_updates(invoice_baskets(lines), ["invoice_no"], out_path, checkpoint, await_end)
 
 
 def stream_retail_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str, fmt: str = "csv",
@@ -215,11 +246,13 @@ def stream_retail_ingest(spark: SparkSession, source: str, out_path: str, checkp
     Source progress lives in the checkpoint and the file sink's commit log
     lists exactly the committed files, so a load stopped at any point and
     started again neither loses nor doubles rows.  Rows whose date does not
-    parse get a NULL ``invoice_month`` partition.
+    parse get a NULL ``invoice_month`` partition.  The lines of a month are
+    dealt to ``TASKS_PER_MONTH`` tasks at most, which bounds its files per micro-batch.
     """
-    lines = stream_source(spark, source, fmt, RETAIL_SCHEMA, max_files_per_trigger)
+    lines = with_invoice_time(stream_source(spark, source, fmt, RETAIL_SCHEMA, max_files_per_trigger))
+    dealt = lines.repartition("invoice_month", F.pmod(F.xxhash64("invoice_no", "stock_code"), F.lit(TASKS_PER_MONTH)))
     q = (
-        with_invoice_time(lines).writeStream.outputMode("append").format("parquet")
+        dealt.writeStream.outputMode("append").format("parquet")
         .partitionBy("invoice_month")
         .option("path", out_path).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
@@ -239,6 +272,8 @@ def stream_rating_latest(spark: SparkSession, source: str, table_path: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batch_into_table(parse_rating_lines(batch).valid, table_path, str(batch_id))
+        if (batch_id + 1) % BATCHES_PER_BASE == 0:
+            compact_table(batch.sparkSession, table_path)
 
     q = (
         lines.writeStream.option("checkpointLocation", checkpoint)

@@ -1,6 +1,6 @@
 """The (plan function, reference SQL) pairs the oracle tests compare."""
 
-from tessera.plans import heroes, movies, numbers, patients, posts, retail, streams, text
+from tessera.plans import accounts, customers, heroes, movies, numbers, patients, posts, retail, streams, text
 
 PAIRS = [
     (text.word_frequency, text.WORD_FREQUENCY_SQL),
@@ -70,4 +70,10 @@ PAIRS = [
     (streams.stream_rating_ingest, movies.INGEST_RATING_LINES_SQL),
     (streams.stream_rating_latest, movies.RATINGS_UPSERT_LATEST_SQL),
     (streams.stream_invoice_baskets, retail.INVOICE_BASKETS_SQL),
+    (streams.stream_closed_invoices, streams.STREAM_CLOSED_INVOICES_SQL),
+    (movies.similar_movies, movies.SIMILAR_MOVIES_SQL),
+    (customers.refund_matching, customers.REFUND_MATCHING_SQL),
+    (customers.revenue_cube, customers.REVENUE_CUBE_SQL),
+    (customers.description_history, customers.DESCRIPTION_HISTORY_SQL),
+    (accounts.mention_triangles, accounts.MENTION_TRIANGLES_SQL),
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sql import sql_on_view
 from tessera.plans.posts import posts_by_author
-from tessera.sources.lines import read_lines, read_table
+from tessera.sources.lines import read_lines_below_header, read_table
 from tessera.sources.parsers import parse_labeled_points
 from tessera.sources.patients import PATIENT_FEATURES
 from tessera.sources.tables import read_csv, read_json
@@ -24,16 +24,19 @@ def test_csv_with_spaces_in_names_and_inferred_types(spark, sf_small, scratch_di
 
 
 def test_labelled_points_with_header_and_bad_lines(spark, scratch_dir):
-    # Made-up measurement lines: a header, a short line and a non-numeric field.
+    # Made-up measurement lines: a header, a short line, a non-numeric field, and a second line like the header.
     text = ["pregnancy,glucose,a,b,c,d,e,age,diabet", "4,117,68,31,90,30.2,0.418,37,1",
-            "2,93,61,24,0,25.4,0.266,28,0", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", "x,1,2,3,4,5,6,7,1", ""]
+            "2,93,61,24,0,25.4,0.266,28,0", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", "x,1,2,3,4,5,6,7,1", "",
+            "pregnancy,glucose,a,b,c,d,e,age,diabet"]
     path = os.path.join(scratch_dir, "points.csv")
-    spark.createDataFrame([(t,) for t in text], "line string").coalesce(1).write.text(path)
-    parsed = parse_labeled_points(read_lines(spark, path), header=text[0])
+    for lines in (text, text[:1]):
+        spark.createDataFrame([(t,) for t in lines], "line string").coalesce(1).write.mode("append").text(path)
+    parsed = parse_labeled_points(read_lines_below_header(spark, path))
     rows = sorted((r["label"], r["features"]) for r in parsed.valid.collect())
     assert rows == [(0.0, [2.0, 93.0, 61.0, 24.0, 0.0, 25.4, 0.266, 28.0]),
                     (1.0, [4.0, 117.0, 68.0, 31.0, 90.0, 30.2, 0.418, 37.0])]
-    assert sorted(r["line"] for r in parsed.rejected.collect()) == ["", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", "x,1,2,3,4,5,6,7,1"]
+    assert sorted(r["line"] for r in parsed.rejected.collect()) == [
+        "", "2,93", "NA,NA,NA,NA,NA,NA,NA,NA,NA", text[0], "x,1,2,3,4,5,6,7,1"]
     assert len(PATIENT_FEATURES) == 8
 
 

@@ -132,3 +132,23 @@ def test_latest_ratings_count_no_line_twice_after_a_failed_batch(spark, scratch_
     assert merged == ["0", "1", "1", "2"]
     got = {(r["user_id"], r["movie_id"]): (r["rating"], r["n_seen"]) for r in read_merged_table(spark, table).collect()}
     assert got == {(1, 2): (3.0, 3), (5, 6): (7.5, 1)}
+
+
+def test_keyed_sinks_fold_old_batches_into_a_base(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "BATCHES_PER_BASE", 2)
+    source, out, checkpoint = (f"{scratch_dir}/{name}" for name in ("in", "out", "checkpoint"))
+    for lines in (["a b"], ["a"], ["c a"], ["b"], ["d"]):
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(source)
+        S.stream_word_counts(spark, source, out, checkpoint)
+    assert sorted(S.child_names(spark, f"{out}/{S.BASES}")) == ["1", "3"]
+    assert {r["word"]: r["cnt"] for r in S.read_keyed_updates(spark, out, ["word"]).collect()} == {"a": 3, "b": 2, "c": 1, "d": 1}
+
+
+def test_a_month_gets_a_bounded_number_of_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "TASKS_PER_MONTH", 2)
+    # Made-up shop lines of two months in many small files.
+    rows = [(str(i), "A", None, 1, f"{1 + i % 2}/3/2022 9:00", 1.0, 1, "x") for i in range(60)]
+    spark.createDataFrame(rows, S.RETAIL_SCHEMA).repartition(12).write.parquet(f"{scratch_dir}/in")
+    S.stream_retail_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", fmt="parquet")
+    table = spark.read.parquet(f"{scratch_dir}/out")
+    assert table.count() == 60 and len(table.inputFiles()) <= 4

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import filled, text_slices
+from tessera.llm.batches import filled, offsets_of, ragged_take, text_slices
 from tessera.llm.counts import count_table
 from tessera.llm.tables import stored
 from tessera.llm.words import mix, word_hashes
@@ -25,7 +25,16 @@ from tessera.llm.words import mix, word_hashes
 CELLS = 1 << 18
 #: A line meets at most so many possible partners in the lists of one word before some are compared in full.
 FIRST_PARTNERS = 3
+#: The lines of a more frequent word are dealt into blocks of about this many, and each pair of blocks forms a list.
+BLOCK = 1 << 17
+#: Lines whose words are sorted at once, and lines that a task remembers to send copies only once.
+LINES_AT_ONCE, KNOWN_LINES = 1 << 20, 1 << 20
 _HASH_BITS, _KEY_BITS = 32, 42
+#: An entry is a list's number above these bits and the word's place in its line below; the last place stands for all further ones.
+_PLACE_BITS = 16
+_LAST_PLACE = (1 << _PLACE_BITS) - 1
+#: Lines that are compared word by word are marked in this many bits.
+_MARK_BITS = 25
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -49,20 +58,45 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
 def line_sets(lines: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words of each line as numbers in order of rarity, and where each line's words start."""
-    words, offsets, _ = word_hashes(lines)
-    order = ranks[(words >> np.uint64(46)).astype(np.int64)] << np.uint64(_HASH_BITS) | words & np.uint64((1 << _HASH_BITS) - 1)
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(offsets))
-    both = np.sort(owner << np.uint64(_KEY_BITS) | order)
-    both = both[np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]]
-    starts = np.searchsorted(both, np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(_KEY_BITS))
-    return (both & np.uint64((1 << _KEY_BITS) - 1)).astype(np.int64), starts
+    parts = []
+    for start in range(0, len(lines), LINES_AT_ONCE):
+        some = lines[start : start + LINES_AT_ONCE]
+        words, offsets, _ = word_hashes(some)
+        order = ranks[(words >> np.uint64(46)).astype(np.int64)] << np.uint64(_HASH_BITS) | words & np.uint64((1 << _HASH_BITS) - 1)
+        owner = np.repeat(np.arange(len(some), dtype=np.uint64), np.diff(offsets))
+        both = np.sort(owner << np.uint64(_KEY_BITS) | order)
+        both = both[np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]]
+        starts = np.searchsorted(both, np.arange(len(some) + 1, dtype=np.uint64) << np.uint64(_KEY_BITS))
+        parts.append(((both & np.uint64((1 << _KEY_BITS) - 1)).astype(np.int64), np.diff(starts)))
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
+    return np.concatenate([words for words, _ in parts]), offsets_of(np.concatenate([sizes for _, sizes in parts]))
+
+
+def list_entries(words: np.ndarray, places: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that each word's line stands in, with the word's place, and their number for each word.
+
+    ``lines`` has a number for each word's line.  A word's rarity class says how often it can occur.
+    """
+    blocks = np.maximum(np.ceil(np.exp2((words >> _HASH_BITS) / 20) / BLOCK), 1).astype(np.int64)
+    own = (mix(lines.astype(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
+    at = np.repeat(np.arange(len(words)), blocks)
+    other = np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    pair = (np.minimum(own[at], other) << 32) + np.maximum(own[at], other)
+    lists = mix(mix(words[at].astype(np.uint64)) + pair.astype(np.uint64)) >> np.uint64(_PLACE_BITS)
+    return (lists << np.uint64(_PLACE_BITS) | np.minimum(places, _LAST_PLACE)[at].astype(np.uint64)).view(np.int64), blocks
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
-    """Each line with a word: ``line`` (document and number), ``content`` (a hash of its words), size, bitmap and first words."""
+    """Each line with a word: ``doc_id``, ``number``, ``content`` (a hash of its words), ``size``, bitmap and ``entries``.
+
+    The entries are those of its first words.  A task gives them only for lines whose words it has not met in an
+    earlier line, so copies are few in the lists.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, tuple[int, int]] = {}
         for batch in batches:
             for part in text_slices(batch, "text"):
                 lines, firsts = _lines(part.column("text"))
@@ -72,58 +106,83 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
                 if not len(full):
                     continue
                 owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))[full]
-                number = full - firsts[owner]
-                sizes = sizes[full]
-                content = np.add.reduceat(mix(words.astype(np.uint64)), starts[full])
-                length = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-                ends = np.cumsum(length)
-                take = np.repeat(starts[full] - (ends - length), length) + np.arange(ends[-1])
-                place = mix(words.astype(np.uint64))
-                bit = np.uint64(1) << (place & np.uint64(63))
-                upper = place & np.uint64(64) > 0
-                bits = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts[full]) for half in (upper, ~upper)]
-                prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[take]))
+                number, sizes, starts = full - firsts[owner], sizes[full], starts[full]
+                doc = part.column("doc_id").to_numpy()[owner]
+                mixed = mix(words.astype(np.uint64))
+                content = mix(np.add.reduceat(mixed, starts)).view(np.int64)
+                new = np.zeros(len(full), bool)
+                for i, line in enumerate(zip(content.tolist(), doc.tolist(), number.tolist())):
+                    before = known.get(line[0])
+                    if before is None or line[1:] < before:
+                        known[line[0]], new[i] = line[1:], True
+                if len(known) > KNOWN_LINES:
+                    known = {}
+                length = np.where(new, sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, 0)
+                first = ragged_take(words, starts, length)
+                place = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
+                line = (mix(doc.astype(np.uint64)) + number.astype(np.uint64)).repeat(length)
+                entries, lists = list_entries(first, place, line)
+                ends = offsets_of(lists)[offsets_of(length)]
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), starts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                     pa.array(mix(content).view(np.int64)), pa.array(sizes.astype(np.int32)),
-                     *(pa.array(b.view(np.int64)) for b in bits), prefix],
-                    ["doc_id", "number", "content", "size", "bits", "bits2", "prefix"],
+                    [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(content), pa.array(sizes.astype(np.int32)),
+                     pa.array(bits.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(entries))],
+                    ["doc_id", "number", "content", "size", "bits", "entries"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, number int, content long, size int, bits long, bits2 long, prefix array<long>"
-    )
+        run, "doc_id long, number int, content long, size int, bits long, entries array<long>")
+
+
+def _marks(doc: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The bit, counted from 1, that marks each line."""
+    return (mix(mix(doc.astype(np.uint64)) + number.astype(np.uint64)) >> np.uint64(64 - _MARK_BITS)).astype(np.int64) + 1
 
 
 def _line_words(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``line`` and ``words`` of the ``wanted`` lines (a struct of ``doc_id`` and ``number``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    numbers = wanted.groupBy("line.doc_id").agg(F.collect_list("line.number").alias("numbers"))
+    """``line`` and ``words`` of the ``wanted`` lines (a struct of ``doc_id`` and ``number``), and of a few others.
+
+    The tasks that read the texts know the wanted lines from a bitmap of fixed size, so no text is shuffled.
+    Lines that share a bit with a wanted one come along.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, number = (batch.column(c).to_numpy() for c in ("doc_id", "number"))
+            yield pa.RecordBatch.from_arrays([pa.array(_marks(doc, number))], ["mark"])
+
+    marked = wanted.select("line.*").mapInArrow(mark, "mark long").groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    bitmap = np.zeros(1 << _MARK_BITS - 3, np.uint8)
+    for row in marked.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, bitmap))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, bitmap = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                numbers = part.column("numbers")
-                texts = [
-                    split[n] for text, own in zip(part.column("text").to_pylist(), numbers.to_pylist())
-                    for split in [text.split("\n")] for n in own
-                ]
-                words, starts = line_sets(pa.array(texts, pa.string()), shared.value)
+                lines, firsts = _lines(part.column("text"))
+                owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+                doc, number = part.column("doc_id").to_numpy()[owner], np.arange(len(owner)) - firsts[owner]
+                bit = _marks(doc, number) - 1
+                chosen = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                words, starts = line_sets(lines.take(pa.array(chosen)), ranks)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pc.list_parent_indices(numbers)), pc.list_flatten(numbers),
+                    [pa.array(doc[chosen]), pa.array(number[chosen].astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))],
                     ["doc_id", "number", "words"],
                 )
 
-    found = docs.select("doc_id", "text").join(numbers, "doc_id").select("doc_id", "text", "numbers").mapInArrow(
-        run, "doc_id long, number int, words array<long>")
+    found = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, number int, words array<long>")
     return found.select(F.struct("doc_id", "number").alias("line"), "words")
 
 
 def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None) -> DataFrame:
     """Pairs of lines (``later``, ``earlier``) that share a first word and may be similar.
 
-    Each task gets all ``entries`` of its words.  In a word's list, every line goes
+    Each task gets all ``entries`` of its lists.  In a list, every line goes
     back over the earlier lines, nearest first, until it has met ``partners``
     possible ones, or all.
     """
@@ -133,10 +192,11 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        word, doc, number, size, at, bits, bits2 = (table.column(c).to_numpy() for c in names)
-        bits, bits2 = bits.view(np.uint64), bits2.view(np.uint64)
-        order = np.lexsort((number, doc, word))
-        word, doc, number, size, at, bits, bits2 = (x[order] for x in (word, doc, number, size, at, bits, bits2))
+        entry, doc, place, bits = (table.column(c).to_numpy() for c in ("entry", "doc_id", "place", "bits"))
+        word = entry >> _PLACE_BITS
+        order = np.lexsort((place, doc, word))
+        word, entry, doc, place, bits = word[order], entry[order], doc[order], place[order], bits[order].view(np.uint64)
+        at, size, number = entry & _LAST_PLACE, place & (1 << 32) - 1, place >> 32
         new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]
         earlier = np.arange(len(word)) - np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
         met, back, active = np.zeros(len(word), np.int32), 0, np.arange(len(word))
@@ -147,16 +207,17 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
             total = size[active] + size[other]
             least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
             common = np.minimum(at[active], at[other]) + np.minimum(size[active] - at[active], size[other] - at[other])
-            differ = np.bitwise_count(bits[active] ^ bits[other]).astype(np.int64) + np.bitwise_count(bits2[active] ^ bits2[other])
-            hit = (np.minimum(common, np.minimum(size[active], size[other])) >= least) & (total - differ >= 2 * least)
+            common[(at[active] == _LAST_PLACE) | (at[other] == _LAST_PLACE)] = 1 << 32
+            hit = np.minimum(common, np.minimum(size[active], size[other])) >= least
+            hit &= total - np.bitwise_count(bits[active] ^ bits[other]) >= 2 * least
             met[active[hit]] += 1
             if hit.any():
                 a, b = active[hit], other[hit]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[a], number[a], doc[b], number[b])], ["a", "an", "b", "bn"])
 
-    names = ["word", "doc_id", "number", "size", "at", "bits", "bits2"]
-    found = entries.select(*names).repartition("word").mapInArrow(run, "a long, an int, b long, bn int").distinct()
-    line = [F.struct(F.col(x).alias("doc_id"), F.col(f"{x}n").alias("number")) for x in "ab"]
+    dealt = entries.select("entry", "doc_id", "place", "bits").repartition(F.shiftright("entry", _PLACE_BITS))
+    found = dealt.mapInArrow(run, "a long, an long, b long, bn long").distinct()
+    line = [F.struct(F.col(x).alias("doc_id"), F.col(f"{x}n").cast("int").alias("number")) for x in "ab"]
     return found.select(line[0].alias("later"), line[1].alias("earlier"))
 
 
@@ -164,19 +225,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``number`` (from 0) of every line that is similar to an earlier one.
 
     Lines come in order of document and number; case, punctuation and the order
-    of words do not count, and lines without a word never repeat.  Lines with
-    equal words are joined first.  A line that is similar to one of the nearest
+    of words do not count, and lines without a word never repeat.  A line that is similar to one of the nearest
     possible partners is settled, so large groups of copies take linear time;
     the few that met enough partners, but no similar one, are compared with all.
+    The lines of a very frequent word are compared in pairs of blocks, each in a task of its own.
 
-    ``doc_id`` must be unique; rows without one are left out.  Other columns are ignored.
+    ``doc_id`` must be unique; rows without one are left out.  Texts may have any
+    number of lines.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     ranks = word_ranks(docs)
     lines = stored(_prefixes(docs, ranks, threshold), "lines")
-    first = F.min(F.struct("doc_id", "number", "size", "bits", "bits2", "prefix")).alias("line")
-    contents = lines.groupBy("content").agg(first).select("line.*")
-    entries = contents.select("doc_id", "number", "size", "bits", "bits2", F.posexplode("prefix").alias("at", "word"))
+    place = F.shiftleft(F.col("number").cast("long"), 32) + F.col("size")
+    entries = lines.select("doc_id", place.alias("place"), "bits", F.explode("entries").alias("entry"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of each similar pair."""
@@ -189,16 +250,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = stored(_possible_pairs(entries, threshold, FIRST_PARTNERS), "line-pairs")
     repeats = stored(similar(pairs), "repeats")
     unsettled = pairs.groupBy("later").count().where(F.col("count") >= FIRST_PARTNERS).join(repeats, "later", "left_anti")
-    unsettled = stored(unsettled.select("later.*"), "unsettled")
+    unsettled = stored(unsettled.select("later"), "unsettled")
     if not unsettled.isEmpty():
-        words = entries.join(unsettled, ["doc_id", "number"], "left_semi").select("word").distinct()
-        more = _possible_pairs(entries.join(words, "word", "left_semi"), threshold, None)
-        more = more.join(unsettled.select(F.struct("doc_id", "number").alias("later")), "later", "left_semi")
+        line = F.struct("doc_id", F.shiftright("place", 32).cast("int").alias("number"))
+        lists = F.shiftright("entry", _PLACE_BITS)
+        own = entries.join(unsettled, line == F.col("later"), "left_semi").select(lists.alias("list")).distinct()
+        more = _possible_pairs(entries.join(own, lists == F.col("list"), "left_semi"), threshold, None)
+        more = more.join(unsettled, "later", "left_semi")
         repeats = repeats.union(similar(stored(more, "line-pairs")))
-    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("_first"))
-    copies = lines.select("content", F.struct("doc_id", "number").alias("later")).join(firsts, "content")
-    again = copies.join(repeats.select(F.col("later").alias("_first"), F.lit(True).alias("_again")), "_first", "left")
-    return again.where((F.col("later") != F.col("_first")) | F.col("_again")).select("later.doc_id", "later.number").distinct()
+    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("first")).select("first.*")
+    copies = lines.select("doc_id", "number").join(firsts, ["doc_id", "number"], "left_anti")
+    return copies.union(repeats.select("later.*")).distinct()
 
 
 def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -246,3 +246,31 @@ def test_pipeline_stages_take_empty_and_odd_tables(spark, odd, stage):
     assert function(spark, odd.where("false"), "").count() == 0
     result = function(spark, odd, "")
     assert result.count() <= 9 and (stage == 4 or result.columns == odd.columns)
+
+
+def test_sampling_finds_nearly_all_that_the_exact_mode_finds(spark):
+    # A crowd of texts whose similarities to each other lie on both sides of the threshold.
+    template, draw = prose(800, 150).split(), random.Random(12)
+    texts = []
+    for _ in range(500):
+        words = template.copy()
+        for at in draw.sample(range(150), draw.choice([0, 1, 2, 2, 3])):
+            words[at] = f"w{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    linked = [
+        {r["doc_id"] for r in near_duplicates.duplicate_classes(docs, exact=exact).where("doc_id <> class_id").collect()}
+        for exact in (False, True)]
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(146)} for text in texts]
+    plain = {i for i in range(500) for j in range(i) if len(sets[i] & sets[j]) >= 0.85 * len(sets[i] | sets[j])}
+    assert plain <= linked[1] and len(linked[0] & linked[1]) >= 0.9 * len(linked[1]) and 50 < len(plain) < 490
+
+
+def test_a_text_of_millions_of_lines_keeps_its_line_numbers(spark):
+    docs = spark.sql("SELECT 0L AS doc_id, concat(repeat('\n', 4300000), 'one two three\nfour\none three two') AS text")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(0, 4300002)]
+
+
+def test_lines_of_frequent_words_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 8)
+    test_line_removal_equals_brute_force(spark)

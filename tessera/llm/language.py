@@ -28,6 +28,10 @@ MAX_WORD = 32
 UNKNOWN = "und"
 _BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), (0xD6E8FEB86659FD93, 0xA24BAED4963EE407)
 _TABLE_BITS = 20
+#: Every byte of a word multiplies its probability by this power of two, so that unlikely words don't vanish.
+_SCALE = 30
+#: Distinct words whose sums are held at once.
+WORDS_AT_ONCE = 1 << 16
 
 
 class PieceTable:
@@ -47,6 +51,7 @@ class PieceTable:
             self.slots.append(table)
             left = left[table[at] != left]
         self.rest = dict(zip(self.keys[left].tolist(), left.tolist()))
+        self.lengths = np.array([0] + [len(p) for p in self.pieces])
 
     @staticmethod
     def key(piece: bytes) -> int:
@@ -59,6 +64,10 @@ class PieceTable:
     def slot(keys: np.ndarray, spread: int) -> np.ndarray:
         return ((keys ^ (keys >> np.uint64(29))) * np.uint64(spread)) >> np.uint64(64 - _TABLE_BITS)
 
+    def scaled(self, probs: np.ndarray) -> np.ndarray:
+        """The pieces' probabilities, each times ``2 ** _SCALE`` for every byte."""
+        return np.ldexp(probs, _SCALE * self.lengths[:, None])
+
     def ids(self, keys: np.ndarray) -> np.ndarray:
         """Entries of the pieces with these keys; 0 where there is none."""
         out = np.zeros(len(keys), np.int32)
@@ -80,10 +89,18 @@ class WordSet:
     indices: np.ndarray
     offsets: np.ndarray
 
+    def blocks(self) -> Iterator[WordSet]:
+        """The same distinct words in sets of at most ``WORDS_AT_ONCE``."""
+        for start in range(0, self.data.shape[1], WORDS_AT_ONCE):
+            data = self.data[:, start : start + WORDS_AT_ONCE]
+            active = [min(max(many - start, 0), data.shape[1]) for many in self.active]
+            yield WordSet(data, active, self.order[start : start + WORDS_AT_ONCE], self.indices, self.offsets)
+
 
 def letter_words(texts: pa.Array) -> WordSet:
-    """The words (runs of letters) of texts in lower case, each distinct word once."""
+    """The words (a letter, and the letters and marks behind it) of texts in lower case, each distinct word once."""
     lower = pc.replace_substring_regex(pc.utf8_lower(filled(texts)), r"[^\pL\pM]+", " ")
+    lower = pc.replace_substring_regex(lower, r"(^| )\pM+", " ")
     split = pc.ascii_split_whitespace(lower)
     words = pc.list_flatten(split)
     if len(words) and pc.max(pc.binary_length(words)).as_py() > MAX_WORD:
@@ -136,21 +153,25 @@ def forward(words: WordSet, table: PieceTable, probs: np.ndarray) -> tuple[np.nd
 
 def word_log_probs(words: WordSet, table: PieceTable, probs: np.ndarray) -> np.ndarray:
     """Log probability of each distinct word (in dictionary order) in each language."""
-    sums, _ = forward(words, table, probs)
-    sizes = np.zeros(words.data.shape[1], np.int64)
-    for many in words.active:
-        sizes[:many] += 1
-    out = np.empty(sums.shape[1:])
-    out[words.order] = np.log(sums[sizes, np.arange(len(sizes))])
+    out, probs = np.empty((words.data.shape[1], probs.shape[1])), table.scaled(probs)
+    for block in words.blocks():
+        sums, _ = forward(block, table, probs)
+        sizes = np.zeros(block.data.shape[1], np.int64)
+        for many in block.active:
+            sizes[:many] += 1
+        out[block.order] = np.log(sums[sizes, np.arange(len(sizes))]) - sizes[:, None] * _SCALE * np.log(2)
     return out
 
 
 def expected_counts(words: WordSet, weights: np.ndarray, table: PieceTable, probs: np.ndarray) -> np.ndarray:
     """Expected uses of each piece over all segmentations; ``weights`` says how often each word occurs by language."""
+    return sum(_expected_counts(block, weights[block.order], table, table.scaled(probs)) for block in words.blocks())
+
+
+def _expected_counts(words: WordSet, weights: np.ndarray, table: PieceTable, probs: np.ndarray) -> np.ndarray:
     sums, found = forward(words, table, probs)
     back = np.zeros_like(sums)
     counts = np.zeros_like(probs)
-    weights = weights[words.order]
     for end in range(len(words.active), 0, -1):
         many = words.active[end - 1]
         last = words.active[end] if end < len(words.active) else 0
@@ -190,7 +211,7 @@ def fit(
     sizes = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     languages, table = sorted(sizes), PieceTable(tokens)
     shape = (len(table.keys), len(languages))
-    lengths = np.array([0] + [len(p) for p in table.pieces])
+    lengths = table.lengths
     start = np.where(lengths, np.exp2(-2.0 * lengths), 0)
     probs = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
     spark = labelled.sparkSession
@@ -223,7 +244,8 @@ def fit(
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the probability of that language given the text.
 
-    Texts that are null or have no letter get ``und`` and score 0.  Each
+    Texts that are null or have no letter get ``und`` and score 0.  Very long
+    texts are scored whole, their distinct words in blocks.  Each
     repeated row gets its own result; other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

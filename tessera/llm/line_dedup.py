@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import filled, offsets_of, ragged_take, text_slices
 from tessera.llm.counts import count_table
-from tessera.llm.tables import stored
+from tessera.llm.tables import all_columns, stored, with_text
 from tessera.llm.words import mix, word_hashes
 
 CELLS = 1 << 18
@@ -275,10 +275,9 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Documents with no word left after the removal go, as all they said is
     kept elsewhere.  Documents from which nothing was removed stay as they are.
     """
-    joined = docs.join(removed_lines(docs, threshold).withColumnRenamed("removed", "_removed"), "doc_id", "left")
-    lines = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    changed = joined.withColumn("text", text).where(F.col("_removed").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    rows = docs.select("doc_id", F.struct(*all_columns(docs)).alias("_row"))
+    joined = rows.join(removed_lines(docs, threshold), "doc_id", "left")
+    lines = F.filter(F.split("_row.text", "\n"), lambda x, i: ~F.array_contains("removed", i))
+    text = F.when(F.col("removed").isNull(), F.col("_row.text")).otherwise(F.array_join(lines, "\n"))
+    changed = joined.select("_row", "removed", text.alias("_new")).where(F.col("removed").isNull() | F.col("_new").rlike(r"[\p{L}\p{N}]"))
+    return with_text(changed, docs, "_row", F.col("_new"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored
+from tessera.llm.tables import all_columns, stored, with_text
 
 WINDOW = 8
 #: Frequent lines are sent to all tasks up to this many; beyond it they are joined by host.
@@ -135,12 +135,11 @@ def judge(
 def clean(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """The documents that ``judge`` keeps, without the lines that are frequent on their host.
 
-    All columns stay; ``n_chars``, if there, is counted again.
+    All columns stay, whatever their names; ``n_chars``, if there, is counted again.
     """
-    kept = judge(docs, docs.columns, host, **limits).where("kept")
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col("removed_lines"), _line_hash(x)))
-    text = F.when(F.size("removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
-    changed = kept.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    # The caller's columns travel as one, so their names can't clash with those used here.
+    rows = docs.select(F.struct(*all_columns(docs)).alias("_row"), F.col("text"), F.col(host).alias("_source"))
+    kept = judge(rows, ["_row"], "_source", **limits).where("kept")
+    lines = F.filter(F.split("_row.text", "\n"), lambda x: ~F.array_contains(F.col("removed_lines"), _line_hash(x)))
+    text = F.when(F.size("removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col("_row.text"))
+    return with_text(kept, docs, "_row", text)

@@ -274,3 +274,28 @@ def test_a_text_of_millions_of_lines_keeps_its_line_numbers(spark):
 def test_lines_of_frequent_words_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 8)
     test_line_removal_equals_brute_force(spark)
+
+
+def test_unlearned_scripts_marks_and_very_long_texts_keep_a_language(spark, monkeypatch):
+    tokens = encoding.parse_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    texts = ["the house and the garden with a tree", "das haus und der garten mit einem baum"] * 20
+    known = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    model = language.fit(known, tokens)
+    foreign, marks = "the tree and the house " + "გამარჯობა" * 9, "❤️ 123"
+    long = " ".join(f"the{i:x}" for i in range(300_000)).translate(str.maketrans("0123456789", "ghijklmnop")) + " the tree and the house"
+    asked = documents(spark, [foreign, marks, long])
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", 1000)
+    got = [(r["lang_pred"], r["score"]) for r in language.identify(asked, model).orderBy("doc_id").collect()]
+    assert [x for x, _ in got] == ["en", "und", "en"] and all(0 <= score <= 1 for _, score in got)
+
+
+@pytest.mark.parametrize("stage", range(5))
+def test_stages_take_columns_of_any_name(spark, odd, stage):
+    import corpus_pipeline
+
+    names = ["n_words", "lines", "kept", "removed_lines", "_row", "_text", "_host", "node", "size", "number", "removed", "score", "lang_pred", "length", "a.b"]
+    docs = odd.select("*", *(F.lit(name).alias(name) for name in names))
+    result = corpus_pipeline.STAGES[stage][1](spark, docs, "")
+    assert result.count() > 0
+    if stage < 4:
+        assert result.columns == docs.columns and {r["kept"] for r in result.collect()} == {"kept"}

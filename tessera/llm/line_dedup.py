@@ -123,15 +123,16 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
                 line = (mix(doc.astype(np.uint64)) + number.astype(np.uint64)).repeat(length)
                 entries, lists = list_entries(first, place, line)
                 ends = offsets_of(lists)[offsets_of(length)]
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), starts)
+                bit, upper = np.uint64(1) << (mixed & np.uint64(63)), mixed & np.uint64(64) > 0
+                bits = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (upper, ~upper)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(content), pa.array(sizes.astype(np.int32)),
-                     pa.array(bits.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(entries))],
-                    ["doc_id", "number", "content", "size", "bits", "entries"],
+                     *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(entries))],
+                    ["doc_id", "number", "content", "size", "bits", "bits2", "entries"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, number int, content long, size int, bits long, entries array<long>")
+        run, "doc_id long, number int, content long, size int, bits long, bits2 long, entries array<long>")
 
 
 def _marks(doc: np.ndarray, number: np.ndarray) -> np.ndarray:
@@ -192,10 +193,11 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        entry, doc, place, bits = (table.column(c).to_numpy() for c in ("entry", "doc_id", "place", "bits"))
+        entry, doc, place, bits, bits2 = (table.column(c).to_numpy() for c in names)
         word = entry >> _PLACE_BITS
         order = np.lexsort((place, doc, word))
-        word, entry, doc, place, bits = word[order], entry[order], doc[order], place[order], bits[order].view(np.uint64)
+        word, entry, doc, place = word[order], entry[order], doc[order], place[order]
+        bits, bits2 = bits[order].view(np.uint64), bits2[order].view(np.uint64)
         at, size, number = entry & _LAST_PLACE, place & (1 << 32) - 1, place >> 32
         new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]
         earlier = np.arange(len(word)) - np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
@@ -203,19 +205,22 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
         while len(active):
             back += 1
             active = active[(earlier[active] >= back) & (met[active] < (partners or len(word)))]
-            other = active - back
-            total = size[active] + size[other]
+            a, b = active, active - back
+            total = size[a] + size[b]
             least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
-            common = np.minimum(at[active], at[other]) + np.minimum(size[active] - at[active], size[other] - at[other])
-            common[(at[active] == _LAST_PLACE) | (at[other] == _LAST_PLACE)] = 1 << 32
-            hit = np.minimum(common, np.minimum(size[active], size[other])) >= least
-            hit &= total - np.bitwise_count(bits[active] ^ bits[other]) >= 2 * least
-            met[active[hit]] += 1
-            if hit.any():
-                a, b = active[hit], other[hit]
+            common = np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b])
+            common[(at[a] == _LAST_PLACE) | (at[b] == _LAST_PLACE)] = 1 << 32
+            near = np.minimum(common, np.minimum(size[a], size[b])) >= least
+            a, b, total, least = a[near], b[near], total[near], least[near]
+            differ = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(bits2[a] ^ bits2[b])
+            near = total - differ >= 2 * least
+            a, b = a[near], b[near]
+            met[a] += 1
+            if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[a], number[a], doc[b], number[b])], ["a", "an", "b", "bn"])
 
-    dealt = entries.select("entry", "doc_id", "place", "bits").repartition(F.shiftright("entry", _PLACE_BITS))
+    names = ["entry", "doc_id", "place", "bits", "bits2"]
+    dealt = entries.select(*names).repartition(F.shiftright("entry", _PLACE_BITS))
     found = dealt.mapInArrow(run, "a long, an long, b long, bn long").distinct()
     line = [F.struct(F.col(x).alias("doc_id"), F.col(f"{x}n").cast("int").alias("number")) for x in "ab"]
     return found.select(line[0].alias("later"), line[1].alias("earlier"))
@@ -237,7 +242,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ranks = word_ranks(docs)
     lines = stored(_prefixes(docs, ranks, threshold), "lines")
     place = F.shiftleft(F.col("number").cast("long"), 32) + F.col("size")
-    entries = lines.select("doc_id", place.alias("place"), "bits", F.explode("entries").alias("entry"))
+    entries = lines.select("doc_id", place.alias("place"), "bits", "bits2", F.explode("entries").alias("entry"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of each similar pair."""

@@ -199,6 +199,7 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
         word, entry, doc, place = word[order], entry[order], doc[order], place[order]
         bits, bits2 = bits[order].view(np.uint64), bits2[order].view(np.uint64)
         at, size, number = entry & _LAST_PLACE, place & (1 << 32) - 1, place >> 32
+        at[at == _LAST_PLACE] = 0
         new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]
         earlier = np.arange(len(word)) - np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
         met, back, active = np.zeros(len(word), np.int32), 0, np.arange(len(word))
@@ -208,9 +209,8 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
             a, b = active, active - back
             total = size[a] + size[b]
             least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
-            common = np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b])
-            common[(at[a] == _LAST_PLACE) | (at[b] == _LAST_PLACE)] = 1 << 32
-            near = np.minimum(common, np.minimum(size[a], size[b])) >= least
+            # Words before this one don't count: lines that share one of those meet in its list, too.
+            near = np.minimum(size[a] - at[a], size[b] - at[b]) >= least
             a, b, total, least = a[near], b[near], total[near], least[near]
             differ = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(bits2[a] ^ bits2[b])
             near = total - differ >= 2 * least

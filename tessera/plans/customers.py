@@ -1,4 +1,4 @@
-"""What shop customers do over time: refunds, purchase sequences, sales by group, and descriptions that change.
+"""What shop customers do over time: refunds, purchase sequences, scores, sales by group, and descriptions that change.
 
 Purchases are lines with a quantity above 0, refunds those below 0.  Lines whose
 date does not parse have no place in time and only count in sales.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.history import ValueHistory
 from tessera.operators.matching import first_in_first_out
+from tessera.operators.ranking import score_limits, score_of
 from tessera.operators.sequences import frequent_sequences
 from tessera.session import fresh_work_dir
 from tessera.sources.lines import read_table
@@ -74,6 +75,43 @@ def purchase_sequences(spark: SparkSession, tables_dir: str, min_support: float
         F.col("customer_id").alias("customer"), F.col("stock_code").alias("item"), F.col("invoice_ts").alias("at")), min_support)
 
 
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (
+  SELECT customer_id, max(CAST({_TIME} AS DATE)) AS last_day, count(DISTINCT invoice_no)::BIGINT AS n_invoices,
+         sum(quantity * coalesce(unit_price, 0)) AS spend
+  FROM retail_lines WHERE customer_id IS NOT NULL AND quantity > 0 AND {_TIME} IS NOT NULL GROUP BY 1),
+d AS (SELECT *, (max(last_day) OVER () - last_day)::INTEGER AS recency_days, round(spend, 4) AS rounded, count(*) OVER () AS n FROM c)
+SELECT customer_id, recency_days, n_invoices, spend,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n)::INTEGER AS r_score,
+       (1 + 5 * (rank() OVER (ORDER BY n_invoices) - 1) // n)::INTEGER AS f_score,
+       (1 + 5 * (rank() OVER (ORDER BY rounded) - 1) // n)::INTEGER AS m_score
+FROM d
+"""
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str, scores: int = 5) -> DataFrame:
+    """How recently, how often and for how much each customer bought, each scored from 1 to 5 by rank.
+
+    A score tells which fifth of the customers does worse; equal values score
+    the same.  The customers are stored once, as the scores need them several times.
+    """
+    bought = _lines(spark, tables_dir).where("customer_id IS NOT NULL AND quantity > 0 AND invoice_ts IS NOT NULL")
+    amount = F.col("quantity") * F.coalesce("unit_price", F.lit(0.0))
+    totals = bought.groupBy("customer_id", "invoice_no").agg(F.max("invoice_ts").alias("at"), F.sum(amount).alias("spend")).groupBy(
+        "customer_id").agg(F.to_date(F.max("at")).alias("last_day"), F.count("invoice_no").alias("n_invoices"), F.sum("spend").alias("spend"))
+    path = fresh_work_dir(spark, "customer-totals")
+    totals.write.parquet(path)
+    customers = spark.read.schema(totals.schema).parquet(path)
+    latest = customers.agg(F.max("last_day")).first()[0]
+    # Fewer days since the last purchase are better, so they count negatively.
+    rated = customers.select(
+        "customer_id", F.date_diff(F.lit(latest), "last_day").alias("recency_days"), "n_invoices", "spend",
+        (-F.date_diff(F.lit(latest), "last_day")).alias("_r"), F.col("n_invoices").alias("_f"), F.round("spend", 4).alias("_m"))
+    return rated.select(
+        "customer_id", "recency_days", "n_invoices", "spend",
+        *(score_of(F.col(f"_{x}"), score_limits(rated, f"_{x}", scores)).alias(f"{x}_score") for x in "rfm"))
+
+
 REVENUE_CUBE_SQL = f"""
 WITH l AS (SELECT *, CAST(date_trunc('month', {_TIME}) AS DATE) AS invoice_month FROM retail_lines)
 SELECT country, invoice_month, customer_id, grouping(country) = 1 AS all_countries, grouping(invoice_month) = 1 AS all_months,

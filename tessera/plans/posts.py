@@ -8,7 +8,7 @@ every delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_on_space
@@ -23,6 +23,7 @@ from tessera.sources.posts import flatten_posts, posted_day
 
 POSTS_TABLE = "posts"
 TOP_CLIENTS = 25
+TRENDING_TAGS = 10
 # Author whose posts ``posts_by_author`` counts unless another id is given.
 DEFAULT_AUTHOR = "id:chirp.example:2000000000"
 
@@ -171,6 +172,41 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+WEEKLY_TRENDING_HASHTAGS_SQL = f"""
+WITH p AS (SELECT id, date_trunc('week', CAST(substr(postedTime, 1, 10) AS DATE))::DATE AS week, entities.hashtags AS tags FROM {POSTS_TABLE}),
+u AS (SELECT DISTINCT id, week, unnest(list_transform(tags, lambda t: lower(t))) AS tag FROM p WHERE week IS NOT NULL),
+c AS (SELECT week, tag, count(DISTINCT id)::BIGINT AS n FROM u WHERE tag IS NOT NULL GROUP BY ALL)
+SELECT c.week, c.tag, c.n AS n_posts, coalesce(b.n, 0)::BIGINT AS n_previous, (c.n - coalesce(b.n, 0))::BIGINT AS gain,
+       row_number() OVER (PARTITION BY c.week ORDER BY c.n - coalesce(b.n, 0) DESC, c.tag)::INTEGER AS trend_rank
+FROM c LEFT JOIN c b ON b.tag = c.tag AND b.week = c.week - 7
+WHERE c.n > coalesce(b.n, 0) AND c.week > (SELECT min(week) FROM p)
+QUALIFY trend_rank <= {TRENDING_TAGS}
+"""
+
+
+def weekly_trending_hashtags(spark: SparkSession, tables_dir: str, k: int = TRENDING_TAGS) -> DataFrame:
+    """For every week from Monday, the hashtags that gained the most posts against the week before.
+
+    The first week of the feed has no week to compare with and gives no rows.
+    """
+    week = F.to_date(F.date_trunc("week", posted_day()))
+    posts = _posts(spark, tables_dir).select("id", week.alias("week"), folded_tags().alias("tags")).where("week IS NOT NULL")
+    first = posts.agg(F.min("week")).first()[0]
+    uses = posts.select("id", "week", F.explode("tags").alias("tag")).where("tag IS NOT NULL").distinct()
+    counts = uses.groupBy("tag", "week").agg(F.count(F.lit(1)).alias("n_posts"))
+    # A tag's weeks are few, however many posts it has.
+    earlier = Window.partitionBy("tag").orderBy("week")
+    previous = F.when(F.lag("week").over(earlier) == F.date_sub("week", 7), F.lag("n_posts").over(earlier))
+    gains = counts.withColumn("n_previous", F.coalesce(previous, F.lit(0).cast("bigint"))).withColumn(
+        "gain", F.col("n_posts") - F.col("n_previous"))
+    order = Window.partitionBy("week").orderBy(F.desc("gain"), "tag")
+    return (
+        gains.where((F.col("gain") > 0) & (F.col("week") > F.lit(first)))
+        .withColumn("trend_rank", F.row_number().over(order)).where(F.col("trend_rank") <= k)
+        .select("week", "tag", "n_posts", "n_previous", "gain", "trend_rank")
+    )
+
+
 POST_WORD_FREQUENCY_SQL = f"""
 SELECT word, count(*)::BIGINT AS cnt, count(DISTINCT id)::BIGINT AS n_posts
 FROM (SELECT id, unnest({java_split('body', ' ')}) AS word

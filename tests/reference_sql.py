@@ -73,6 +73,8 @@ PAIRS = [
     (streams.stream_closed_invoices, streams.STREAM_CLOSED_INVOICES_SQL),
     (movies.similar_movies, movies.SIMILAR_MOVIES_SQL),
     (customers.refund_matching, customers.REFUND_MATCHING_SQL),
+    (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    (posts.weekly_trending_hashtags, posts.WEEKLY_TRENDING_HASHTAGS_SQL),
     (customers.revenue_cube, customers.REVENUE_CUBE_SQL),
     (customers.description_history, customers.DESCRIPTION_HISTORY_SQL),
     (accounts.mention_triangles, accounts.MENTION_TRIANGLES_SQL),

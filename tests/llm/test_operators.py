@@ -229,6 +229,56 @@ def test_licences_are_found_and_inherited(spark):
                    "z.txt": None, "a/own.txt": "Apache-2.0"}
 
 
+# Made-up source files with the notices that such files usually carry, wrapped as usual.
+GPL_HEADER = """/*
+ * made-up tool
+ * Copyright (C) 2020 Some Body
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+MPL_HEADER = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import made_up
+"""
+APACHE_HEADER = """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at
+//
+//     http://www.apache.org/licenses/LICENSE-2.0
+package made.up;
+"""
+
+
+def test_wrapped_headers_and_whole_licence_files_are_told_apart(spark):
+    full = {r["license"]: r["passage"] for r in licenses.templates(spark).where("length(passage) > 600").collect()}
+    assert len(full) == 11
+    files = [(f"{name}/COPYING.txt", f"Copyright (c) 2020 Some Body\n\n{text}") for name, text in full.items()]
+    want = {path: path.split("/")[0] for path, _ in files}
+    headers = {"GPL-3.0": GPL_HEADER.format(3), "GPL-2.0": GPL_HEADER.format(2), "MPL-2.0": MPL_HEADER, "Apache-2.0": APACHE_HEADER}
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT"):
+        headers[name] = "".join(f" * {line}\n" for line in full[name].splitlines()) + "code();\n" + prose(50, 300)
+    for name, text in headers.items():
+        files += [(f"MIT/src/{name}.c", text), (f"MIT/src/crlf-{name}.c", text.replace("\n", "\r\n")),
+                  (f"MIT/src/in-prose-{name}.c", f"{prose(51, 50)}\n\n{text}\n{prose(52, 50)}")]
+        want |= {path: name for path, _ in files[-3:]}
+    files += [("GPL-3.0/src/deep/plain.c", "int x;"), ("GPL-3.0/src/talk.txt", "the licence of this tool was discussed\n" + prose(53, 90))]
+    want |= {path: "GPL-3.0" for path, _ in files[-2:]}
+    files += [("none/talk.txt", "she had no permission to copy it\n" + prose(54, 90)), (None, full["MIT"]), ("none/talk.txt", None)]
+    want["none/talk.txt"] = None
+    found = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == want and len(found) == len(want)
+
+
+def test_no_files_have_no_licences(spark):
+    assert licenses.file_licenses(spark.createDataFrame([], "path string, text string")).isEmpty()
+
+
 def test_audit_finds_exactly_the_damage(spark):
     records = [(a, i * 1000, f"record {a} {i}") for a in range(3) for i in range(2000)]
     damaged = [r for r in records if r[:2] != (1, 5000)] + [(2, 77, "more")]

@@ -28,6 +28,8 @@ from tessera.llm.encoding import WordEncoder
 from tessera.llm.tables import stored
 
 _RANK_BITS = 44
+#: Stands between words that are encoded together, this many at once; words that hold it are encoded singly.
+_MARK, _JOINED = "~", 200
 
 
 @lru_cache(maxsize=1)
@@ -39,10 +41,24 @@ def word_tokenizer(model: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True
 
+    (mark,) = tokenizer.encode(_MARK, add_special_tokens=False).ids
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for word in ids for i in word), np.int32, int(lengths.sum())), lengths
+        """Ids of all words, flat, and their numbers; calls cost less for many words with marks between them."""
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), _JOINED):
+            some = words[start : start + _JOINED]
+            if _MARK in "".join(some):
+                own = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                ids += [np.array(i, np.int32) for i in own]
+                lengths.append(np.array([len(i) for i in own], np.int64))
+            else:
+                text = f" {_MARK} ".join([*some, ""])
+                found = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+                ends = np.flatnonzero(found == mark)
+                ids.append(found[found != mark])
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
 
     return WordEncoder(encode)
 

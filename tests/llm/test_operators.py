@@ -6,11 +6,13 @@ All texts here are made up for the tests.
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm import (
     encoding, fixity, language, licenses, line_dedup, near_duplicates, neighbours, packing, quality, toxicity,
@@ -58,6 +60,19 @@ def test_packing_is_gapless_and_tight(odd):
     assert max(used.values()) <= 512 and len(used) <= sum(used.values()) // 512 + 2
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    model = tokenizer_file("word_bpe_49k.json").decode()
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    texts = [*ODD, "~ a~b ~~ c | d", "x\u00a0~ \u0301e e\u0301 ~", prose(60, 900), prose(61, 500) + " ~home " + prose(62, 500), "It's 12.5,a.b ,c"]
+    want = {}
+    for doc, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        want |= {(doc, n, at): zlib.crc32(ids[at : at + 512]) for n, at in enumerate(range(0, len(ids), 512))}
+    rows = packing.pack_documents(documents(spark, texts), model, capacity=512).collect()
+    assert {(r["doc_id"], r["piece"], r["start"]): r["ids_crc32"] for r in rows} == want
+
+
 def test_plan_is_best_fit_decreasing():
     draw = random.Random(5)
     lengths = [draw.randint(1, 40) for _ in range(500)]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import all_columns, stored, with_text
 
 WINDOW = 8
-#: Frequent lines are sent to all tasks up to this many; beyond it they are joined by host.
-MAX_BROADCAST_LINES = 100_000
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -118,9 +116,9 @@ def judge(
     hosted = docs.withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
     counts = stored(text_counts(hosted, [*keep, "_host"]), "text-counts")
     often = stored(frequent_lines(counts, max_share, min_documents), "frequent-lines")
+    # A line is on more than a share of the host's documents, so a host has at most 1 / max_share times
+    # as many of them as its mean document has lines.  Spark picks the join by their measured size.
     by_host = often.groupBy("_host").agg(F.collect_list("hash").alias("_often"))
-    if often.count() <= MAX_BROADCAST_LINES:
-        by_host = F.broadcast(by_host)
     removed = F.filter("lines", lambda x: F.array_contains(F.col("_often"), x["hash"]))
     judged = counts.join(by_host, "_host", "left").withColumn("_removed", F.coalesce(removed, F.filter("lines", lambda x: F.lit(False))))
     lost = _total(F.col("_removed.words"))

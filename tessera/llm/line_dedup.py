@@ -180,12 +180,12 @@ def _line_words(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFr
     return found.select(F.struct("doc_id", "number").alias("line"), "words")
 
 
-def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None) -> DataFrame:
+def _nearest_pairs(entries: DataFrame, threshold: float, partners: int) -> DataFrame:
     """Pairs of lines (``later``, ``earlier``) that share a first word and may be similar.
 
     Each task gets all ``entries`` of its lists.  In a list, every line goes
     back over the earlier lines, nearest first, until it has met ``partners``
-    possible ones, or all.
+    possible ones.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +205,7 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
         met, back, active = np.zeros(len(word), np.int32), 0, np.arange(len(word))
         while len(active):
             back += 1
-            active = active[(earlier[active] >= back) & (met[active] < (partners or len(word)))]
+            active = active[(earlier[active] >= back) & (met[active] < partners)]
             a, b = active, active - back
             total = size[a] + size[b]
             least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
@@ -226,6 +226,29 @@ def _possible_pairs(entries: DataFrame, threshold: float, partners: int | None)
     return found.select(line[0].alias("later"), line[1].alias("earlier"))
 
 
+def _all_pairs(entries: DataFrame, own: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of the lines with the entries ``own`` and every earlier line that shares a first word and may be similar.
+
+    The bounds of ``_nearest_pairs`` are conditions of the join, so only pairs that meet them leave it.
+    """
+    size, left, lists, line = {}, {}, {}, {}
+    for x in "ab":
+        entry, place = F.col(f"{x}.entry"), F.col(f"{x}.place")
+        at = entry.bitwiseAND(_LAST_PLACE)
+        size[x] = place.bitwiseAND((1 << 32) - 1)
+        left[x] = size[x] - F.when(at == _LAST_PLACE, 0).otherwise(at)
+        lists[x] = F.shiftright(entry, _PLACE_BITS)
+        line[x] = F.struct(F.col(f"{x}.doc_id").alias("doc_id"), F.shiftright(place, 32).cast("int").alias("number"))
+    total = size["a"] + size["b"]
+    least = total * (threshold / (1 + threshold)) - 1e-6
+    differ = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("bits", "bits2"))
+    earlier = (F.col("b.doc_id") < F.col("a.doc_id")) | (
+        (F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.place") < F.col("a.place")))
+    possible = earlier & (F.least(left["a"], left["b"]) >= least) & (total - differ >= 2 * least)
+    both = own.alias("a").join(entries.alias("b"), (lists["a"] == lists["b"]) & possible)
+    return both.select(line["a"].alias("later"), line["b"].alias("earlier")).distinct()
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``number`` (from 0) of every line that is similar to an earlier one.
 
@@ -241,8 +264,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     ranks = word_ranks(docs)
     lines = stored(_prefixes(docs, ranks, threshold), "lines")
-    place = F.shiftleft(F.col("number").cast("long"), 32) + F.col("size")
-    entries = lines.select("doc_id", place.alias("place"), "bits", "bits2", F.explode("entries").alias("entry"))
+
+    def entries(lines: DataFrame) -> DataFrame:
+        place = F.shiftleft(F.col("number").cast("long"), 32) + F.col("size")
+        return lines.select("doc_id", place.alias("place"), "bits", "bits2", F.explode("entries").alias("entry"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of each similar pair."""
@@ -252,17 +277,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         common = F.size(F.array_intersect("_a", "_b"))
         return both.where(common >= threshold * (F.size("_a") + F.size("_b") - common) - 1e-6).select("later").distinct()
 
-    pairs = stored(_possible_pairs(entries, threshold, FIRST_PARTNERS), "line-pairs")
+    pairs = stored(_nearest_pairs(entries(lines), threshold, FIRST_PARTNERS), "line-pairs")
     repeats = stored(similar(pairs), "repeats")
     unsettled = pairs.groupBy("later").count().where(F.col("count") >= FIRST_PARTNERS).join(repeats, "later", "left_anti")
-    unsettled = stored(unsettled.select("later"), "unsettled")
+    unsettled = stored(unsettled.select("later.*"), "unsettled")
     if not unsettled.isEmpty():
-        line = F.struct("doc_id", F.shiftright("place", 32).cast("int").alias("number"))
-        lists = F.shiftright("entry", _PLACE_BITS)
-        own = entries.join(unsettled, line == F.col("later"), "left_semi").select(lists.alias("list")).distinct()
-        more = _possible_pairs(entries.join(own, lists == F.col("list"), "left_semi"), threshold, None)
-        more = more.join(unsettled, "later", "left_semi")
-        repeats = repeats.union(similar(stored(more, "line-pairs")))
+        own = entries(lines.join(unsettled, ["doc_id", "number"], "left_semi"))
+        repeats = repeats.union(similar(stored(_all_pairs(entries(lines), own, threshold), "line-pairs")))
     firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("first")).select("first.*")
     copies = lines.select("doc_id", "number").join(firsts, ["doc_id", "number"], "left_anti")
     return copies.union(repeats.select("later.*")).distinct()

@@ -106,6 +106,19 @@ def test_near_copies_are_found_among_many_texts_that_are_almost_as_similar(spark
     assert classes == {i: i % 600 for i in range(1200)}
 
 
+def test_a_similar_line_is_found_behind_nearer_ones_that_only_seem_similar(spark, monkeypatch):
+    words = [a + b for a in WORDS[:30] for b in WORDS[:20]]
+    line, common = words[:300], words[300:]
+    unlike = [line[: 43 * i] + line[43 * (i + 1) :] for i in range(6)]
+    texts = [" ".join(common * 50), " ".join(line)]
+    texts += [" ".join(kept + common[43 * i :][: 300 - len(kept)]) for i, kept in enumerate(unlike)]
+    texts.append(" ".join(line[1:]))
+    compared, all_pairs = [], line_dedup._all_pairs
+    monkeypatch.setattr(line_dedup, "_all_pairs", lambda *a: compared.append(all_pairs(*a)) or compared[0])
+    assert [tuple(r) for r in line_dedup.removed_lines(documents(spark, texts)).collect()] == [(8, [0])]
+    assert compared and (8, 1) in {(r["later"]["doc_id"], r["earlier"]["doc_id"]) for r in compared[0].collect()}
+
+
 def test_line_removal_equals_brute_force(spark):
     draw = random.Random(6)
     lines = [prose(seed, draw.choice([1, 3, 12])) for seed in range(60)]

@@ -1,22 +1,13 @@
-"""Intermediate tables that survive the loss of an executor."""
+"""Columns of tables, and intermediate tables that survive the loss of an executor."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_work_dir
+from tessera.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    The rows are computed once, the lineage ends there, and every executor
-    can read the files again.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["all_columns", "stored", "with_text"]
 
 
 def all_columns(df: DataFrame) -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, stored
 
 
 def distinct_links(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -26,16 +26,17 @@ def core_numbers(links: DataFrame) -> DataFrame:
     rule is applied to all nodes at once until no number falls.  Neighbours are
     counted by number before they meet, so a node may have any number of them.
     """
-    checkpoint_root(links.sparkSession)
-    ends = neighbours(links).checkpoint()
-    cores = ends.groupBy("node").agg(F.count(F.lit(1)).alias("n_neighbours")).withColumn("core", F.col("n_neighbours")).checkpoint()
+    ends = stored(neighbours(links), "link-ends")
+    cores = ends.groupBy("node").agg(F.count(F.lit(1)).alias("n_neighbours"))
+    cores = stored(cores.withColumn("core", F.col("n_neighbours")), "core-numbers")
     downwards = Window.partitionBy("node").orderBy(F.desc("_value"))
     while True:
         # A neighbour's number counts up to the node's own, which it can only lower.
         met = ends.join(cores.select(F.col("node").alias("other"), F.col("core").alias("_other")), "other").join(cores, "node")
         values = met.groupBy("node", "n_neighbours", "core", F.least("_other", "core").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
         ranked = values.withColumn("_least", F.least("_value", F.sum("_n").over(downwards)))
-        lowered = ranked.groupBy("node", "n_neighbours", F.col("core").alias("_before")).agg(F.max("_least").alias("core")).checkpoint()
+        lowered = ranked.groupBy("node", "n_neighbours", F.col("core").alias("_before")).agg(F.max("_least").alias("core"))
+        lowered = stored(lowered, "core-numbers")
         cores = lowered.drop("_before")
         if lowered.where("core < _before").isEmpty():
             return cores.select("node", "n_neighbours", F.col("core").cast("int").alias("core_number"))

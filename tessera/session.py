@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,3 +48,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    The rows are computed once, the lineage ends there, and every executor
+    can read the files again.  Unlike after a checkpoint, Spark then plans with the
+    size of the files, not with an estimate that grows with every join before.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,6 +34,12 @@ def test_core_numbers_equal_peeling(spark, links):
     assert got == want and max(want.values()) > 3
 
 
+def test_core_numbers_of_a_long_chain_settle(spark):
+    # The numbers fall from both ends inwards, one account at a time.
+    chain = spark.range(72).selectExpr("id AS a", "id + 1 AS b")
+    assert {(r["n_neighbours"], r["core_number"]) for r in graph.core_numbers(chain).collect()} == {(1, 1), (2, 1)}
+
+
 def test_triangles_equal_all_triples(spark, links):
     want = dict.fromkeys({n for link in links for n in link}, 0)
     for triple in combinations(range(60), 3):

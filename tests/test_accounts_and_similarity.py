@@ -93,6 +93,14 @@ def test_similar_movies_do_not_depend_on_the_block_size(spark, block):
         assert cosine == pytest.approx(filled[:, a] @ filled[:, b] / (norms[a] * norms[b])) and n == common[a, b]
 
 
+def test_ratings_are_shuffled_but_not_their_pairs(spark):
+    ratings = spark.range(100).selectExpr("int(id % 10) AS user_id", "int(id / 10) AS movie_id", "3.0D AS rating")
+    pairs = similarity.rated_together(ratings)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert {tuple(r)[2:] for r in pairs.collect()} == {(90.0, 10)} and pairs.count() == 45
+
+
 def test_area_limits_equal_a_plain_bootstrap(spark):
     draw = np.random.default_rng(6)
     label = draw.random(300) < 0.3

@@ -253,19 +253,28 @@ def _by_rare_shingles(nodes: DataFrame, texts: DataFrame, weights: np.ndarray, t
         run, "key long, node long, class_id long, links long")
 
 
+def _left_by_leaders(bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``class_id`` of the texts in bands that leaders left in several classes without comparing all of their pairs."""
+    classed = bands.join(classes, "node", "left").select("key", "node", F.coalesce("class_id", "node").alias("class_id"))
+    size = F.count(F.lit(1)).alias("_size")
+    open_bands = classed.groupBy("key").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b"), size).where(
+        (F.col("_a") < F.col("_b")) & (F.col("_size") > LEADERS + 1))
+    return classed.join(open_bands.select("key"), "key", "left_semi").select("node", "class_id").distinct()
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
     """``doc_id`` and ``class_id``, the least ``doc_id`` among a document and its near copies, direct or through others.
 
     Equal shingle sets are joined first, so exact copies cost one row each.  All
     texts of a band are compared with two leaders.  Where that leaves several
     classes in a band, its texts are compared with more leaders, and so are those that share a rare
-    shingle, in groups that are mostly small enough to be compared in full.  So the number of comparisons grows with
-    the number of texts, however large a group is.
+    shingle, in groups that are mostly small enough to be compared in full.  So most of a large group is joined with a
+    number of comparisons that grows with the number of its texts.  What is then still in several classes of a large band is
+    compared wherever common rare shingles allow the similarity, so no pair that shares a band is lost to the choice of leaders.
+    That last step can take a number of comparisons that grows with the square of such a rest.
 
-    Sampling can miss a pair: about one in a thousand just above the threshold,
-    more where thousands of texts are almost as similar to each other.  With ``exact`` all texts whose common
-    rare shingles allow the similarity are compared too, and none is missed.  That
-    takes a number of comparisons that can grow with the square of such a group.
+    Similar texts may share no band: about one pair in a thousand just above the threshold.  With ``exact`` the last step covers all
+    texts, not just those of large bands, and none is missed.
 
     Rarity weighs mildly.  With the full inverse document frequency, what a large group of near copies
     shares would weigh next to nothing, and its members would no longer be similar.
@@ -300,7 +309,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = Fal
     classes = connected_components(near)
     if exact:
         rest = texts.select("node").join(classes, "node", "left").select("node", F.coalesce("class_id", "node").alias("class_id"))
-        more = similar_pairs(_possible_pairs(stored(rest, "classes"), texts, weights, threshold), texts, weights, threshold, likely=False)
+    else:
+        rest = _left_by_leaders(mixed.select("key", "node"), classes)
+    rest = stored(rest, "classes")
+    if not rest.isEmpty():
+        more = similar_pairs(_possible_pairs(rest, texts, weights, threshold), texts, weights, threshold, likely=False)
         classes = connected_components(near.union(stored(more, "near-pairs")))
     nodes = members.join(classes, "node", "left").select("doc_id", F.coalesce("class_id", "node").alias("class_id"))
     return docs.select("doc_id").distinct().join(

@@ -106,6 +106,16 @@ def test_near_copies_are_found_among_many_texts_that_are_almost_as_similar(spark
     assert classes == {i: i % 600 for i in range(1200)}
 
 
+def test_no_near_copy_of_a_large_band_depends_on_the_leaders(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    monkeypatch.setattr(near_duplicates, "RARE", 1)
+    template = prose(700, 269).replace("\n", " ")
+    texts = [f"{template} {prose(seed, 31)}" for seed in range(1000, 1300)]
+    docs = documents(spark, [*texts, *(f"{text} end" for text in texts)])
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == {i: i % 300 for i in range(600)}
+
+
 def test_a_similar_line_is_found_behind_nearer_ones_that_only_seem_similar(spark, monkeypatch):
     words = [a + b for a in WORDS[:30] for b in WORDS[:20]]
     line, common = words[:300], words[300:]

@@ -116,6 +116,15 @@ def test_no_near_copy_of_a_large_band_depends_on_the_leaders(spark, monkeypatch)
     assert classes == {i: i % 300 for i in range(600)}
 
 
+def test_one_of_each_near_copy_stays_whatever_the_leaders(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    monkeypatch.setattr(near_duplicates, "RARE", 1)
+    template = prose(701, 269).replace("\n", " ")
+    texts = [f"{template} {prose(seed, 31)}" for seed in range(2000, 2200)]
+    kept = near_duplicates.without_near_duplicates(documents(spark, [*texts, *(f"{text} end" for text in texts)]))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(200))
+
+
 def test_a_similar_line_is_found_behind_nearer_ones_that_only_seem_similar(spark, monkeypatch):
     words = [a + b for a in WORDS[:30] for b in WORDS[:20]]
     line, common = words[:300], words[300:]

@@ -58,6 +58,9 @@ def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir).where(
         "customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_no IS NOT NULL AND quantity <> 0 AND invoice_ts IS NOT NULL")
+    # Most products are never returned; without a refund, purchases are not put in order.
+    refunded = lines.where("quantity < 0").select("customer_id", "stock_code").distinct()
+    lines = lines.join(refunded.hint("shuffle_hash"), ["customer_id", "stock_code"], "left_semi")
     units = F.col("quantity").cast("bigint")
     moves = lines.groupBy("customer_id", "stock_code", "invoice_no", (F.col("quantity") < 0).alias("refund")).agg(
         F.min("invoice_ts").alias("at"),

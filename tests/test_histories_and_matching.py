@@ -9,6 +9,7 @@ import pytest
 from tessera.operators.history import ValueHistory
 from tessera.operators.matching import first_in_first_out
 from tessera.operators.sequences import frequent_sequences
+from tessera.plans import customers
 from tessera.sources.retail import RETAIL_SCHEMA
 from tessera.streaming import closing
 
@@ -105,6 +106,25 @@ def test_closed_baskets_are_written_once_and_late_lines_reported(spark, scratch_
     assert late == {("2", "E"), ("1", "A")}
 
 
+def test_no_line_of_the_first_batch_is_late_whatever_its_year(spark, scratch_dir):
+    rows = [(str(n), "A", None, 1, f"1/{1 + n % 9}/1969 8:00", 1.0, 1, "x") for n in range(900)]
+    spark.createDataFrame(rows, RETAIL_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    closing.stream_closed_invoices(spark, *(f"{scratch_dir}/{name}" for name in ("in", "out", "checkpoint")))
+    assert closing.read_closed_invoices(spark, f"{scratch_dir}/out").count() == 800
+    assert closing.read_closed_invoices(spark, f"{scratch_dir}/out", late=True).isEmpty()
+
+
+def test_purchases_without_a_refund_are_left_out_before_they_are_put_in_order(spark, scratch_dir):
+    # Made-up shop lines: only code A is returned.
+    lines = [("1", "A", 5), ("2", "A", -2), ("3", "B", 4), ("4", "C", 1)]
+    rows = [(n, code, None, units, f"1/{n}/2022 8:00", 1.0, 1, "x") for n, code, units in lines]
+    spark.createDataFrame(rows, RETAIL_SCHEMA).write.parquet(f"{scratch_dir}/retail_lines.parquet")
+    matched = customers.refund_matching(spark, scratch_dir)
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan[plan.index("Window"):]
+    assert [tuple(r) for r in matched.collect()] == [(1, "A", "2", "1", 2)]
+
+
 @pytest.mark.parametrize("shown,late", [(50, []), (110, [(30, "b")]), (130, [(30, "b")])])
 def test_lines_after_the_closing_time_are_late_even_if_their_own_day_is_not_over(shown, late):
     baskets = closing.OpenBaskets(0, [(0, 10, {"a"})], 100)

@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored
+
 # Default mining parameters: minimum support and minimum rule confidence.
 MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.01
@@ -88,17 +90,19 @@ def suggestions(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, k: in
         .select("antecedent", F.col("_rarest._code").alias("_code"))
     )
     keyed = by_antecedent.join(rarest, "antecedent")
-    contents = reduced.select("_items").distinct()
+    # Contents are numbered, so that their codes are not carried along with every suggestion.
+    contents = stored(reduced.select("_items").distinct().withColumn("_id", F.monotonically_increasing_id()), "basket-contents")
     applying = (
-        contents.select("_items", F.explode("_items").alias("_code")).join(keyed, "_code")
+        contents.select("_id", "_items", F.explode("_items").alias("_code")).join(keyed, "_code")
         .where(F.size(F.array_except("antecedent", "_items")) == 0)
-        .select("_items", F.inline("_then"))
+        .select("_id", "_items", F.inline("_then"))
         .where(~F.array_contains("_items", F.col("consequent")))
-        .groupBy("_items", F.col("consequent").alias("stock_code")).agg(F.max("confidence").alias("confidence"))
+        .groupBy("_id", F.col("consequent").alias("stock_code")).agg(F.max("confidence").alias("confidence"))
     )
-    order = Window.partitionBy("_items").orderBy(F.col("confidence").desc(), F.col("stock_code").asc())
+    order = Window.partitionBy("_id").orderBy(F.col("confidence").desc(), F.col("stock_code").asc())
     best = applying.withColumn("rec_rank", F.row_number().over(order)).where(F.col("rec_rank") <= k)
-    return reduced.join(best, "_items").select(invoice, "stock_code", "confidence", "rec_rank")
+    best = best.groupBy("_id").agg(F.collect_list(F.struct("stock_code", "confidence", "rec_rank")).alias("_best"))
+    return reduced.join(contents.join(best, "_id"), "_items").select(invoice, F.inline("_best"))
 
 
 def code_labels(lines: DataFrame, code: str = "stock_code", text: str = "description") -> DataFrame:

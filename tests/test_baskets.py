@@ -3,7 +3,6 @@
 import itertools
 import math
 
-
 from tessera.operators import baskets as B
 
 
@@ -107,3 +106,12 @@ def test_suggestions_match_brute_force(spark):
     best = B.suggestions(baskets, itemsets, rules, 1).collect()
     for r in best:
         assert (-r["confidence"], r["stock_code"]) == min((-c, code) for (n, code), c in want.items() if n == r["invoice_no"])
+
+
+def test_suggestions_do_not_carry_the_codes_of_their_basket(spark):
+    baskets = spark.createDataFrame([("1", ["A"]), ("2", ["A"]), ("3", ["A", "B"])], "invoice_no string, items array<string>")
+    itemsets = spark.createDataFrame([(["A"], 3), (["B"], 1), (["A", "B"], 1)], "items array<string>, freq long")
+    found = B.suggestions(baskets, itemsets, B.association_rules(itemsets), 5)
+    assert sorted(map(tuple, found.collect())) == [("1", "B", 1 / 3, 1), ("2", "B", 1 / 3, 1)]
+    ranking = next(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in x and "row_number" in x)
+    assert "_items" not in ranking

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import text_slices
@@ -32,8 +32,8 @@ RARITY = 0.25
 LEADERS = 7
 #: Where leaders leave a band in several classes, its texts also meet by so many of their rarest shingles.
 RARE = 8
-#: Pairs whose samples agree this much less than the threshold are not compared in full (three standard deviations).
-SLACK = 0.22
+#: Longs of a text's bitmap.  Each shingle flips one bit, so texts differ in at least as many shingles as bits.
+BITMAP = 16
 #: Texts with a common rare shingle meet in blocks of about this many.
 BLOCK = 1000
 _KEY_BITS, _POOL = 44, 1 << 16
@@ -82,15 +82,23 @@ def _pool() -> tuple[np.ndarray, ...]:
     return tuple(x.astype(np.float32) for x in (r, 1 / r, np.log(draw.gamma(2, 1, _POOL)) - r, draw.uniform(0, 1, _POOL)))
 
 
-def band_keys(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``BANDS`` bands of ``ROWS`` weighted samples, and a byte of each sample, for each non-empty set.
+def bitmaps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``BITMAP`` longs for each non-empty set, in which every shingle flips the bit of its hash."""
+    at = (mix(keys) >> np.uint64(32)).astype(np.int64) % (64 * BITMAP)
+    place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys)))) * (64 * BITMAP) + at
+    odd = (np.bincount(place, minlength=len(starts) * 64 * BITMAP) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(len(starts), BITMAP)
+
+
+def band_keys(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of ``BANDS`` bands of ``ROWS`` weighted samples for each non-empty set.
 
     Every shingle looks up its random numbers by a hash of its own in a shared
     pool, so all texts see the same ones.
     """
     r, inverse, log_c, beta = _pool()
     logs, counts = np.log(weights), np.diff(np.append(starts, len(keys)))
-    out, samples = np.zeros((len(starts), BANDS), np.uint64), np.zeros((len(starts), BANDS * ROWS), np.int8)
+    out = np.zeros((len(starts), BANDS), np.uint64)
     for sample in range(BANDS * ROWS):
         at = (mix(keys + np.uint64(sample << _KEY_BITS)) >> np.uint64(48)).astype(np.int32)
         rate, shift = r[at], beta[at]
@@ -101,12 +109,11 @@ def band_keys(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tupl
         drawn = mix(keys[chosen] * np.uint64(64) + step[chosen].astype(np.int64).astype(np.uint64) + np.uint64(sample))
         band = out[:, sample // ROWS]
         band[:] = mix(band + drawn)
-        samples[:, sample] = drawn.astype(np.int8)
-    return out, samples
+    return out
 
 
 def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``content`` (a hash of its weighted set), ``bands`` and ``samples`` of each document with a word."""
+    """``doc_id``, ``content`` (a hash of its weighted set), ``weight``, ``bands`` and ``bits`` of each document with a word."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,31 +124,39 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 if not len(full):
                     continue
                 starts = starts[full]
-                bands, samples = band_keys(keys, shared.value[_cell(keys)] * counts.astype(np.float32), starts)
+                weight = shared.value[_cell(keys)] * counts.astype(np.float32)
                 content = [
                     np.add.reduceat(mix(keys * np.uint64(odd) + counts.astype(np.uint64)), starts) for odd in (3, 5)
                 ]
                 lists = [
                     pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
-                    for x in (bands.view(np.int64), samples)
+                    for x in (band_keys(keys, weight, starts).view(np.int64), bitmaps(keys, starts))
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(full)), *(pa.array(c.view(np.int64)) for c in content), *lists],
-                    ["doc_id", "content", "content2", "bands", "samples"],
+                    [part.column("doc_id").take(pa.array(full)), *(pa.array(c.view(np.int64)) for c in content),
+                     pa.array(np.add.reduceat(weight.astype(np.float64), starts)), *lists],
+                    ["doc_id", "content", "content2", "weight", "bands", "bits"],
                 )
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        sign, "doc_id long, content long, content2 long, bands array<long>, samples array<tinyint>"
+        sign, "doc_id long, content long, content2 long, weight double, bands array<long>, bits array<long>"
     )
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float, likely: bool = True) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose texts have a weighted Jaccard similarity of ``threshold`` or more.
+def _may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether the weights and bitmaps of the rows ``a`` and ``b`` allow a similarity of ``threshold``; never false for similar texts.
 
-    With ``likely``, pairs whose samples agree far too little for that are left out unread.
+    A shingle weighs at least 1, so what two texts do not share weighs at least as much as the number of bits that differ.
     """
+    both = F.col(f"{a}.weight") + F.col(f"{b}.weight")
+    differ = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP))
+    lighter, heavier = F.least(f"{a}.weight", f"{b}.weight"), F.greatest(f"{a}.weight", f"{b}.weight")
+    return (lighter >= threshold * heavier - 1e-2) & (differ <= (1 - threshold) / (1 + threshold) * both + 1e-2)
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose texts have a weighted Jaccard similarity of ``threshold`` or more."""
     shared = pairs.sparkSession.sparkContext.broadcast(weights)
-    texts = texts.select("node", "text", "samples")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,26 +174,20 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, thres
                     common = np.bincount(owner[i], np.minimum(left_weight[i], right_weight[j]), part.num_rows)
                     yield part.select(["a", "b"]).filter(pa.array(common >= threshold * (sums[0] + sums[1] - common) - 1e-6))
 
-    if likely:
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("samples").alias("_a")), "a")
-        pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("samples").alias("_b")), "b")
-        agree = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda same: same))
-        pairs = pairs.where(agree >= (threshold - SLACK) * BANDS * ROWS).select("a", "b")
-    pairs = stored(pairs, "likely-pairs")
+    pairs = stored(pairs, "possible-pairs")
     left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def _leader_pairs(groups: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of a group's ``leaders`` best linked texts with its texts of other classes.
+def _leader_pairs(groups: DataFrame, leaders: int, threshold: float) -> DataFrame:
+    """Pairs of a group's ``leaders`` best linked texts with its texts of other classes that may be similar.
 
-    ``groups`` has ``key``, ``node``, its ``class_id`` and its number of ``links`` so far.
+    ``groups`` has ``key``, ``node`` with its ``weight`` and ``bits``, its ``class_id`` and its number of ``links`` so far.
     """
     order = Window.partitionBy("key").orderBy(F.desc("links"), F.xxhash64("node"), "node")
     first = groups.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= leaders)
-    first = first.select("key", F.col("node").alias("_node"), F.col("class_id").alias("_class"))
-    pairs = groups.join(first, "key").where("class_id <> _class")
-    return pairs.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
+    pairs = groups.alias("x").join(first.alias("y"), "key").where((F.col("x.class_id") != F.col("y.class_id")) & _may_be_similar("x", "y", threshold))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def rare_shingles(texts: pa.Array, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
@@ -199,7 +208,7 @@ def rare_shingles(texts: pa.Array, weights: np.ndarray, threshold: float) -> tup
 
 
 def _possible_pairs(nodes: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """All pairs of ``nodes`` of different classes whose common rare shingles allow a similarity of ``threshold``.
+    """All pairs of ``nodes`` of different classes whose common rare shingles and bitmaps allow a similarity of ``threshold``.
 
     A shingle that many texts have is dealt out as pairs of blocks, so no task gets all of them.
     """
@@ -210,24 +219,23 @@ def _possible_pairs(nodes: DataFrame, texts: DataFrame, weights: np.ndarray, thr
             for part in text_slices(batch, "text"):
                 owner, keys, left, total = rare_shingles(part.column("text"), shared.value, threshold)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(owner)) for c in ("node", "class_id")),
+                    [*(part.column(c).take(pa.array(owner)) for c in ("node", "class_id", "bits")),
                      pa.array(keys.view(np.int64)), pa.array(left), pa.array(total)],
-                    ["node", "class_id", "shingle", "left", "total"],
+                    ["node", "class_id", "bits", "shingle", "left", "weight"],
                 )
 
-    rare = stored(nodes.join(texts.select("node", "text"), "node").select("node", "class_id", "text").mapInArrow(
-        run, "node long, class_id long, shingle long, left double, total double"), "rare-shingles")
+    rare = stored(nodes.join(texts, "node").select("node", "class_id", "bits", "text").mapInArrow(
+        run, "node long, class_id long, bits array<long>, shingle long, left double, weight double"), "rare-shingles")
     uses = rare.groupBy("shingle").agg(
         F.min("class_id").alias("_a"), F.max("class_id").alias("_b"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
     rare = rare.join(uses.where("_a < _b").select("shingle", "_blocks"), "shingle")
     own, other = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    a, b = (
-        rare.select("shingle", own.alias(mine), other.alias(others), *(F.col(c).alias(f"{c}_{side}") for c in ("node", "class_id", "left", "total")))
-        for side, mine, others in (("a", "_x", "_y"), ("b", "_y", "_x"))
-    )
-    common = F.least("left_a", "left_b") >= threshold / (1 + threshold) * (F.col("total_a") + F.col("total_b")) - 1e-3
-    met = a.join(b, ["shingle", "_x", "_y"]).where((F.col("class_id_a") < F.col("class_id_b")) & common)
-    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    row = [F.col(c) for c in ("shingle", "node", "class_id", "bits", "left", "weight")]
+    a, b = rare.select(*row, own.alias("_x"), other.alias("_y")).alias("a"), rare.select(*row, own.alias("_y"), other.alias("_x")).alias("b")
+    common = F.least("a.left", "b.left") >= threshold / (1 + threshold) * (F.col("a.weight") + F.col("b.weight")) - 1e-3
+    met = a.join(b, ["shingle", "_x", "_y"]).where(
+        (F.col("a.class_id") < F.col("b.class_id")) & common & _may_be_similar("a", "b", threshold))
+    return met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def _by_rare_shingles(nodes: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
@@ -246,11 +254,12 @@ def _by_rare_shingles(nodes: DataFrame, texts: DataFrame, weights: np.ndarray, t
                 owner, hashes = owner[order], hashes[order]
                 least = np.arange(len(owner)) - np.searchsorted(owner, owner) < RARE
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[least].view(np.int64)), *(part.column(c).take(pa.array(owner[least])) for c in ("node", "class_id", "links"))],
-                    ["key", "node", "class_id", "links"])
+                    [pa.array(hashes[least].view(np.int64)), *(part.column(c).take(pa.array(owner[least])) for c in columns)],
+                    ["key", *columns])
 
-    return nodes.join(texts.select("node", "text"), "node").select("node", "class_id", "links", "text").mapInArrow(
-        run, "key long, node long, class_id long, links long")
+    columns = ["node", "class_id", "links", "weight", "bits"]
+    return nodes.join(texts.select("node", "text"), "node").select(*columns, "text").mapInArrow(
+        run, "key long, node long, class_id long, links long, weight double, bits array<long>")
 
 
 def _left_by_leaders(bands: DataFrame, classes: DataFrame) -> DataFrame:
@@ -270,8 +279,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = Fal
     classes in a band, its texts are compared with more leaders, and so are those that share a rare
     shingle, in groups that are mostly small enough to be compared in full.  So most of a large group is joined with a
     number of comparisons that grows with the number of its texts.  What is then still in several classes of a large band is
-    compared wherever common rare shingles allow the similarity, so no pair that shares a band is lost to the choice of leaders.
-    That last step can take a number of comparisons that grows with the square of such a rest.
+    compared wherever common rare shingles allow the similarity.  Pairs are left out only where weights, bitmaps or
+    rare shingles prove that they are not similar, so all similar texts that share a band end up in one class.
+    In that last step, the pairs held against these bounds can grow with the square of such a rest; hardly more than the
+    similar ones pass and are compared in full.
 
     Similar texts may share no band: about one pair in a thousand just above the threshold.  With ``exact`` the last step covers all
     texts, not just those of large bands, and none is missed.
@@ -286,25 +297,26 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = Fal
     weights = shingle_weights(docs)
     signed = stored(signatures(docs, weights), "signatures")
     content = ["content", "content2"]
-    first = F.min(F.struct("doc_id", "bands", "samples")).alias("first")
-    texts = stored(signed.groupBy(*content).agg(first).select(*content, "first.bands", "first.samples", F.col("first.doc_id").alias("node")), "contents")
+    first = F.min(F.struct("doc_id", "weight", "bands", "bits")).alias("first")
+    texts = stored(signed.groupBy(*content).agg(first).select(*content, "first.weight", "first.bands", "first.bits", F.col("first.doc_id").alias("node")), "contents")
     members = signed.select("doc_id", *content).join(texts.select(*content, "node"), content).select("doc_id", "node")
     bands = texts.select("node", F.posexplode("bands")).select("node", F.xxhash64("pos", "col").alias("key"))
-    bands = stored(bands.join(bands.groupBy("key").count().where("count > 1").select("key"), "key"), "bands")
+    bands = bands.join(bands.groupBy("key").count().where("count > 1").select("key"), "key")
+    bands = stored(bands.join(texts.select("node", "weight", "bits"), "node"), "bands")
     if not exact:
         texts = texts.join(bands.select("node").distinct(), "node", "left_semi")
-    texts = stored(texts.select("node", "samples").join(docs.withColumnRenamed("doc_id", "node"), "node"), "candidate-texts")
+    texts = stored(texts.select("node", "weight", "bits").join(docs.withColumnRenamed("doc_id", "node"), "node"), "candidate-texts")
 
-    pairs = _leader_pairs(bands.withColumn("class_id", F.col("node")).withColumn("links", F.lit(0)), 2)
+    pairs = _leader_pairs(bands.withColumn("class_id", F.col("node")).withColumn("links", F.lit(0)), 2, threshold)
     near = stored(similar_pairs(pairs, texts, weights, threshold), "near-pairs")
     classes = connected_components(near)
     degrees = near.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     classed = bands.join(classes.join(degrees, "node"), "node", "left").select(
-        "key", "node", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+        "key", "node", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "weight", "bits")
     mixed = classed.groupBy("key").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).where("_a < _b")
     mixed = stored(classed.join(mixed.select("key"), "key"), "mixed-bands")
-    rare = _by_rare_shingles(mixed.drop("key").distinct(), texts, weights, threshold)
-    pairs = _leader_pairs(mixed.unionByName(rare), LEADERS)
+    rare = _by_rare_shingles(mixed.drop("key").dropDuplicates(["node"]), texts, weights, threshold)
+    pairs = _leader_pairs(mixed.unionByName(rare), LEADERS, threshold)
     near = near.union(stored(similar_pairs(pairs, texts, weights, threshold), "near-pairs"))
     classes = connected_components(near)
     if exact:
@@ -313,7 +325,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = Fal
         rest = _left_by_leaders(mixed.select("key", "node"), classes)
     rest = stored(rest, "classes")
     if not rest.isEmpty():
-        more = similar_pairs(_possible_pairs(rest, texts, weights, threshold), texts, weights, threshold, likely=False)
+        more = similar_pairs(_possible_pairs(rest, texts, weights, threshold), texts, weights, threshold)
         classes = connected_components(near.union(stored(more, "near-pairs")))
     nodes = members.join(classes, "node", "left").select("doc_id", F.coalesce("class_id", "node").alias("class_id"))
     return docs.select("doc_id").distinct().join(
@@ -321,7 +333,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, exact: bool = Fal
     ).select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that have the least ``doc_id`` of their class, with all columns; rows without an id stay."""
-    copies = duplicate_classes(docs, threshold).where("doc_id <> class_id").select("doc_id")
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
+    """The documents that have the least ``doc_id`` of their class, with all columns; rows without an id stay.
+
+    With ``exact``, similar texts that share no band count as well.
+    """
+    copies = duplicate_classes(docs, threshold, exact).where("doc_id <> class_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*all_columns(docs))

@@ -98,6 +98,14 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 4, 5, 6]
 
 
+def test_near_copies_are_compared_however_few_of_their_samples_agree(spark):
+    # Just above the threshold, with one band in common but only 16 of 30 samples.
+    words = [f"w{x}" for x in np.random.default_rng(1347).integers(0, 10**6, 66)]
+    docs = documents(spark, [" ".join(words[:60]), " ".join(words[:54] + words[60:])])
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()} == {0: 0, 1: 0}
+    assert [r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()] == [0]
+
+
 def test_near_copies_are_found_among_many_texts_that_are_almost_as_similar(spark):
     template = prose(700, 269).replace("\n", " ")
     texts = [f"{template} {prose(seed, 31)}" for seed in range(1000, 1600)]

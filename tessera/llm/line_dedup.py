@@ -27,6 +27,8 @@ CELLS = 1 << 18
 FIRST_PARTNERS = 3
 #: The lines of a more frequent word are dealt into blocks of about this many, and each pair of blocks forms a list.
 BLOCK = 1 << 17
+#: Text that is split into words at once: little enough for the arrays made from it to stay in a processor's cache.
+TEXT_AT_ONCE = 1 << 18
 #: Lines whose words are sorted at once, and lines that a task remembers to send copies only once.
 LINES_AT_ONCE, KNOWN_LINES = 1 << 20, 1 << 20
 _HASH_BITS, _KEY_BITS = 32, 42
@@ -35,6 +37,8 @@ _PLACE_BITS = 16
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
 #: Lines that are compared word by word are marked in this many bits.
 _MARK_BITS = 25
+#: Pairs that a task hands over at once.
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -48,7 +52,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 words = word_hashes(part.column("text"))[0]
                 yield np.bincount((words >> np.uint64(46)).astype(np.int64), minlength=CELLS)
 
@@ -88,17 +92,17 @@ def list_entries(words: np.ndarray, places: np.ndarray, lines: np.ndarray) -> tu
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
-    """Each line with a word: ``doc_id``, ``number``, ``content`` (a hash of its words), ``size``, bitmap and ``entries``.
+    """Each line with a word: ``doc_id``, ``number``, ``copy``, ``content`` (a hash of its words), ``size``, bitmap and ``entries``.
 
-    The entries are those of its first words.  A task gives them only for lines whose words it has not met in an
-    earlier line, so copies are few in the lists.
+    The entries are those of its first words.  A line whose words the task has met in an earlier line is a ``copy``
+    and has none, so copies are few in the lists.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple[int, int]] = {}
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 lines, firsts = _lines(part.column("text"))
                 words, starts = line_sets(lines, shared.value)
                 sizes = np.diff(starts)
@@ -110,11 +114,13 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
                 doc = part.column("doc_id").to_numpy()[owner]
                 mixed = mix(words.astype(np.uint64))
                 content = mix(np.add.reduceat(mixed, starts)).view(np.int64)
-                new = np.zeros(len(full), bool)
+                new, copy = np.zeros((2, len(full)), bool)
                 for i, line in enumerate(zip(content.tolist(), doc.tolist(), number.tolist())):
                     before = known.get(line[0])
                     if before is None or line[1:] < before:
                         known[line[0]], new[i] = line[1:], True
+                    else:
+                        copy[i] = before < line[1:]
                 if len(known) > KNOWN_LINES:
                     known = {}
                 length = np.where(new, sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, 0)
@@ -126,13 +132,13 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
                 bit, upper = np.uint64(1) << (mixed & np.uint64(63)), mixed & np.uint64(64) > 0
                 bits = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (upper, ~upper)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(content), pa.array(sizes.astype(np.int32)),
+                    [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(copy), pa.array(content), pa.array(sizes.astype(np.int32)),
                      *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(entries))],
-                    ["doc_id", "number", "content", "size", "bits", "bits2", "entries"],
+                    ["doc_id", "number", "copy", "content", "size", "bits", "bits2", "entries"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, number int, content long, size int, bits long, bits2 long, entries array<long>")
+        run, "doc_id long, number int, copy boolean, content long, size int, bits long, bits2 long, entries array<long>")
 
 
 def _marks(doc: np.ndarray, number: np.ndarray) -> np.ndarray:
@@ -140,35 +146,47 @@ def _marks(doc: np.ndarray, number: np.ndarray) -> np.ndarray:
     return (mix(mix(doc.astype(np.uint64)) + number.astype(np.uint64)) >> np.uint64(64 - _MARK_BITS)).astype(np.int64) + 1
 
 
+def _bitmap(marks: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits, counted from 1, in the column ``mark``."""
+    parts = marks.groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    bitmap = np.zeros(1 << _MARK_BITS - 3, np.uint8)
+    for row in parts.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
+    return bitmap
+
+
+def _is_marked(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bit = marks - 1
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _line_words(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``line`` and ``words`` of the ``wanted`` lines (a struct of ``doc_id`` and ``number``), and of a few others.
 
-    The tasks that read the texts know the wanted lines from a bitmap of fixed size, so no text is shuffled.
-    Lines that share a bit with a wanted one come along.
+    The tasks that read the texts know the wanted lines and their documents from a bitmap of fixed size, so no text
+    is shuffled.  Lines that share a bit with a wanted one come along.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, number = (batch.column(c).to_numpy() for c in ("doc_id", "number"))
-            yield pa.RecordBatch.from_arrays([pa.array(_marks(doc, number))], ["mark"])
+            marks = np.concatenate([_marks(doc, number), _marks(doc, np.full(len(doc), -1))])
+            yield pa.RecordBatch.from_arrays([pa.array(marks)], ["mark"])
 
-    marked = wanted.select("line.*").mapInArrow(mark, "mark long").groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
-    bitmap = np.zeros(1 << _MARK_BITS - 3, np.uint8)
-    for row in marked.collect():
-        part = np.frombuffer(row["bits"], np.uint8)
-        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, bitmap))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, _bitmap(wanted.select("line.*").mapInArrow(mark, "mark long"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, bitmap = shared.value
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            doc = batch.column("doc_id").to_numpy()
+            batch = batch.filter(pa.array(_is_marked(bitmap, _marks(doc, np.full(len(doc), -1)))))
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 lines, firsts = _lines(part.column("text"))
                 owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
                 doc, number = part.column("doc_id").to_numpy()[owner], np.arange(len(owner)) - firsts[owner]
-                bit = _marks(doc, number) - 1
-                chosen = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                chosen = np.flatnonzero(_is_marked(bitmap, _marks(doc, number)))
                 words, starts = line_sets(lines.take(pa.array(chosen)), ranks)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[chosen]), pa.array(number[chosen].astype(np.int32)),
@@ -180,12 +198,64 @@ def _line_words(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFr
     return found.select(F.struct("doc_id", "number").alias("line"), "words")
 
 
+def _later_copies(lists: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Positions of all lines whose list has an earlier line, or the same one again, with the same content."""
+    both = mix(mix(lists.astype(np.uint64)) + content.view(np.uint64))
+    order = np.argsort(both)
+    same = both[order][1:] == both[order][:-1]
+    several = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    several = several[np.lexsort((place[several], doc[several], both[several]))]
+    return several[1:][both[several][1:] == both[several][:-1]]
+
+
+def _possible_pairs(
+    entry: np.ndarray, doc: np.ndarray, place: np.ndarray, bits: np.ndarray, bits2: np.ndarray, threshold: float, partners: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of later and earlier lines that share a list and may be similar.
+
+    Lists are put in order of size, lines of one size from last to first.  The sizes that a line's partners can have
+    are then a stretch of its list, and the line goes through it, nearest sizes first, until it has met ``partners``
+    possible ones.
+    """
+    share = threshold / (1 + threshold)  # of both sizes together, the words in common that the threshold asks for
+    size, at = place & (1 << 32) - 1, entry & _LAST_PLACE
+    # Words before this one don't count: lines that share one of those meet in its list, too.
+    most = np.floor((size - np.where(at == _LAST_PLACE, 0, at) + 1e-6) / share).astype(np.int64) - size
+    lists = (entry - at).view(np.uint64)
+
+    def key(size: np.ndarray) -> np.ndarray:
+        return lists | np.clip(size, 0, _LAST_PLACE).astype(np.uint64)
+
+    order = np.lexsort((~place, ~doc, key(size)))
+    lists, size, most, doc, place, bits, bits2 = (x[order] for x in (lists, size, most, doc, place, bits, bits2))
+    keys, own = key(size), np.arange(len(order))
+    first = np.searchsorted(keys, key(np.ceil(threshold * size - 1e-5).astype(np.int64)))
+    end = np.searchsorted(keys, key(most), "right")
+    below, above = np.flatnonzero(np.minimum(own, end) > first), np.flatnonzero(end > own + 1)
+    a, step = np.concatenate([below, above]), np.repeat([-1, 1], [len(below), len(above)])
+    b = np.concatenate([np.minimum(own, end)[below] - 1, above + 1])
+    stop, met = np.concatenate([first[below] - 1, end[above]]), np.zeros(len(order), np.int32)
+    while len(a):
+        near = np.flatnonzero(most[b] >= size[a])
+        later, earlier = a[near], b[near]
+        near = (doc[earlier] < doc[later]) | (doc[earlier] == doc[later]) & (place[earlier] < place[later])
+        later, earlier = later[near], earlier[near]
+        differ = sum(np.bitwise_count((x[later] ^ x[earlier]).view(np.uint64)).astype(np.int64) for x in (bits, bits2))
+        total = size[later] + size[earlier]
+        near = total - differ >= 2 * (share * total - 1e-6)
+        later, earlier = later[near], earlier[near]
+        np.add.at(met, later, 1)
+        yield order[later], order[earlier]
+        b = b + step
+        on = np.flatnonzero((b != stop) & (met[a] < partners))
+        a, b, step, stop = a[on], b[on], step[on], stop[on]
+
+
 def _nearest_pairs(entries: DataFrame, threshold: float, partners: int) -> DataFrame:
     """Pairs of lines (``later``, ``earlier``) that share a first word and may be similar.
 
-    Each task gets all ``entries`` of its lists.  In a list, every line goes
-    back over the earlier lines, nearest first, until it has met ``partners``
-    possible ones.
+    Each task gets all ``entries`` of its lists.  Lines with the same words as an earlier one are told by their
+    content and have no ``earlier``.  In a list, every other line meets ``partners`` possible ones, or all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,43 +263,37 @@ def _nearest_pairs(entries: DataFrame, threshold: float, partners: int) -> DataF
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        entry, doc, place, bits, bits2 = (table.column(c).to_numpy() for c in names)
-        word = entry >> _PLACE_BITS
-        order = np.lexsort((place, doc, word))
-        word, entry, doc, place = word[order], entry[order], doc[order], place[order]
-        bits, bits2 = bits[order].view(np.uint64), bits2[order].view(np.uint64)
-        at, size, number = entry & _LAST_PLACE, place & (1 << 32) - 1, place >> 32
-        at[at == _LAST_PLACE] = 0
-        new = np.concatenate([[True], word[1:] != word[:-1]])[: len(word)]
-        earlier = np.arange(len(word)) - np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
-        met, back, active = np.zeros(len(word), np.int32), 0, np.arange(len(word))
-        while len(active):
-            back += 1
-            active = active[(earlier[active] >= back) & (met[active] < partners)]
-            a, b = active, active - back
-            total = size[a] + size[b]
-            least = threshold * total / (1 + threshold) - 1e-6  # words in common that the threshold asks for
-            # Words before this one don't count: lines that share one of those meet in its list, too.
-            near = np.minimum(size[a] - at[a], size[b] - at[b]) >= least
-            a, b, total, least = a[near], b[near], total[near], least[near]
-            differ = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(bits2[a] ^ bits2[b])
-            near = total - differ >= 2 * least
-            a, b = a[near], b[near]
-            met[a] += 1
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[a], number[a], doc[b], number[b])], ["a", "an", "b", "bn"])
-
-    names = ["entry", "doc_id", "place", "bits", "bits2"]
+        entry, doc, place, content, bits, bits2 = (table.column(c).to_numpy() for c in names)
+
+        def rows(later: np.ndarray, earlier: np.ndarray | None) -> pa.RecordBatch:
+            found = [pa.array(x) for at in (later, earlier) if at is not None for x in (doc[at], place[at] >> 32)]
+            return pa.RecordBatch.from_arrays((found + [pa.nulls(len(later), pa.int64())] * 2)[:4], ["a", "an", "b", "bn"])
+
+        copies = _later_copies(entry >> _PLACE_BITS, content, doc, place)
+        yield rows(copies[entry[copies] & _LAST_PLACE == 0], None)  # they meet in the list of their first word, too
+        single = np.delete(np.arange(len(entry)), copies)
+        found, count = [], 0
+        columns = (x[single] for x in (entry, doc, place, bits, bits2))
+        for pair in _possible_pairs(*columns, threshold, partners):
+            found.append(pair)
+            count += len(pair[0])
+            if count >= _PAIRS_AT_ONCE:
+                yield rows(*(single[np.concatenate(x)] for x in zip(*found)))
+                found, count = [], 0
+        if count:
+            yield rows(*(single[np.concatenate(x)] for x in zip(*found)))
+
+    names = ["entry", "doc_id", "place", "content", "bits", "bits2"]
     dealt = entries.select(*names).repartition(F.shiftright("entry", _PLACE_BITS))
     found = dealt.mapInArrow(run, "a long, an long, b long, bn long").distinct()
     line = [F.struct(F.col(x).alias("doc_id"), F.col(f"{x}n").cast("int").alias("number")) for x in "ab"]
-    return found.select(line[0].alias("later"), line[1].alias("earlier"))
+    return found.select(line[0].alias("later"), F.when(F.col("b").isNotNull(), line[1]).alias("earlier"))
 
 
 def _all_pairs(entries: DataFrame, own: DataFrame, threshold: float) -> DataFrame:
     """Pairs of the lines with the entries ``own`` and every earlier line that shares a first word and may be similar.
 
-    The bounds of ``_nearest_pairs`` are conditions of the join, so only pairs that meet them leave it.
+    The bounds of ``_possible_pairs`` are conditions of the join, so only pairs that meet them leave it.
     """
     size, left, lists, line = {}, {}, {}, {}
     for x in "ab":
@@ -249,8 +313,8 @@ def _all_pairs(entries: DataFrame, own: DataFrame, threshold: float) -> DataFram
     return both.select(line["a"].alias("later"), line["b"].alias("earlier")).distinct()
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``number`` (from 0) of every line that is similar to an earlier one.
+def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id`` and the ascending numbers (from 0) of its ``removed`` lines, those similar to an earlier one, if it has any.
 
     Lines come in order of document and number; case, punctuation and the order
     of words do not count, and lines without a word never repeat.  A line that is similar to one of the nearest
@@ -267,7 +331,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def entries(lines: DataFrame) -> DataFrame:
         place = F.shiftleft(F.col("number").cast("long"), 32) + F.col("size")
-        return lines.select("doc_id", place.alias("place"), "bits", "bits2", F.explode("entries").alias("entry"))
+        return lines.select("doc_id", place.alias("place"), "content", "bits", "bits2", F.explode("entries").alias("entry"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of each similar pair."""
@@ -277,22 +341,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         common = F.size(F.array_intersect("_a", "_b"))
         return both.where(common >= threshold * (F.size("_a") + F.size("_b") - common) - 1e-6).select("later").distinct()
 
-    pairs = stored(_nearest_pairs(entries(lines), threshold, FIRST_PARTNERS), "line-pairs")
+    found = stored(_nearest_pairs(entries(lines), threshold, FIRST_PARTNERS), "line-pairs")
+    copies, pairs = found.where("earlier is null").select("later"), found.where("earlier is not null")
     repeats = stored(similar(pairs), "repeats")
     unsettled = pairs.groupBy("later").count().where(F.col("count") >= FIRST_PARTNERS).join(repeats, "later", "left_anti")
     unsettled = stored(unsettled.select("later.*"), "unsettled")
     if not unsettled.isEmpty():
         own = entries(lines.join(unsettled, ["doc_id", "number"], "left_semi"))
         repeats = repeats.union(similar(stored(_all_pairs(entries(lines), own, threshold), "line-pairs")))
-    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "number")).alias("first")).select("first.*")
-    copies = lines.select("doc_id", "number").join(firsts, ["doc_id", "number"], "left_anti")
-    return copies.union(repeats.select("later.*")).distinct()
+    repeated = lines.where("copy").select("doc_id", "number").union(copies.union(repeats).select("later.*"))
+    return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 
-def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id`` and the ascending numbers of its ``removed`` lines, for documents that have any."""
-    repeated = repeated_lines(docs, threshold)
-    return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``number`` (from 0) of every line that is similar to an earlier one: see ``removed_lines``."""
+    return removed_lines(docs, threshold).select("doc_id", F.explode("removed").alias("number"))
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

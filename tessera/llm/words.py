@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from tessera.llm.batches import filled
 
 _BASE = 0x9E3779B97F4A7C15
-_WORD_BYTE = np.zeros(256, bool)
-_WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+#: For each byte, 1 if it is part of a word.
+_WORD_BYTE = bytes(48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256))
 
 
 @lru_cache(maxsize=1)
@@ -50,7 +50,7 @@ def word_hashes(
         return np.zeros(0, np.uint64), np.zeros(len(lower) + 1, np.int64), np.zeros(0, np.uint64)
     data = np.frombuffer(lower.buffers()[2], np.uint8)[: ends[-1]]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD_BYTE[data]
+    inside[1:-1] = np.frombuffer(data.tobytes().translate(_WORD_BYTE), bool)
     edge = inside[1:] != inside[:-1]
     cuts = ends[1:-1]
     both = np.unique(cuts[inside[cuts] & inside[cuts + 1]])
@@ -58,9 +58,11 @@ def word_hashes(
     if len(both):  # a text ends in a word and the next begins with one
         bounds = np.sort(np.concatenate([bounds, both, both]))
     starts, stops = bounds[::2], bounds[1::2]
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    values = np.add(data, 1, dtype=np.uint64)
+    values *= up[: len(data)]
+    np.cumsum(values, out=sums[1:])
     stems = mix((sums[np.minimum(stops, starts + stem)] - sums[starts]) * down[starts]) if stem else starts[:0]
     return mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends), stems
 

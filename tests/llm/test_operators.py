@@ -146,6 +146,14 @@ def test_a_similar_line_is_found_behind_nearer_ones_that_only_seem_similar(spark
     assert compared and (8, 1) in {(r["later"]["doc_id"], r["earlier"]["doc_id"]) for r in compared[0].collect()}
 
 
+def test_copies_of_a_line_in_different_tasks_are_not_compared_word_by_word(spark, monkeypatch):
+    compared, line_words = [], line_dedup._line_words
+    monkeypatch.setattr(line_dedup, "_line_words", lambda docs, lines, ranks: compared.append(lines.count()) or line_words(docs, lines, ranks))
+    docs = documents(spark, [prose(9, 12)] * 8).repartition(8, "doc_id")
+    assert sorted(tuple(r) for r in line_dedup.removed_lines(docs).collect()) == [(i, [0]) for i in range(1, 8)]
+    assert compared == [0]
+
+
 def test_line_removal_equals_brute_force(spark):
     draw = random.Random(6)
     lines = [prose(seed, draw.choice([1, 3, 12])) for seed in range(60)]
